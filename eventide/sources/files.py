@@ -15,10 +15,11 @@ FIELD_TRIM_PLAIN = " \t\r"
 def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """All lines of all text files below ``folder``, with the file each came from.
 
-    Line ends are removed; a carriage return before the newline stays in the line.
+    Lines end at a newline; a carriage return before it stays in the line.
     """
     reader = spark.readStream if stream else spark.read
-    df = reader.option("recursiveFileLookup", "true").format("text").load(folder)
+    df = (reader.option("recursiveFileLookup", "true").option("lineSep", "\n")
+          .format("text").load(folder))
     return df.select(F.col("value"), F.col("_metadata.file_path").alias("path"))
 
 
@@ -74,7 +75,8 @@ def declare_click_table(spark: SparkSession, name: str, folder: str) -> DataFram
     Lines that do not parse as exactly three fields with a non-empty user and
     url and an integer time are skipped.
     """
-    lines = spark.read.format("text").load(folder)
+    lines = (spark.read.format("text").option("recursiveFileLookup", "true")
+             .option("lineSep", "\n").load(folder))
     parsed = parse_click_lines(lines, trim_chars=FIELD_TRIM_PLAIN)
     table = parsed.where(F.col("reason").isNull()).select("user", "url", "ts_ms")
     table.createOrReplaceTempView(name)
