@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,3 +34,96 @@ def page(df: DataFrame, order: Sequence[str], offset: int, size: int, pos: str =
     w = Window.orderBy(*order)
     numbered = head.withColumn(pos, F.row_number().over(w).cast("long"))
     return numbered.where(F.col(pos) > F.lit(offset))
+
+
+def _merge_top(state: list, key, cnt: int, n: int) -> list:
+    """Top ``n`` (key, cnt) pairs, count descending then key ascending, after ``key`` reached ``cnt``."""
+    rest = [e for e in state if e[0] != key]
+    rest.append((key, cnt))
+    rest.sort(key=lambda e: (-e[1], e[0]))
+    return rest[:n]
+
+
+def _prefix_fold(n: int):
+    """One-task fold over piece summaries (at most n rows per piece): the state before each piece."""
+    def fold(batches):
+        state: list = []
+        cur, pending = None, []
+        for pdf in batches:
+            out = []
+            for piece, key, cnt in zip(pdf["_piece"], pdf["_key"], pdf["_cnt"]):
+                if piece != cur:
+                    for k, c in pending:
+                        state = _merge_top(state, k, c, n)
+                    out.append((int(piece), list(state)))
+                    cur, pending = piece, []
+                pending.append((key, int(cnt)))
+            if out:
+                yield pd.DataFrame({"_piece": [p for p, _ in out],
+                                    "_state": [[{"k": k, "c": c} for k, c in s] for _, s in out]})
+    return fold
+
+
+def _changes_fold(n: int):
+    """Per piece (rows sorted by seq, count): emit rank changes of the running top ``n``."""
+    def fold(batches):
+        cur, state, idx = None, [], 0
+        for pdf in batches:
+            rows = []
+            for piece, seq, key, cnt, init in zip(pdf["_piece"], pdf["_seq"], pdf["_key"], pdf["_cnt"],
+                                                  pdf["_state"]):
+                if piece != cur:
+                    cur, idx = piece, 0
+                    state = [(e["k"], int(e["c"])) for e in (init if init is not None else [])]
+                new = _merge_top(state, key, int(cnt), n)
+                for r in range(n):
+                    old_e = state[r] if r < len(state) else None
+                    new_e = new[r] if r < len(new) else None
+                    if new_e is None or old_e == new_e:
+                        continue
+                    if old_e is None:
+                        rows.append((piece, idx, "+I", r + 1, new_e[0], new_e[1])); idx += 1
+                    else:
+                        rows.append((piece, idx, "-U", r + 1, old_e[0], old_e[1])); idx += 1
+                        rows.append((piece, idx, "+U", r + 1, new_e[0], new_e[1])); idx += 1
+                state = new
+            if rows:
+                yield pd.DataFrame(rows, columns=["_piece", "_idx", "op", "rank", "user", "cnt"])
+    return fold
+
+
+def running_top_changelog(counted: DataFrame, key: str, count: str, seq: str, n: int,
+                          width: int) -> DataFrame:
+    """Changelog of the stream-wide top ``n`` keys by running count, in arrival order.
+
+    ``counted`` has, per row, the key's running count.  The top ``n`` of a
+    union is decided by the top ``n`` of each part, so: each piece of ``width``
+    seq values keeps its own top ``n`` summary; one small fold over the
+    summaries gives the state before each piece; each piece is then folded in
+    parallel from that state, emitting +I for a newly filled rank and -U/+U
+    for a changed one (rank 1 first); a prefix sum of per-piece change counts
+    numbers the changes globally.
+    """
+    rows = counted.select(piece_of_seq(seq, width).alias("_piece"), F.col(seq).alias("_seq"),
+                          F.col(key).alias("_key"), F.col(count).cast("long").alias("_cnt"))
+    best = rows.groupBy("_piece", "_key").agg(F.max("_cnt").alias("_cnt"))
+    w = Window.partitionBy("_piece").orderBy(F.col("_cnt").desc(), F.col("_key").asc())
+    summary = best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    state_schema = "_piece long, _state array<struct<k:string,c:long>>"
+    prefix = (summary.repartition(1).sortWithinPartitions("_piece", "_cnt", "_key")
+                     .mapInPandas(_prefix_fold(n), state_schema))
+    seeded = rows.join(prefix, "_piece", "left")
+    changes = (seeded.repartition("_piece").sortWithinPartitions("_piece", "_seq", "_cnt")
+                     .mapInPandas(_changes_fold(n), "_piece long, _idx long, op string, rank int, "
+                                                    "user string, cnt long"))
+    per_piece = changes.groupBy("_piece").agg(F.count(F.lit(1)).alias("_m"))
+    offsets = per_piece.select("_piece", F.coalesce(F.sum("_m").over(
+        Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    out = changes.join(offsets, "_piece")
+    return out.select((F.col("_off") + F.col("_idx")).cast("long").alias("change_no"), "op", "rank",
+                      "user", "cnt")
+
+
+def piece_of_seq(seq: str, width: int) -> Column:
+    c = F.col(seq)
+    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import aggregates as agg
-from eventide.operators import stateful
-from eventide.operators.ordered import TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators import ranking, stateful
+from eventide.operators.ordered import SEQ_PIECE, TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
 from eventide.tables import load
 
 
@@ -228,3 +228,9 @@ SELECT seq, user, ts_ms, count(*) OVER w AS cnt_1h, min(ts_ms) OVER w AS min_ts_
 FROM click_events WHERE user IS NOT NULL
 WINDOW w AS (PARTITION BY user ORDER BY ts_ms RANGE BETWEEN 3600000 PRECEDING AND CURRENT ROW)
 """
+
+
+def user_top_n_changelog(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """The two most active users so far, as a changelog of +I, -U and +U rows."""
+    counted = agg.rolling_count(_users(spark, base).select("seq", "user"), "user")
+    return ranking.running_top_changelog(counted, "user", "running_count", "seq", n, SEQ_PIECE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +19,21 @@ SESSION_CONF = {
 }
 
 
+def _expose_package() -> None:
+    """Let Python workers started by this process import the package.
+
+    On a cluster the package is shipped with ``--py-files`` (or installed);
+    in local mode workers inherit this process's ``PYTHONPATH``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = root + (os.pathsep + current if current else "")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators assume (UTC, AQE, RocksDB state)."""
+    _expose_package()
     for key, value in SESSION_CONF.items():
         try:
             if spark.conf.get(key, None) != value:
@@ -34,6 +48,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def build_session(master: str = "local[*]", app: str = "eventide",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or get) a session configured for the operators."""
+    _expose_package()
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
