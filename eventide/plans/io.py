@@ -31,6 +31,7 @@ def click_file_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return files.ingest_click_lines(load(spark, base, "click_lines"))[1]
 
 
+
 def clicks_to_kafka(spark: SparkSession, base: str) -> DataFrame:
     """The value-only messages published for every click, with the seq of its source row."""
     return external.click_messages(load(spark, base, "click_events"))
@@ -173,3 +174,19 @@ WORD_COUNT_SQL = (
     "WITH t AS (SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN [] "
     "ELSE string_split(rtrim(value, ' '), ' ') END AS ws FROM word_lines) "
     "SELECT w AS word, count(*) AS cnt FROM (SELECT unnest(ws) AS w FROM t) GROUP BY w")
+
+
+def clicks_to_bulk_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all clicks as bulk-encoded (Parquet) files partitioned by day, and read them back."""
+    out = run_folder(spark, "click_bulk_files")
+    file_sinks.write_bulk(load(spark, base, "click_events"), out, "ts_ms")
+    return spark.read.parquet(out).drop("day")
+
+
+CLICKS_TO_BULK_FILES_SQL = "SELECT seq, user, url, ts_ms, arrival_ms FROM click_events"
+
+
+CLICK_FILE_QUARANTINE_SQL = (click_fields_sql("chr(32) || chr(9) || chr(13) || chr(65279)")
+                             + "SELECT line_id, path, value, CASE WHEN len(f) <> 3 THEN 'fields: ' || len(f) "
+                               "WHEN f[1] = '' THEN 'empty user' WHEN f[2] = '' THEN 'empty url' "
+                               "ELSE 'bad time' END AS reason FROM g WHERE NOT coalesce(good, false)")

@@ -185,3 +185,13 @@ SELECT order_id, user_id, ts_ms AS create_ts_ms,
        ts_ms + 900000 AS deadline_ms
 FROM m
 """
+
+
+def order_pay_timeouts(spark: SparkSession, base: str) -> DataFrame:
+    """The side output of the payment-timeout job: creations not paid within 15 minutes."""
+    res = order_pay_timeout_detect(spark, base)
+    return res.where(F.col("status") == "timeout").select("order_id", "user_id", "create_ts_ms", "deadline_ms")
+
+
+ORDER_PAY_TIMEOUTS_SQL = ("SELECT order_id, user_id, create_ts_ms, deadline_ms FROM (" + ORDER_PAY_TIMEOUT_DETECT_SQL
+                          + ") WHERE status = 'timeout'")

@@ -283,7 +283,7 @@ FROM w WHERE mp IS NULL OR mp < ws + 10000 + 5000 GROUP BY ALL
 
 
 def _late_classified(spark: SparkSession, base: str) -> DataFrame:
-    c = _clicks(spark, base, "url").select("seq", "url", "ts_ms")
+    c = _clicks(spark, base, "url")
     return lateness.classify_lateness(c, TEN_S, 2_000, 60_000)
 
 
@@ -295,7 +295,8 @@ def late_click_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def late_click_side_output(spark: SparkSession, base: str) -> DataFrame:
     """The side output of ``late_click_window_counts``: rows more than a minute late."""
-    return lateness.too_late_rows(_late_classified(spark, base))
+    return lateness.too_late_rows(_late_classified(spark, base)).select(
+        "seq", "user", "url", "ts_ms", "arrival_ms", "window_start_ms", "window_end_ms")
 
 
 LATE_CLICK_WINDOW_COUNTS_SQL = f"""
@@ -338,3 +339,11 @@ WITH k AS (SELECT {_tumble_sql(TEN_S)} + {TEN_S} AS window_end_ms, user, count(*
 SELECT window_end_ms, cnt, CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC) AS INTEGER) AS rank
 FROM k QUALIFY rank <= 2
 """
+
+
+LATE_CLICK_SIDE_OUTPUT_SQL = f"""
+WITH c AS (SELECT seq, user, url, ts_ms, arrival_ms, {MAX_BEFORE} AS mp FROM click_events WHERE url IS NOT NULL)
+SELECT seq, user, url, ts_ms, arrival_ms, {_tumble_sql(TEN_S)} AS window_start_ms,
+       {_tumble_sql(TEN_S)} + {TEN_S} AS window_end_ms
+FROM c WHERE mp - 2001 >= {_tumble_sql(TEN_S)} + 9999 + 60000
+"""

@@ -97,3 +97,10 @@ def deliver_chunks(chunked: DataFrame, deliver) -> None:
 def write_chunks(chunked: DataFrame, folder: str) -> None:
     """Deliver chunks into a Parquet folder; Spark's commit protocol keeps retries out."""
     chunked.write.mode("overwrite").parquet(folder)
+
+
+def write_bulk(df: DataFrame, folder: str, ts: str, max_records: int = 1_000_000) -> None:
+    """Bulk-encoded (Parquet) files, one folder per UTC day of ``ts``, replacing earlier content."""
+    day = F.date_format(F.timestamp_millis(F.col(ts)), "yyyy-MM-dd")
+    (df.withColumn("day", day).repartition("day").write.mode("overwrite")
+       .option("maxRecordsPerFile", max_records).partitionBy("day").parquet(folder))
