@@ -94,3 +94,30 @@ def test_event_log_stream_resumes_without_gaps_or_repeats(spark, data_root, tmp_
     cols = ["seq", "user", "url", "ts_ms", "arrival_ms"]
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
     assert got == Counter(tuple(r[c] for c in cols) for r in clicks.collect())
+
+
+def test_running_count_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from eventide.operators.aggregates import rolling_count
+    from eventide.streaming.stateful import running_count_stream
+
+    clicks = spark.read.parquet(f"{data_root}/odd/click_events.parquet")
+    src = tmp_path / "in"
+    src.mkdir()
+    pdf = clicks.toPandas().sort_values("seq", kind="stable")
+    third = len(pdf) // 3
+    pdf.iloc[:third].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[third:2 * third].to_parquet(src / "c-001.parquet", index=False)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(running_count_stream(stream), out, ck, "append"))
+
+    run()
+    pdf.iloc[2 * third:].to_parquet(src / "c-002.parquet", index=False)
+    run()
+    got = Counter((r.seq, r.user, r.running_count) for r in spark.read.parquet(out).collect())
+    exp = Counter((r.seq, r.user, r.running_count)
+                  for r in rolling_count(clicks.where(F.col("user").isNotNull()).select("seq", "user"), "user").collect())
+    assert got == exp
