@@ -121,3 +121,63 @@ def test_running_count_stream_equals_batch_across_restart(spark, data_root, tmp_
     exp = Counter((r.seq, r.user, r.running_count)
                   for r in rolling_count(clicks.where(F.col("user").isNotNull()).select("seq", "user"), "user").collect())
     assert got == exp
+
+
+def test_event_time_timers_stream_survives_restart(spark, data_root, tmp_path):
+    from eventide.plans.running import event_time_timers
+    from eventide.streaming.timers import event_time_timers_stream
+
+    raw = duckdb.sql(f"SELECT user, url, ts_ms FROM '{data_root}/sf0.001/click_events.parquet' "
+                     "ORDER BY ts_ms, seq").fetchall()
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    rows = [(i, u, url, ts, ts) for i, (u, url, ts) in enumerate(raw)]
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).toPandas().to_parquet(src / "c-000.parquet", index=False)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(event_time_timers_stream(stream, "user", 10_000, "0 seconds"), out, ck, "append"))
+
+    run()
+    # the rest of the input, then a far-future row that lets every pending timer fire
+    end = rows[-1][3] + 10 ** 9
+    rest = rows[half:] + [(len(rows), "zz-end", "./end", end, end)]
+    spark.createDataFrame(rest, schema).toPandas().to_parquet(src / "c-001.parquet", index=False)
+    spark.createDataFrame([(len(rows) + 1, "zz-end", "./end", end + 1, end + 1)], schema).toPandas().to_parquet(
+        src / "c-002.parquet", index=False)
+    run()
+    got = Counter((r.user, r.timer_ms) for r in spark.read.parquet(out).collect() if r.user != "zz-end")
+    folder = tmp_path / "batch"
+    folder.mkdir()
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "click_events.parquet"))
+    exp = Counter((r.user, r.timer_ms) for r in event_time_timers(spark, str(folder)).collect())
+    assert got == exp
+
+
+def test_interval_join_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.operators.joins import interval_join
+    from eventide.streaming.joins import interval_join_stream
+
+    base = f"{data_root}/sf0.001"
+    orders = (spark.read.parquet(f"{base}/order_events.parquet").where(F.col("event_type") == "create")
+              .select("order_id", "user_id", F.col("ts_ms").alias("order_ts_ms")))
+    clicks = spark.read.parquet(f"{base}/click_events.parquet").select(
+        "user", F.col("seq").alias("click_seq"), "url", F.col("ts_ms").alias("click_ts_ms"))
+    (tmp_path / "o").mkdir()
+    (tmp_path / "c").mkdir()
+    orders.toPandas().sort_values("order_ts_ms").to_parquet(tmp_path / "o" / "o.parquet", index=False)
+    clicks.toPandas().sort_values("click_ts_ms").to_parquet(tmp_path / "c" / "c.parquet", index=False)
+    o_stream = spark.readStream.schema(orders.schema).parquet(str(tmp_path / "o"))
+    c_stream = spark.readStream.schema(clicks.schema).parquet(str(tmp_path / "c"))
+    j = interval_join_stream(o_stream, c_stream, "user_id", "user", "order_ts_ms", "click_ts_ms",
+                             -5_000, 10_000, "1 day", "1 day")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.finish(jobs.start(j, out, ck, "append"))
+    cols = ["order_id", "click_seq", "click_ts_ms"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in interval_join(
+        orders, clicks, "user_id", "user", "order_ts_ms", "click_ts_ms", -5_000, 10_000).collect())
+    assert got == exp and sum(exp.values()) > 0
