@@ -56,3 +56,30 @@ def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg") -> No
     Spark aggregates partially.
     """
     spark.udf.register(name, weighted_avg_udaf)
+
+
+class SplitWords:
+    """Table function: the pieces of a text cut at a separator, with UTF-16 lengths.
+
+    Java split rules: empty pieces at the end are dropped, an empty text gives
+    one empty piece.  This Python form serves SQL callers (``LATERAL
+    split_words(url, '?')``); jobs use ``functions.text.split_keep_inner``,
+    which Spark evaluates without Python.
+    """
+
+    def eval(self, text: str | None, sep: str = "?"):
+        if text is None:
+            return
+        pieces = text.split(sep)
+        if text != "":
+            while pieces and pieces[-1] == "":
+                pieces.pop()
+        for w in pieces:
+            yield w, len(w.encode("utf-16-le")) // 2
+
+
+def register_split_words(spark: SparkSession, name: str = "split_words") -> None:
+    """Register ``SplitWords`` as a SQL table function returning (word, length)."""
+    from pyspark.sql.functions import udtf
+
+    spark.udtf.register(name, udtf(SplitWords, returnType="word: string, length: int"))

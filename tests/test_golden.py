@@ -204,3 +204,12 @@ def test_word_count_java_split_rules(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), {"word_lines": lines})
     got = dict(collect(basic.word_count_batch(spark, folder), "word", "cnt"))
     assert got == {"hello": 3, "world": 1, "flink": 1, "spark": 1, "": 3, "a": 1, "b": 1, "tab\there": 1}
+
+
+def test_split_table_function_in_sql_matches_builtin(spark, sample):
+    from eventide.functions.udfs import register_split_words
+
+    register_split_words(spark)
+    spark.read.parquet(f"{sample}/click_events.parquet").createOrReplaceTempView("sample_clicks")
+    sql = spark.sql("SELECT c.seq, t.word, t.length FROM sample_clicks c, LATERAL split_words(c.url, '?') t")
+    assert collect(sql, "seq", "word", "length") == collect(basic.udtf_split(spark, sample), "seq", "word", "length")
