@@ -199,30 +199,27 @@ def keyed_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], p
     keys = list(keys)
     fields = list(dict.fromkeys([*order, *payload]))
     d = df.withColumn("__pc", piece).withColumn("__r", F.struct(*fields))
-    base = d.select(*keys, "__pc", "__r", F.lit(False).alias("__h"))
-    parts = [base]
-    w_pc = Window.partitionBy(*keys, "__pc")
-    w_pieces = Window.partitionBy(*keys).orderBy("__pc")
-    if lags:
-        tail = (d.withColumn("__k", F.row_number().over(w_pc.orderBy(F.col("__r").desc())))
-                .where(F.col("__k") <= lags)
-                .groupBy(*keys, "__pc").agg(F.sort_array(F.collect_list("__r")).alias("__a")))
-        halo = tail.select(*keys, "__pc", F.flatten(F.collect_list("__a").over(
-            w_pieces.rowsBetween(-lags, -1))).alias("__hh"))
-        halo = halo.select(*keys, "__pc", F.explode(F.slice(
-            "__hh", F.greatest(F.size("__hh") - lags + 1, F.lit(1)), lags)).alias("__r"))
-        parts.append(halo.withColumn("__h", F.lit(True)))
-    if leads:
-        head = (d.withColumn("__k", F.row_number().over(w_pc.orderBy(F.col("__r").asc())))
-                .where(F.col("__k") <= leads)
-                .groupBy(*keys, "__pc").agg(F.sort_array(F.collect_list("__r")).alias("__a")))
-        halo = head.select(*keys, "__pc", F.flatten(F.collect_list("__a").over(
-            w_pieces.rowsBetween(1, leads))).alias("__hh"))
-        halo = halo.select(*keys, "__pc", F.explode(F.slice("__hh", 1, leads)).alias("__r"))
-        parts.append(halo.withColumn("__h", F.lit(True)))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
+    u = d.select(*keys, "__pc", "__r", F.lit(False).alias("__h"))
+    if lags or leads:
+        # one pass collects each piece's first `leads` and last `lags` rows
+        w_pc = Window.partitionBy(*keys, "__pc")
+        ends = (d.withColumn("__ka", F.row_number().over(w_pc.orderBy(F.col("__r").asc())))
+                 .withColumn("__kd", F.row_number().over(w_pc.orderBy(F.col("__r").desc())))
+                 .where((F.col("__ka") <= leads) | (F.col("__kd") <= lags))
+                 .groupBy(*keys, "__pc")
+                 .agg(F.sort_array(F.collect_list(F.when(F.col("__kd") <= lags, F.col("__r")))).alias("__tail"),
+                      F.sort_array(F.collect_list(F.when(F.col("__ka") <= leads, F.col("__r")))).alias("__head")))
+        w_pieces = Window.partitionBy(*keys).orderBy("__pc")
+        parts = []
+        if lags:
+            before = F.flatten(F.collect_list("__tail").over(w_pieces.rowsBetween(-lags, -1)))
+            parts.append(F.slice(before, F.greatest(F.size(before) - lags + 1, F.lit(1)), lags))
+        if leads:
+            after = F.flatten(F.collect_list("__head").over(w_pieces.rowsBetween(1, leads)))
+            parts.append(F.slice(after, 1, leads))
+        near = ends.select(*keys, "__pc", (F.concat(*parts) if len(parts) > 1 else parts[0]).alias("__hh"))
+        halo = near.select(*keys, "__pc", F.explode("__hh").alias("__r"))
+        u = u.unionByName(halo.withColumn("__h", F.lit(True)))
     w = Window.partitionBy(*keys, "__pc").orderBy("__r")
     for k in range(1, lags + 1):
         u = u.withColumn(f"prev{k}", F.lag("__r", k).over(w))
