@@ -6,7 +6,7 @@ with the two-level piece scan, so the busiest user is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import aggregates as agg
@@ -187,37 +187,35 @@ FROM click_events WHERE user IS NOT NULL
 def over_range_agg(spark: SparkSession, base: str, span: int = 3_600_000) -> DataFrame:
     """Per click, count, minimum and truncated mean of the user's click times in the trailing hour.
 
-    Each distinct click adds two probes: one at ``ts - span`` (before rows of
-    equal time) and one at ``ts`` (after them).  Running counts and sums of the
-    real rows at the probes give the frame's count and sum by difference; a
-    reverse scan gives the first time at or after the lower probe, the frame's
-    minimum.  All three are piece scans, so one user's clicks never meet in
-    one task.
+    Each distinct click adds a probe at ``ts - span`` that sorts before rows
+    of equal time.  One running scan of the rows and probes (in time order,
+    split into pieces so a busy user is spread over tasks) gives, at a probe,
+    the number and sum of the user's clicks before the frame and, at a click,
+    its rank; the frame's count and sum follow by difference from the last
+    click of equal time, and its minimum is the click ranked just after the
+    probe's count.  Sums are exact decimals: a long could overflow for a user
+    with billions of clicks.
     """
     c = _users(spark, base).select("seq", "user", "ts_ms")
-    rows = c.select("user", "ts_ms", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_id"))
-    keys = c.select("user", "seq", "ts_ms").distinct()
-    lo = keys.select("user", (F.col("ts_ms") - F.lit(span)).alias("ts_ms"), F.lit(0).alias("_kind"),
-                     F.col("seq").alias("_id"))
-    hi = keys.select("user", "ts_ms", F.lit(2).alias("_kind"), F.col("seq").alias("_id"))
-    u = rows.unionByName(lo).unionByName(hi)
-    piece = piece_of("ts_ms", TIME_PIECE)
+    rows = c.select("user", "ts_ms", F.lit(1).alias("_kind"), F.col("seq").alias("_id"))
+    lows = c.select("user", "seq", "ts_ms").distinct().select(
+        "user", (F.col("ts_ms") - F.lit(span)).alias("ts_ms"), F.lit(0).alias("_kind"), F.col("seq").alias("_id"))
     real = F.col("_kind") == 1
-    fwd = keyed_running(u, ["user"], F.struct("ts_ms", "_kind"), piece,
-                        [Spec("_c", "sum", F.when(real, 1).otherwise(0)),
-                         Spec("_s", "sum", F.when(real, F.col("ts_ms").cast("decimal(38,0)")).otherwise(0))])
-    rev = keyed_running(fwd, ["user"], F.struct((-F.col("ts_ms")).alias("a"), (-F.col("_kind")).alias("b")),
-                        piece_of(F.lit(0) - F.col("ts_ms"), TIME_PIECE),
-                        [Spec("_next", "last_nonnull_before", F.when(real, F.col("ts_ms")))])
-    probes = rev.where(~real)
-    lows = probes.where(F.col("_kind") == 0).select("user", F.col("_id").alias("seq"),
-                                                    F.col("_c").alias("_c0"), F.col("_s").alias("_s0"),
-                                                    F.col("_next").alias("min_ts_1h"))
-    highs = probes.where(F.col("_kind") == 2).select("user", F.col("_id").alias("seq"),
-                                                     F.col("_c").alias("_c1"), F.col("_s").alias("_s1"))
-    per_key = lows.join(highs, ["user", "seq"])
-    cnt = F.col("_c1") - F.col("_c0")
-    res = per_key.select("user", "seq", cnt.cast("long").alias("cnt_1h"), "min_ts_1h",
+    scan = keyed_running(rows.unionByName(lows), ["user"], F.struct("ts_ms", "_kind", "_id"),
+                         piece_of("ts_ms", TIME_PIECE),
+                         [Spec("_c", "sum", F.when(real, 1).otherwise(0)),
+                          Spec("_s", "sum", F.when(real, F.col("ts_ms").cast("decimal(38,0)")).otherwise(0))])
+    clicks = scan.where(real)
+    same_time = Window.partitionBy("user", "ts_ms")
+    upto = (clicks.select("user", F.col("_id").alias("seq"), F.max("_c").over(same_time).alias("_c1"),
+                          F.max("_s").over(same_time).alias("_s1")).distinct())
+    ranked = clicks.select("user", F.col("_c").alias("_rank"), F.col("ts_ms").alias("min_ts_1h"))
+    probes = scan.where(~real).select("user", F.col("_id").alias("seq"), F.col("_c").alias("_c0"),
+                                      F.col("_s").alias("_s0"))
+    probes = probes.join(ranked, (probes["user"] == ranked["user"]) & (ranked["_rank"] == probes["_c0"] + 1)) \
+                   .drop(ranked["user"])
+    per_key = probes.join(upto, ["user", "seq"])
+    res = per_key.select("user", "seq", (F.col("_c1") - F.col("_c0")).cast("long").alias("cnt_1h"), "min_ts_1h",
                          F.expr("(_s1 - _s0) div (_c1 - _c0)").cast("long").alias("avg_ts_1h"))
     return c.join(res, ["user", "seq"]).select("seq", "user", "ts_ms", "cnt_1h", "min_ts_1h", "avg_ts_1h")
 
