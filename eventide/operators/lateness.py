@@ -57,7 +57,13 @@ def classify_lateness(df: DataFrame, size: int, delay: int, lateness: int,
     the row and E = end - 1, it is on time if W < E, too late if
     W >= E + lateness, and allowed otherwise.
     """
-    m = with_tumbling(with_max_before(df, seq, ts), ts, size)
+    return classify_with_max_before(with_max_before(df, seq, ts), size, delay, lateness, ts)
+
+
+def classify_with_max_before(m: DataFrame, size: int, delay: int, lateness: int,
+                             ts: str = "ts_ms") -> DataFrame:
+    """``classify_lateness`` for rows that already carry ``max_prev_ts``."""
+    m = with_tumbling(m, ts, size)
     wm = F.col("max_prev_ts") - F.lit(delay + 1)
     e = F.col("window_end_ms") - F.lit(1)
     cls = (F.when(F.col("max_prev_ts").isNull() | (wm < e), F.lit("on_time"))

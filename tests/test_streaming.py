@@ -181,3 +181,28 @@ def test_interval_join_stream_equals_batch(spark, data_root, tmp_path):
     exp = Counter(tuple(r[c] for c in cols) for r in interval_join(
         orders, clicks, "user_id", "user", "order_ts_ms", "click_ts_ms", -5_000, 10_000).collect())
     assert got == exp and sum(exp.values()) > 0
+
+
+def test_late_routing_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.windowed import late_click_window_counts
+    from eventide.streaming.lateness import late_counts, route_late_rows
+
+    clicks = spark.read.parquet(f"{data_root}/odd/click_events.parquet").where(F.col("url").isNotNull())
+    pdf = clicks.toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    parts = 4
+    size = (len(pdf) + parts - 1) // parts
+    for i in range(parts):
+        pdf.iloc[i * size:(i + 1) * size].to_parquet(src / f"c-{i:03d}.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+    jobs.finish(route_late_rows(stream.select("seq", "url", "ts_ms"), out, ck, 10_000, 2_000, 60_000))
+    cols = ["url", "window_start_ms", "kind", "cnt", "seq"]
+    got = Counter(tuple(r[c] for c in cols) for r in late_counts(spark, out, "url").collect())
+    batch = tmp_path / "batch"
+    batch.mkdir()
+    clicks.write.parquet(str(batch / "click_events.parquet"))
+    exp = Counter(tuple(r[c] for c in cols) for r in late_click_window_counts(spark, str(batch)).collect())
+    assert got == exp
