@@ -34,7 +34,6 @@ SEQ_PIECE = 1 << 22
 TIME_PIECE = 3_600_000
 
 _UNB = Window.unboundedPreceding
-_UNF = Window.unboundedFollowing
 
 
 def piece_of(col: str | Column, width: int) -> Column:
@@ -44,10 +43,6 @@ def piece_of(col: str | Column, width: int) -> Column:
     return ((c - F.pmod(c, w)) / w).cast("long")
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
-
-
 # --------------------------------------------------------------------------
 # Stream-wide running values (no key): e.g. the watermark of a stream.
 # --------------------------------------------------------------------------

@@ -48,7 +48,7 @@ def rolling_text_stream(lines: DataFrame, folder: str, checkpoint: str, every: s
     return w.start()
 
 
-def _chunk_ids(size: int, order: str):
+def _chunk_ids(size: int):
     """mapInPandas step: number each partition's rows (already sorted) into chunks."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -71,7 +71,7 @@ def chunk_rows(df: DataFrame, size: int = 10, order: str = "seq") -> DataFrame:
     writer and the position, so a retried task produces the same chunks.
     """
     schema = "chunk_id string, " + ", ".join(f"{n} {t}" for n, t in df.dtypes)
-    return df.sortWithinPartitions(order).mapInPandas(_chunk_ids(size, order), schema)
+    return df.sortWithinPartitions(order).mapInPandas(_chunk_ids(size), schema)
 
 
 def deliver_chunks(chunked: DataFrame, deliver) -> None:

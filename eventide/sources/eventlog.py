@@ -9,8 +9,6 @@ its checkpointed offset with no gap and no repeat.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 
@@ -128,6 +126,3 @@ class EventLogSource(DataSource):
 def register(spark) -> None:
     spark.dataSource.register(EventLogSource)
 
-
-def offsets_json(offset: dict) -> str:
-    return json.dumps(offset)
