@@ -88,7 +88,10 @@ class EventLogStreamReader(DataSourceStreamReader):
         return {"range": 0}
 
     def latestOffset(self) -> dict:
-        total = len(self._all())
+        # files appended to the log sort after the existing ones, so earlier
+        # range numbers stay valid when the plan is refreshed
+        self._ranges = plan_ranges(self.path, self.rows)
+        total = len(self._ranges)
         if self.per_batch:
             self._handed = min(total, self._handed + self.per_batch)
             return {"range": self._handed}
