@@ -213,3 +213,27 @@ def test_split_table_function_in_sql_matches_builtin(spark, sample):
     spark.read.parquet(f"{sample}/click_events.parquet").createOrReplaceTempView("sample_clicks")
     sql = spark.sql("SELECT c.seq, t.word, t.length FROM sample_clicks c, LATERAL split_words(c.url, '?') t")
     assert collect(sql, "seq", "word", "length") == collect(basic.udtf_split(spark, sample), "seq", "word", "length")
+
+
+def test_csv_and_text_sinks_quote_and_render(spark, tmp_path):
+    from eventide.functions.text import csv_field, event_text
+    from eventide.sinks.files import write_event_text, write_user_url_csv
+    from pyspark.sql import functions as F
+
+    # made-up values: quotes, commas, line breaks, empty strings, blanks, non-BMP text
+    rows = [(0, 'a"b', "x,y", 1000, 1000), (1, "", " pad ", 1500, 1500), (2, None, "cr\rlf", 1_709_510_464_848, 0),
+            (3, "u😀", None, 1_709_510_464_800, 0), (4, "plain", "./home", -1, 0)]
+    df = spark.createDataFrame(rows, "seq long, user string, url string, ts_ms long, arrival_ms long")
+    write_user_url_csv(df, str(tmp_path / "csv"))
+    got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(str(tmp_path / "csv")).collect())
+    exp = sorted(r[0] for r in df.select(F.concat(csv_field("user"), F.lit(","), csv_field("url"))).collect())
+    assert got == exp
+    assert '"a""b","x,y"' in got and '"", pad ' in got
+    write_event_text(df, str(tmp_path / "txt"))
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "txt")).collect())
+    assert "Event{user='a\"b', url='x,y', timestamp=1970-01-01 00:00:01.0}" in lines
+    assert "Event{user='', url=' pad ', timestamp=1970-01-01 00:00:01.5}" in lines
+    assert "Event{user='u😀', url='null', timestamp=2024-03-04 00:01:04.8}" in lines
+    assert "Event{user='plain', url='./home', timestamp=1969-12-31 23:59:59.999}" in lines
+    rendered = {r[0] for r in df.select(event_text()).collect()}
+    assert "Event{user='null', url='cr\rlf', timestamp=2024-03-04 00:01:04.848}" in rendered
