@@ -206,3 +206,34 @@ def test_late_routing_stream_equals_batch(spark, data_root, tmp_path):
     clicks.write.parquet(str(batch / "click_events.parquet"))
     exp = Counter(tuple(r[c] for c in cols) for r in late_click_window_counts(spark, str(batch)).collect())
     assert got == exp
+
+
+def test_chunked_delivery_stream_is_exactly_once_across_restart(spark, data_root, tmp_path):
+    from eventide.streaming.delivery import deliver_stream, delivered, flush
+
+    clicks = spark.read.parquet(f"{data_root}/odd/click_events.parquet")
+    pdf = clicks.toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    third = len(pdf) // 3
+    pdf.iloc[:third].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[third:2 * third].to_parquet(src / "c-001.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(deliver_stream(stream, out, ck))
+
+    run()
+    pdf.iloc[2 * third:].to_parquet(src / "c-002.parquet", index=False)
+    run()
+    flush(spark, out)
+    got = delivered(spark, out).collect()
+    cols = ["seq", "user", "url", "ts_ms"]
+    assert Counter(tuple(r[c] for c in cols) for r in got) == Counter(
+        tuple(r[c] for c in cols) for r in clicks.collect())
+    sizes = Counter(r.chunk_id for r in got)
+    assert all(1 <= n <= 10 for n in sizes.values())
+    short = Counter(cid.split("-")[0] for cid, n in sizes.items() if n < 10)
+    assert all(v <= 1 for v in short.values())
