@@ -53,15 +53,26 @@ def test_top_n_stream_equals_batch_on_ordered_input(spark, data_root, tmp_path):
     clicks = spark.createDataFrame(rows, schema)
     src = tmp_path / "clicks"
     src.mkdir()
-    _split_write(spark, clicks, str(src), 3, "clicks")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    files = _split_write(spark, clicks, str(staged), 3, "clicks")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "clicks-*.parquet", schema, max_files=1)
+        counts = jobs.windowed_top_n(stream, "url", "10 seconds", "5 seconds", 2)
+        jobs.finish(jobs.start(counts, out, ck, "append", transform=jobs.rank_windows("url", 2)))
+
+    import shutil
+    for f in files[:2]:
+        shutil.copy(f, src)
+    run()
+    shutil.copy(files[2], src)
     # a far-future row closes every earlier window at the end of the input
     last = rows[-1][3] + 10 ** 9
     spark.createDataFrame([(len(rows), "end", "./end", last, last)], schema).toPandas().to_parquet(
         src / "clicks-999.parquet", index=False)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    stream = jobs.table_stream(spark, str(src), "clicks-*.parquet", schema, max_files=1)
-    counts = jobs.windowed_top_n(stream, "url", "10 seconds", "5 seconds", 2)
-    jobs.finish(jobs.start(counts, out, ck, "append", transform=jobs.rank_windows("url", 2)))
+    run()    # restarted from the checkpoint
     cols = ["window_start_ms", "window_end_ms", "url", "cnt", "rank"]
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
     exp = Counter(tuple(r[c] for c in cols)
