@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_keep_inner
-from eventide.operators.ordered import SEQ_PIECE, Spec, keyed_running, piece_of, stream_prefix
+from eventide.operators.ordered import Spec, keyed_running, piece_of, seq_piece, stream_prefix
 
 
 def tokens(df: DataFrame, text: str = "value", out: str = "word") -> DataFrame:
@@ -49,9 +49,9 @@ def weighted_average(value_sql: str, weight_sql: str) -> Column:
 
 
 def seq_running(df: DataFrame, key: str, specs: list[Spec], seq: str = "seq",
-                piece_width: int = SEQ_PIECE) -> DataFrame:
+                piece_width: int | None = None) -> DataFrame:
     """Running values per key in arrival order (see ``keyed_running``)."""
-    return keyed_running(df, [key], F.col(seq), piece_of(seq, piece_width), specs)
+    return keyed_running(df, [key], F.col(seq), piece_of(seq, piece_width or seq_piece(df)), specs)
 
 
 def rolling_count(df: DataFrame, key: str, seq: str = "seq") -> DataFrame:

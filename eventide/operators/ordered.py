@@ -32,6 +32,20 @@ from pyspark.sql import functions as F
 SEQ_PIECE = 1 << 22
 # Width of one piece on an event-time column (milliseconds).
 TIME_PIECE = 3_600_000
+# Session settings that override the two widths, so that a cluster can size
+# pieces to its data without code changes.
+SEQ_PIECE_CONF = "spark.eventide.piece.seq"
+TIME_PIECE_CONF = "spark.eventide.piece.time"
+
+
+def seq_piece(df: DataFrame) -> int:
+    """Piece width on ``seq`` for jobs over ``df`` (session setting or default)."""
+    return int(df.sparkSession.conf.get(SEQ_PIECE_CONF, None) or SEQ_PIECE)
+
+
+def time_piece(df: DataFrame) -> int:
+    """Piece width on event time for jobs over ``df`` (session setting or default)."""
+    return int(df.sparkSession.conf.get(TIME_PIECE_CONF, None) or TIME_PIECE)
 
 _UNB = Window.unboundedPreceding
 
@@ -48,7 +62,7 @@ def piece_of(col: str | Column, width: int) -> Column:
 # --------------------------------------------------------------------------
 
 def stream_prefix(df: DataFrame, order: str, value: Column | str, how: str, out: str,
-                  inclusive: bool = False, width: int = SEQ_PIECE) -> DataFrame:
+                  inclusive: bool = False, width: int | None = None) -> DataFrame:
     """Add ``out`` = max/min/sum of ``value`` over every row ordered before this one.
 
     ``order`` is a long column (arrival position).  With ``inclusive`` rows of
@@ -57,6 +71,7 @@ def stream_prefix(df: DataFrame, order: str, value: Column | str, how: str, out:
     ``width`` order units) that is scanned in one task and joined back.
     """
     agg = {"max": F.max, "min": F.min, "sum": F.sum}[how]
+    width = width or seq_piece(df)
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("__pc", piece_of(order, width)).withColumn("__v", v)
     frame = Window.partitionBy("__pc").orderBy(order).rangeBetween(_UNB, 0 if inclusive else -1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import SEQ_PIECE, TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
 
 
 def consecutive(df: DataFrame, key: str, order: list[str], flag: Column, n: int,
@@ -39,20 +39,21 @@ def fail_runs(logins: DataFrame, n: int = 3, fail: str = "fail", time_order: boo
     """
     is_fail = F.col("event_type") == F.lit(fail)
     if time_order:
-        order, piece = ["ts_ms", "seq"], piece_of("ts_ms", TIME_PIECE)
+        order, piece = ["ts_ms", "seq"], piece_of("ts_ms", time_piece(logins))
     else:
-        order, piece = ["seq"], piece_of("seq", SEQ_PIECE)
+        order, piece = ["seq"], piece_of("seq", seq_piece(logins))
     return consecutive(logins, "user_id", order, is_fail, n, ["seq", "ts_ms", "ip_address"], piece)
 
 
 def followed_by_within(df: DataFrame, key: str, start: Column, end: Column, within: int,
-                       ts: str = "ts_ms", seq: str = "seq", piece_width: int = TIME_PIECE) -> DataFrame:
+                       ts: str = "ts_ms", seq: str = "seq", piece_width: int | None = None) -> DataFrame:
     """For each ``start`` row, the first later ``end`` row of its key (others skipped).
 
     A match needs ``end.ts - start.ts < within``; otherwise the start times out.
     Scanning each key in reverse order, the first later end row is the latest
     end row seen so far, a running value computed in parallel pieces.
     """
+    piece_width = piece_width or time_piece(df)
     d = df.withColumn("_is_start", F.coalesce(start, F.lit(False)))
     nxt = F.when(F.coalesce(end, F.lit(False)), F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq")))
     rev_pos = F.struct((-F.col(ts)).alias("a"), (-F.col(seq)).alias("b"))

@@ -21,12 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, time_piece
 
 
 def reconcile(first: DataFrame, second: DataFrame, key: str = "order_id", names=("app", "gateway"),
               within: int = 5000, ts: str = "ts_ms", seq: str = "seq",
-              piece_width: int = TIME_PIECE) -> DataFrame:
+              piece_width: int | None = None) -> DataFrame:
     """One row per input row: key, side, seq, ts, status and partner_seq.
 
     status is ``matched``, ``superseded`` or ``<side>_only``.
@@ -35,7 +35,7 @@ def reconcile(first: DataFrame, second: DataFrame, key: str = "order_id", names=
     rows = (first.select(key, F.lit(a).alias("side"), F.lit(0).alias("_sr"), seq, ts)
             .unionByName(second.select(key, F.lit(b).alias("side"), F.lit(1).alias("_sr"), seq, ts)))
     order = [ts, seq, "_sr"]
-    piece = piece_of(ts, piece_width)
+    piece = piece_of(ts, piece_width or time_piece(rows))
     nb = keyed_neighbours(rows, [key], order, piece, ["side"], lags=1, leads=1)
     p, n = F.col("prev1"), F.col("next1")
     c = p.isNotNull() & (p["side"] != F.col("side")) & (F.col(ts) - p[ts] <= F.lit(within))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, time_piece
 from eventide.operators.aggregates import seq_running
 
 
@@ -101,14 +101,14 @@ def _report_fold(key: str, interval: int):
 
 
 def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000,
-                    ts: str = "ts_ms", seq: str = "seq", piece_width: int = TIME_PIECE) -> DataFrame:
+                    ts: str = "ts_ms", seq: str = "seq", piece_width: int | None = None) -> DataFrame:
     """Each key's lifetime row count reported ``interval`` ms after the first unreported row.
 
     A row more than ``interval`` after its key's previous row always starts a
     new report, so keys are split into independent segments there; segments
     are folded in parallel, each in time order.
     """
-    piece = piece_of(ts, piece_width)
+    piece = piece_of(ts, piece_width or time_piece(df))
     nb = keyed_neighbours(df, [key], [ts, seq], piece, [], lags=1)
     nb = nb.withColumn("_start", F.when(
         F.col("prev1").isNull() | (F.col(ts) - F.col("prev1")[ts] > F.lit(interval)), F.col(ts)))

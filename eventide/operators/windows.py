@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
 
 
 def window_start(ts: str | Column, size: int, offset: int = 0) -> Column:
@@ -112,7 +112,7 @@ def pv_per_uv(df: DataFrame, user: str, ts: str, size: int, slide: int) -> DataF
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap: int, seq: str = "seq",
-             piece_width: int = TIME_PIECE) -> DataFrame:
+             piece_width: int | None = None) -> DataFrame:
     """Sessions per key: consecutive rows (by time) at most ``gap`` ms apart share one.
 
     A row starts a session when the previous row of its key is more than
@@ -120,6 +120,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, seq: str = "seq",
     and the session start from a running maximum, so a key with most of the
     rows is still processed in parallel pieces.
     """
+    piece_width = piece_width or time_piece(df)
     nb = keyed_neighbours(df, [key], [ts, seq], piece_of(ts, piece_width), [], lags=1)
     flagged = nb.withColumn("_start", F.when(
         F.col("prev1").isNull() | (F.col(ts) - F.col("prev1")[ts] > F.lit(gap)), F.col(ts)))
@@ -133,7 +134,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, seq: str = "seq",
 
 def count_windows(df: DataFrame, key: str, seq: str, ts: str, size: int) -> DataFrame:
     """Consecutive windows of ``size`` rows per key in arrival order; only full ones."""
-    run = keyed_running(df, [key], F.col(seq), piece_of(seq, 1 << 22), [Spec("_n", "count")])
+    run = keyed_running(df, [key], F.col(seq), piece_of(seq, seq_piece(df)), [Spec("_n", "count")])
     return (run.withColumn("window_no", ((F.col("_n") - 1) / F.lit(size)).cast("long") + 1)
                .groupBy(key, "window_no")
                .agg(F.count(F.lit(1)).alias("_c"), F.min(seq).alias("first_seq"),

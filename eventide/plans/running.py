@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import aggregates as agg
 from eventide.operators import ranking, stateful
-from eventide.operators.ordered import SEQ_PIECE, TIME_PIECE, Spec, keyed_neighbours, keyed_running, piece_of
+from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
 from eventide.tables import load
 
 
@@ -167,7 +167,7 @@ PROCESSING_TIME_TIMERS_SQL = ("SELECT DISTINCT user, arrival_ms + 10000 AS timer
 def over_rows_avg(spark: SparkSession, base: str) -> DataFrame:
     """Per click, the user's mean time over this click and the three before it in time order."""
     c = _users(spark, base).select("seq", "user", "ts_ms")
-    nb = keyed_neighbours(c, ["user"], ["ts_ms", "seq"], piece_of("ts_ms", TIME_PIECE), [], lags=3)
+    nb = keyed_neighbours(c, ["user"], ["ts_ms", "seq"], piece_of("ts_ms", time_piece(c)), [], lags=3)
     prev = [F.col(f"prev{k}")["ts_ms"] for k in (1, 2, 3)]
     total = F.col("ts_ms").cast("decimal(38,0)")
     cnt = F.lit(1)
@@ -202,7 +202,7 @@ def over_range_agg(spark: SparkSession, base: str, span: int = 3_600_000) -> Dat
         "user", (F.col("ts_ms") - F.lit(span)).alias("ts_ms"), F.lit(0).alias("_kind"), F.col("seq").alias("_id"))
     real = F.col("_kind") == 1
     scan = keyed_running(rows.unionByName(lows), ["user"], F.struct("ts_ms", "_kind", "_id"),
-                         piece_of("ts_ms", TIME_PIECE),
+                         piece_of("ts_ms", time_piece(c)),
                          [Spec("_c", "sum", F.when(real, 1).otherwise(0)),
                           Spec("_s", "sum", F.when(real, F.col("ts_ms").cast("decimal(38,0)")).otherwise(0))])
     clicks = scan.where(real)
@@ -231,4 +231,4 @@ WINDOW w AS (PARTITION BY user ORDER BY ts_ms RANGE BETWEEN 3600000 PRECEDING AN
 def user_top_n_changelog(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     """The two most active users so far, as a changelog of +I, -U and +U rows."""
     counted = agg.rolling_count(_users(spark, base).select("seq", "user"), "user")
-    return ranking.running_top_changelog(counted, "user", "running_count", "seq", n, SEQ_PIECE)
+    return ranking.running_top_changelog(counted, "user", "running_count", "seq", n, seq_piece(counted))
