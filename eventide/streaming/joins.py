@@ -41,3 +41,14 @@ def window_join_stream(left: DataFrame, right: DataFrame, key: str, size_ms: int
     return j.select(key, F.unix_millis(F.col("_w.start")).alias("window_start_ms"),
                     F.unix_millis(F.col("_w.end")).alias("window_end_ms"),
                     "left_seq", "left_ts_ms", "right_seq", "right_ts_ms")
+
+
+def full_history_join_stream(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of two streams on ``key`` over their whole history.
+
+    Without a watermark Spark keeps every row of both sides in the join state,
+    so each pair is emitted once, as soon as its second row arrives.  The state
+    grows with the key space; bound it with watermarks and a time condition
+    when the business rule allows.
+    """
+    return left.join(right, key, "inner")

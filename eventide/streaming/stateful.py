@@ -34,3 +34,15 @@ def running_count_stream(clicks: DataFrame, key: str = "user", seq: str = "seq")
                   .applyInPandasWithState(_running_count_step(key, seq),
                                           f"{seq} long, {key} string, running_count long",
                                           "count long", "append", GroupStateTimeout.NoTimeout))
+
+
+def count_changelog_stream(clicks: DataFrame, key: str = "user", seq: str = "seq") -> DataFrame:
+    """The per-key running count as +I / -U / +U changelog rows, as an append stream."""
+    from pyspark.sql import functions as F
+
+    counted = running_count_stream(clicks, key, seq)
+    k = F.col("running_count")
+    changes = F.when(k == 1, F.array(F.struct(F.lit("+I").alias("op"), k.alias("cnt")))).otherwise(
+        F.array(F.struct(F.lit("-U").alias("op"), (k - 1).alias("cnt")),
+                F.struct(F.lit("+U").alias("op"), k.alias("cnt"))))
+    return counted.select(key, F.inline(changes), seq)

@@ -248,3 +248,41 @@ def test_chunked_delivery_stream_is_exactly_once_across_restart(spark, data_root
     assert all(1 <= n <= 10 for n in sizes.values())
     short = Counter(cid.split("-")[0] for cid, n in sizes.items() if n < 10)
     assert all(v <= 1 for v in short.values())
+
+
+def test_full_history_join_and_changelog_streams(spark, data_root, tmp_path):
+    from eventide.plans.joined import click_full_history_join
+    from eventide.plans.running import user_click_count_changelog
+    from eventide.streaming.joins import full_history_join_stream
+    from eventide.streaming.stateful import count_changelog_stream
+
+    base = f"{data_root}/odd"
+    for name in ("app_payments", "gateway_payments", "click_events"):
+        d = tmp_path / name
+        d.mkdir()
+        pdf = spark.read.parquet(f"{base}/{name}.parquet").toPandas().sort_values("seq", kind="stable")
+        half = len(pdf) // 2
+        pdf.iloc[:half].to_parquet(d / "p-000.parquet", index=False)
+        pdf.iloc[half:].to_parquet(d / "p-001.parquet", index=False)
+    app = spark.readStream.option("maxFilesPerTrigger", 1).schema(
+        "seq long, order_id string, channel string, ts_ms long").parquet(str(tmp_path / "app_payments"))
+    gw = spark.readStream.option("maxFilesPerTrigger", 1).schema(
+        "seq long, order_id string, channel string, status string, ts_ms long").parquet(
+        str(tmp_path / "gateway_payments"))
+    j = full_history_join_stream(
+        app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms")),
+        gw.select("order_id", F.col("seq").alias("gateway_seq"), F.col("ts_ms").alias("gateway_ts_ms"), "status"),
+        "order_id")
+    jobs.finish(jobs.start(j, str(tmp_path / "j"), str(tmp_path / "jck"), "append"))
+    cols = ["order_id", "app_seq", "gateway_seq", "status"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "j")).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in click_full_history_join(spark, base).collect())
+    assert got == exp
+
+    clicks = jobs.table_stream(spark, str(tmp_path / "click_events"), "p-*.parquet",
+                               "seq long, user string, url string, ts_ms long, arrival_ms long", max_files=1)
+    jobs.finish(jobs.start(count_changelog_stream(clicks), str(tmp_path / "c"), str(tmp_path / "cck"), "append"))
+    cols = ["user", "op", "cnt", "seq"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "c")).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in user_click_count_changelog(spark, base).collect())
+    assert got == exp
