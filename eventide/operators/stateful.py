@@ -2,22 +2,16 @@
 
 Per-key state that only looks back (the previous row, a count, the first
 value) is a running value of the piece scan.  Timers become rows at the timer
-instant, one per key and instant.  The periodic report is a true recurrence
-(each report time depends on the one before), so it runs as an ordered fold
-over sorted partitions, after splitting every key at gaps that provably reset
-the recurrence.
+instant, one per key and instant.  The periodic report, a true recurrence, is
+in ``eventide.operators.periodic``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, time_piece
+from eventide.operators.ordered import Spec
 from eventide.operators.aggregates import seq_running
 
 
@@ -44,79 +38,3 @@ def timers(df: DataFrame, key: str, clock: str, delay: int) -> DataFrame:
     """
     return (df.select(F.col(key), (F.col(clock) + F.lit(delay)).alias("timer_ms"))
               .distinct())
-
-
-def _report_fold(key: str, interval: int):
-    """Build the per-partition fold of the periodic report.
-
-    Input rows are sorted by (key, segment, ts, seq) and carry ``n``, the key's
-    running count.  A segment's first row is an anchor; a report falls at
-    anchor + interval and counts the key's rows up to it; the next anchor is
-    the first row after the report time.
-    """
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None          # (key, segment) of the open anchor
-        due = None          # report time of the open anchor
-        count = 0           # running count of the last row seen
-        for pdf in batches:
-            out_k, out_t, out_n = [], [], []
-            keys = pdf[key].to_numpy()
-            segs = pdf["_seg"].to_numpy()
-            ts = pdf["ts_ms"].to_numpy()
-            ns = pdf["n"].to_numpy()
-            i, size = 0, len(pdf)
-            while i < size:
-                group = (keys[i], segs[i])
-                if group != cur:
-                    if cur is not None:
-                        out_k.append(cur[0]); out_t.append(due); out_n.append(count)
-                    cur, due = group, int(ts[i]) + interval
-                # the group's rows inside this batch are contiguous
-                j = i
-                while j < size and keys[j] == group[0] and segs[j] == group[1]:
-                    j += 1
-                gts = ts[i:j]
-                pos = i
-                while pos < j:
-                    # rows up to the report time belong to the open anchor
-                    stop = i + int(np.searchsorted(gts, due, side="right"))
-                    if stop < pos:
-                        stop = pos
-                    if stop > pos:
-                        count = int(ns[stop - 1])
-                        pos = stop
-                    if pos < j:
-                        out_k.append(cur[0]); out_t.append(due); out_n.append(count)
-                        due = int(ts[pos]) + interval
-                        count = int(ns[pos])
-                        pos += 1
-                i = j
-            if out_k:
-                yield pd.DataFrame({key: out_k, "report_ts_ms": out_t, "pv": out_n})
-        if cur is not None:
-            yield pd.DataFrame({key: [cur[0]], "report_ts_ms": [due], "pv": [count]})
-
-    return fold
-
-
-def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000,
-                    ts: str = "ts_ms", seq: str = "seq", piece_width: int | None = None) -> DataFrame:
-    """Each key's lifetime row count reported ``interval`` ms after the first unreported row.
-
-    A row more than ``interval`` after its key's previous row always starts a
-    new report, so keys are split into independent segments there; segments
-    are folded in parallel, each in time order.
-    """
-    piece = piece_of(ts, piece_width or time_piece(df))
-    nb = keyed_neighbours(df, [key], [ts, seq], piece, [], lags=1)
-    nb = nb.withColumn("_start", F.when(
-        F.col("prev1").isNull() | (F.col(ts) - F.col("prev1")[ts] > F.lit(interval)), F.col(ts)))
-    pos = F.struct(ts, seq, F.col("_start").isNull().alias("_ns"))
-    run = keyed_running(nb, [key], pos, piece,
-                        [Spec("n", "count"), Spec("_seg", "max", "_start")])
-    rows = (run.select(key, "_seg", ts, seq, "n")
-               .repartition(key, "_seg")
-               .sortWithinPartitions(key, "_seg", ts, "n"))
-    schema = f"{key} string, report_ts_ms long, pv long"
-    return rows.mapInPandas(_report_fold(key, interval), schema)

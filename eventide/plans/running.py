@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import aggregates as agg
-from eventide.operators import ranking, stateful
+from eventide.operators import periodic, ranking, stateful
 from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
 from eventide.tables import load
 
@@ -130,7 +130,7 @@ FROM click_events WHERE user IS NOT NULL WINDOW w AS (PARTITION BY user ORDER BY
 def periodic_user_pv(spark: SparkSession, base: str) -> DataFrame:
     """Each user's lifetime clicks, reported 10 s of event time after the first unreported click."""
     c = _users(spark, base).select("seq", "user", "ts_ms")
-    return stateful.periodic_report(c, "user", 10_000)
+    return periodic.periodic_report(c, "user", 10_000)
 
 
 PERIODIC_USER_PV_SQL = """
