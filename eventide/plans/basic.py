@@ -281,3 +281,26 @@ FROM click_events GROUP BY user
 def word_count_batch(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every word over all text lines."""
     return agg.word_count(load(spark, base, "word_lines"))
+
+
+# Java-style split of each url at '?', with lengths in UTF-16 code units.
+UDTF_SPLIT_SQL = """
+WITH p AS (SELECT seq, user, url, CASE WHEN url = '' THEN [''] WHEN rtrim(url, '?') = '' THEN []
+                                       ELSE string_split(rtrim(url, '?'), '?') END AS ws
+           FROM click_events WHERE url IS NOT NULL),
+w AS (SELECT seq, user, url, unnest(ws) AS word FROM p)
+SELECT seq, user, url, word,
+       CAST(length(word) + length(regexp_replace(word, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
+FROM w
+"""
+
+# The 32-bit polynomial hash over UTF-16 code units (a character above U+FFFF is two units).
+UDF_SCALAR_HASH_SQL = """
+WITH u AS (SELECT DISTINCT user FROM click_events WHERE user IS NOT NULL),
+c AS (SELECT user, list_transform(string_split(user, ''), lambda ch: unicode(ch)) AS cps FROM u),
+units AS (SELECT user, flatten(list_transform(cps, lambda cp: CASE WHEN cp > 65535
+            THEN [55296 + ((cp - 65536) >> 10), 56320 + ((cp - 65536) & 1023)] ELSE [cp] END)) AS us FROM c),
+h AS (SELECT user, list_reduce(list_prepend(0, us), lambda acc, x: (acc * 31 + x) % 4294967296) AS h FROM units)
+SELECT user, CAST(CASE WHEN user = '' THEN 0 WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS INTEGER)
+       AS user_hash FROM h
+"""

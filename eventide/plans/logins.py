@@ -52,3 +52,13 @@ WITH o AS (SELECT user_id, seq, ts_ms, event_type = 'fail' AS f,
            FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY seq))
 SELECT user_id, seq, ts_ms FROM o WHERE f AND f1 AND f2
 """
+
+
+LOGIN_FAIL_DETECT_TIMES_SQL = """
+WITH o AS (SELECT user_id, ts_ms, ip_address, event_type = 'fail' AS f,
+                  lag(event_type = 'fail', 1) OVER w AS f1, lag(event_type = 'fail', 2) OVER w AS f2,
+                  lag(ts_ms, 1) OVER w AS t1, lag(ts_ms, 2) OVER w AS t2,
+                  lag(ip_address, 1) OVER w AS i1, lag(ip_address, 2) OVER w AS i2
+           FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq))
+SELECT user_id, [t2, t1, ts_ms] AS ts_list, [i2, i1, ip_address] AS ip_list FROM o WHERE f AND f1 AND f2
+"""

@@ -232,3 +232,11 @@ def user_top_n_changelog(spark: SparkSession, base: str, n: int = 2) -> DataFram
     """The two most active users so far, as a changelog of +I, -U and +U rows."""
     counted = agg.rolling_count(_users(spark, base).select("seq", "user"), "user")
     return ranking.running_top_changelog(counted, "user", "running_count", "seq", n, seq_piece(counted))
+
+
+MOST_ACTIVE_USER_SQL = """
+WITH c AS (SELECT seq, user, row_number() OVER (PARTITION BY user ORDER BY seq) AS n
+           FROM click_events WHERE user IS NOT NULL),
+l AS (SELECT seq, max({'c': n, 's': seq, 'u': user}) OVER (ORDER BY seq, n ROWS UNBOUNDED PRECEDING) AS lead FROM c)
+SELECT seq, lead.u AS leader_user, lead.c AS leader_cnt FROM l
+"""
