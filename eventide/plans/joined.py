@@ -195,3 +195,27 @@ def order_pay_timeouts(spark: SparkSession, base: str) -> DataFrame:
 
 ORDER_PAY_TIMEOUTS_SQL = ("SELECT order_id, user_id, create_ts_ms, deadline_ms FROM (" + ORDER_PAY_TIMEOUT_DETECT_SQL
                           + ") WHERE status = 'timeout'")
+
+
+# Reconciliation in SQL: a row matches its predecessor when that one is of the other side, at most
+# 5 s older and still pending; pending rows alternate inside a run of such rows.
+PAYMENT_RECONCILE_SQL = """
+WITH r AS (SELECT order_id, 'app' AS side, 0 AS sr, seq, ts_ms FROM app_payments
+           UNION ALL SELECT order_id, 'gateway', 1, seq, ts_ms FROM gateway_payments),
+o AS (SELECT *, row_number() OVER w AS i,
+             lag(side) OVER w AS p_side, lag(ts_ms) OVER w AS p_ts, lag(seq) OVER w AS p_seq,
+             lead(side) OVER w AS n_side, lead(ts_ms) OVER w AS n_ts, lead(seq) OVER w AS n_seq
+      FROM r WINDOW w AS (PARTITION BY order_id ORDER BY ts_ms, seq, sr)),
+c AS (SELECT *, coalesce(p_side <> side AND ts_ms - p_ts <= 5000, false) AS cm FROM o),
+k AS (SELECT *, max(CASE WHEN NOT cm THEN i END) OVER (PARTITION BY order_id ORDER BY i
+                   ROWS UNBOUNDED PRECEDING) AS k FROM c),
+s AS (SELECT *, cm AND (i - k - 1) % 2 = 0 AS matched_prev FROM k)
+SELECT order_id, side, seq, ts_ms,
+       CASE WHEN matched_prev THEN 'matched'
+            WHEN n_ts IS NOT NULL AND n_ts - ts_ms <= 5000 AND n_side <> side THEN 'matched'
+            WHEN n_ts IS NOT NULL AND n_ts - ts_ms <= 5000 THEN 'superseded'
+            ELSE side || '_only' END AS status,
+       CASE WHEN matched_prev THEN p_seq
+            WHEN n_ts IS NOT NULL AND n_ts - ts_ms <= 5000 AND n_side <> side THEN n_seq END AS partner_seq
+FROM s
+"""
