@@ -30,12 +30,16 @@ from pyspark.sql import functions as F
 # Width of one piece on the arrival-order column ``seq``.  A key's rows in one
 # piece are processed by one task, so the width bounds the hot key's share.
 SEQ_PIECE = 1 << 22
+# Width of one piece of a stream-wide scan (no key): every piece is one task,
+# and the summary scanned in a single task has one row per piece.
+STREAM_PIECE = 1 << 20
 # Width of one piece on an event-time column (milliseconds).
 TIME_PIECE = 3_600_000
 # Session settings that override the two widths, so that a cluster can size
 # pieces to its data without code changes.
 SEQ_PIECE_CONF = "spark.eventide.piece.seq"
 TIME_PIECE_CONF = "spark.eventide.piece.time"
+STREAM_PIECE_CONF = "spark.eventide.piece.stream"
 
 
 def seq_piece(df: DataFrame) -> int:
@@ -71,7 +75,7 @@ def stream_prefix(df: DataFrame, order: str, value: Column | str, how: str, out:
     ``width`` order units) that is scanned in one task and joined back.
     """
     agg = {"max": F.max, "min": F.min, "sum": F.sum}[how]
-    width = width or seq_piece(df)
+    width = width or int(df.sparkSession.conf.get(STREAM_PIECE_CONF, None) or STREAM_PIECE)
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("__pc", piece_of(order, width)).withColumn("__v", v)
     frame = Window.partitionBy("__pc").orderBy(order).rangeBetween(_UNB, 0 if inclusive else -1)

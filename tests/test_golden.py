@@ -1,4 +1,7 @@
-"""Small hand-checked cases: the sample click file, logins, orders, payments and late data."""
+"""Small hand-checked cases: the sample click file, logins, orders, payments and late data.
+
+All rows here are made up for the tests (names, addresses, order ids and times).
+"""
 
 import pytest
 from tables_util import clicks_rows, write_tables

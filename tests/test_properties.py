@@ -1,4 +1,7 @@
-"""Laws that hold for any input: changelog replay, independence from file layout, random small cases."""
+"""Laws that hold for any input: changelog replay, independence from file layout, random small cases.
+
+The generated payments and clicks are made up for the tests.
+"""
 
 from collections import Counter, defaultdict
 
