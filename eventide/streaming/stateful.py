@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -38,11 +39,80 @@ def running_count_stream(clicks: DataFrame, key: str = "user", seq: str = "seq")
 
 def count_changelog_stream(clicks: DataFrame, key: str = "user", seq: str = "seq") -> DataFrame:
     """The per-key running count as +I / -U / +U changelog rows, as an append stream."""
-    from pyspark.sql import functions as F
-
     counted = running_count_stream(clicks, key, seq)
     k = F.col("running_count")
     changes = F.when(k == 1, F.array(F.struct(F.lit("+I").alias("op"), k.alias("cnt")))).otherwise(
         F.array(F.struct(F.lit("-U").alias("op"), (k - 1).alias("cnt")),
                 F.struct(F.lit("+U").alias("op"), k.alias("cnt"))))
     return counted.select(key, F.inline(changes), seq)
+
+
+def _profile_step(key: str, seq: str):
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
+        if state.exists:
+            prev_url, prev_ts, count, first_url = state.get
+        else:
+            prev_url, prev_ts, count, first_url = None, None, 0, None
+        out = {c: [] for c in ("prev_url", "prev_ts_ms", "n", "first_url")}
+        for url, ts in zip(rows["url"], rows["ts_ms"]):
+            count += 1
+            if count == 1:
+                first_url = url
+            out["prev_url"].append(prev_url)
+            out["prev_ts_ms"].append(prev_ts)
+            out["n"].append(count)
+            out["first_url"].append(first_url)
+            prev_url, prev_ts = url, int(ts)
+        state.update((prev_url, prev_ts, count, first_url))
+        res = rows[[seq, "url", "ts_ms"]].reset_index(drop=True).assign(**{key: k[0]}, **out)
+        res["prev_ts_ms"] = res["prev_ts_ms"].astype("Int64")
+        res["count_label"] = "count: " + res["n"].astype(str)
+        yield res[[seq, key, "url", "ts_ms", "prev_url", "prev_ts_ms", "n", "first_url", "count_label"]]
+    return step
+
+
+def keyed_profile_stream(clicks: DataFrame, key: str = "user", seq: str = "seq") -> DataFrame:
+    """Per row, the key's previous row, running count, first url and a count label, from keyed state."""
+    return (clicks.where(clicks[key].isNotNull()).select(seq, key, "url", "ts_ms").groupBy(key)
+                  .applyInPandasWithState(
+                      _profile_step(key, seq),
+                      f"{seq} long, {key} string, url string, ts_ms long, prev_url string, prev_ts_ms long, "
+                      "n long, first_url string, count_label string",
+                      "prev_url string, prev_ts long, n long, first_url string", "append",
+                      GroupStateTimeout.NoTimeout))
+
+
+def _ttl_step(key: str, seq: str, value: str, clock: str, ttl: int):
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()          # idle for the whole time-to-live: forget the value
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
+        prev, at = state.get if state.exists else (None, None)
+        outs = []
+        for v, t in zip(rows[value], rows[clock]):
+            alive = at is not None and int(t) - at < ttl
+            outs.append(prev if alive else None)
+            prev, at = v, int(t)
+        state.update((prev, at))
+        state.setTimeoutTimestamp(at + ttl)
+        res = rows[[seq, value]].reset_index(drop=True).assign(**{key: k[0]}, **{"prev_" + value: outs})
+        yield res[[seq, key, value, "prev_" + value]]
+    return step
+
+
+def previous_with_ttl_stream(clicks: DataFrame, key: str = "user", value: str = "url",
+                             clock: str = "arrival_ms", ttl: int = 3_600_000, seq: str = "seq",
+                             lateness: str = "1 minute") -> DataFrame:
+    """Each row with the key's previous ``value``, kept in state with a time-to-live on ``clock``.
+
+    The value is dropped from state by an event-time timeout once the clock's
+    watermark passes the last row plus ``ttl``, so idle keys hold no state.
+    """
+    timed = (clicks.where(clicks[key].isNotNull()).select(seq, key, value, clock)
+                   .withColumn("_clock", F.timestamp_millis(clock)).withWatermark("_clock", lateness))
+    return timed.groupBy(key).applyInPandasWithState(
+        _ttl_step(key, seq, value, clock, ttl),
+        f"{seq} long, {key} string, {value} string, prev_{value} string",
+        "prev string, at long", "append", GroupStateTimeout.EventTimeTimeout)

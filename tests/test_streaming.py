@@ -286,3 +286,35 @@ def test_full_history_join_and_changelog_streams(spark, data_root, tmp_path):
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "c")).collect())
     exp = Counter(tuple(r[c] for c in cols) for r in user_click_count_changelog(spark, base).collect())
     assert got == exp
+
+
+def test_keyed_state_streams_equal_batch_across_restart(spark, data_root, tmp_path):
+    from eventide.plans.running import previous_url_with_ttl, user_state_profile
+    from eventide.streaming.stateful import keyed_profile_stream, previous_with_ttl_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "c-000.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+
+    def run(build, name):
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(build(stream), str(tmp_path / name), str(tmp_path / f"{name}-ck"), "append"))
+
+    run(keyed_profile_stream, "profile")
+    run(lambda s: previous_with_ttl_stream(s, lateness="365 days"), "ttl")
+    pdf.iloc[half:].to_parquet(src / "c-001.parquet", index=False)
+    run(keyed_profile_stream, "profile")
+    run(lambda s: previous_with_ttl_stream(s, lateness="365 days"), "ttl")
+
+    cols = ["seq", "user", "url", "ts_ms", "prev_url", "prev_ts_ms", "n", "first_url", "count_label"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "profile")).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in user_state_profile(spark, base).collect())
+    assert got == exp
+    cols = ["seq", "user", "url", "prev_url"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "ttl")).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in previous_url_with_ttl(spark, base).collect())
+    assert got == exp
