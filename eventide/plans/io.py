@@ -52,11 +52,14 @@ def clicks_to_search_index(spark: SparkSession, base: str) -> DataFrame:
     return external.click_documents(load(spark, base, "click_events"))
 
 
-def buffered_click_sink(spark: SparkSession, base: str, writers: int = 8) -> DataFrame:
-    """Deliver all clicks in chunks of ten per writer, then read the delivered rows back."""
+def buffered_click_sink(spark: SparkSession, base: str, writers: int | None = None) -> DataFrame:
+    """Deliver all clicks in chunks of ten per writer, then read the delivered rows back.
+
+    Each input partition is one writer unless ``writers`` asks for a fixed number.
+    """
     out = run_folder(spark, "buffered_click_sink")
     c = load(spark, base, "click_events").select("seq", "user", "url", "ts_ms")
-    chunked = file_sinks.chunk_rows(c.repartition(writers), 10, "seq")
+    chunked = file_sinks.chunk_rows(c.repartition(writers) if writers else c, 10, "seq")
     file_sinks.write_chunks(chunked, out)
     return spark.read.parquet(out)
 

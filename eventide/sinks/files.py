@@ -101,6 +101,7 @@ def write_chunks(chunked: DataFrame, folder: str) -> None:
 
 def write_bulk(df: DataFrame, folder: str, ts: str, max_records: int = 1_000_000) -> None:
     """Bulk-encoded (Parquet) files, one folder per UTC day of ``ts``, replacing earlier content."""
+    # every task writes its own rows' days: no shuffle, and no single task per day
     day = F.date_format(F.timestamp_millis(F.col(ts)), "yyyy-MM-dd")
-    (df.withColumn("day", day).repartition("day").write.mode("overwrite")
+    (df.withColumn("day", day).write.mode("overwrite")
        .option("maxRecordsPerFile", max_records).partitionBy("day").parquet(folder))
