@@ -50,3 +50,68 @@ def event_time_timers_stream(events: DataFrame, key: str = "user", delay: int =
     return timed.groupBy(key).transformWithStateInPandas(
         statefulProcessor=FollowUpTimers(key, delay), outputStructType=f"{key} string, timer_ms long",
         outputMode="Append", timeMode="EventTime")
+
+
+class PeriodicReport(StatefulProcessor):
+    """Per key: a lifetime count and one pending report time, with one event-time timer.
+
+    Rows of a micro-batch are taken in (ts, seq) order.  A row later than the
+    pending report time closes that report (with the count of the rows before
+    it) and becomes the next anchor; the timer fires the last report once the
+    watermark passes it.
+    """
+
+    def __init__(self, key: str, interval: int):
+        self.key_name = key
+        self.interval = interval
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import LongType, StructField, StructType
+
+        self.handle = handle
+        schema = StructType([StructField("count", LongType()), StructField("due", LongType())])
+        self.state = handle.getValueState("report", schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"], kind="stable")
+        count, due = self.state.get() if self.state.exists() else (0, None)
+        old_due = due
+        reports = []
+        for ts in pdf["ts_ms"]:
+            ts = int(ts)
+            if due is not None and ts > due:
+                reports.append((due, count))
+                due = None
+            if due is None:
+                due = ts + self.interval
+            count += 1
+        if old_due is not None and old_due != due:
+            self.handle.deleteTimer(old_due)
+        if due is not None and due != old_due:
+            self.handle.registerTimer(due)
+        self.state.update((count, due))
+        if reports:
+            yield pd.DataFrame({self.key_name: key[0], "report_ts_ms": [r[0] for r in reports],
+                                "pv": [r[1] for r in reports]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        count, due = self.state.get()
+        self.state.update((count, None))
+        yield pd.DataFrame({self.key_name: [key[0]], "report_ts_ms": [due], "pv": [count]})
+
+    def close(self) -> None:
+        pass
+
+
+def periodic_report_stream(events: DataFrame, key: str = "user", interval: int = 10_000,
+                           lateness: str = "0 seconds") -> DataFrame:
+    """Each key's lifetime count reported ``interval`` ms after its first unreported row.
+
+    Equal to the batch job when rows arrive in event-time order; rows later than
+    ``lateness`` are dropped by Spark before they reach the state.
+    """
+    timed = (events.where(F.col(key).isNotNull()).select(key, "ts_ms", "seq")
+                   .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return timed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=PeriodicReport(key, interval), outputStructType=f"{key} string, report_ts_ms long, pv long",
+        outputMode="Append", timeMode="EventTime")

@@ -318,3 +318,36 @@ def test_keyed_state_streams_equal_batch_across_restart(spark, data_root, tmp_pa
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(str(tmp_path / "ttl")).collect())
     exp = Counter(tuple(r[c] for c in cols) for r in previous_url_with_ttl(spark, base).collect())
     assert got == exp
+
+
+def test_periodic_report_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.running import periodic_user_pv
+    from eventide.streaming.timers import periodic_report_stream
+
+    raw = duckdb.sql(f"SELECT user, url, ts_ms FROM '{data_root}/sf0.001/click_events.parquet' "
+                     "WHERE user IS NOT NULL ORDER BY ts_ms, seq").fetchall()
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    rows = [(i, u, url, ts, ts) for i, (u, url, ts) in enumerate(raw)]
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).toPandas().to_parquet(src / "c-000.parquet", index=False)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(periodic_report_stream(stream), out, ck, "append"))
+
+    run()
+    end = rows[-1][3] + 10 ** 9
+    spark.createDataFrame(rows[half:] + [(len(rows), "zz-end", "./end", end, end)], schema).toPandas().to_parquet(
+        src / "c-001.parquet", index=False)
+    spark.createDataFrame([(len(rows) + 1, "zz-end", "./end", end + 1, end + 1)], schema).toPandas().to_parquet(
+        src / "c-002.parquet", index=False)
+    run()
+    got = Counter((r.user, r.report_ts_ms, r.pv) for r in spark.read.parquet(out).collect() if r.user != "zz-end")
+    folder = tmp_path / "batch"
+    folder.mkdir()
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "click_events.parquet"))
+    exp = Counter((r.user, r.report_ts_ms, r.pv) for r in periodic_user_pv(spark, str(folder)).collect())
+    assert got == exp
