@@ -44,10 +44,10 @@ def _merge_top(state: list, key, cnt: int, n: int) -> list:
     return rest[:n]
 
 
-def _prefix_fold(n: int):
+def _prefix_fold(n: int, initial: list | None = None):
     """One-task fold over piece summaries (at most n rows per piece): the state before each piece."""
     def fold(batches):
-        state: list = []
+        state: list = sorted((tuple(e) for e in (initial or [])), key=lambda e: (-e[1], e[0]))
         cur, pending = None, []
         for pdf in batches:
             out = []
@@ -93,7 +93,7 @@ def _changes_fold(n: int):
 
 
 def running_top_changelog(counted: DataFrame, key: str, count: str, seq: str, n: int,
-                          width: int) -> DataFrame:
+                          width: int, initial: list | None = None, first_change: int = 0) -> DataFrame:
     """Changelog of the stream-wide top ``n`` keys by running count, in arrival order.
 
     ``counted`` has, per row, the key's running count.  The top ``n`` of a
@@ -102,7 +102,9 @@ def running_top_changelog(counted: DataFrame, key: str, count: str, seq: str, n:
     summaries gives the state before each piece; each piece is then folded in
     parallel from that state, emitting +I for a newly filled rank and -U/+U
     for a changed one (rank 1 first); a prefix sum of per-piece change counts
-    numbers the changes globally.
+    numbers the changes globally.  ``initial`` is the top ``n`` before these
+    rows (a list of (key, count)) and ``first_change`` the number of the first
+    change, for continuing an earlier log.
     """
     rows = counted.select(piece_of_seq(seq, width).alias("_piece"), F.col(seq).alias("_seq"),
                           F.col(key).alias("_key"), F.col(count).cast("long").alias("_cnt"))
@@ -111,7 +113,7 @@ def running_top_changelog(counted: DataFrame, key: str, count: str, seq: str, n:
     summary = best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
     state_schema = "_piece long, _state array<struct<k:string,c:long>>"
     prefix = (summary.repartition(1).sortWithinPartitions("_piece", "_cnt", "_key")
-                     .mapInPandas(_prefix_fold(n), state_schema))
+                     .mapInPandas(_prefix_fold(n, initial), state_schema))
     seeded = rows.join(prefix, "_piece", "left")
     changes = (seeded.repartition("_piece").sortWithinPartitions("_piece", "_seq", "_cnt")
                      .mapInPandas(_changes_fold(n), "_piece long, _idx long, op string, rank int, "
@@ -120,8 +122,8 @@ def running_top_changelog(counted: DataFrame, key: str, count: str, seq: str, n:
     offsets = per_piece.select("_piece", F.coalesce(F.sum("_m").over(
         Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     out = changes.join(offsets, "_piece")
-    return out.select((F.col("_off") + F.col("_idx")).cast("long").alias("change_no"), "op", "rank",
-                      "user", "cnt")
+    return out.select((F.col("_off") + F.col("_idx") + F.lit(first_change)).cast("long").alias("change_no"),
+                      "op", "rank", "user", "cnt")
 
 
 def piece_of_seq(seq: str, width: int) -> Column:

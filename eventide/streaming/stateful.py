@@ -116,3 +116,48 @@ def previous_with_ttl_stream(clicks: DataFrame, key: str = "user", value: str =
         _ttl_step(key, seq, value, clock, ttl),
         f"{seq} long, {key} string, {value} string, prev_{value} string",
         "prev string, at long", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def top_n_changelog_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2, key: str = "user",
+                           seq: str = "seq", available_now: bool = True):
+    """Changelog of the running top ``n`` keys by count, appended to ``out``/changes.
+
+    Running counts come from keyed state; each micro-batch continues the log
+    from the previous batch's top ``n`` and change number (a tiny state table
+    per batch id), using the piece-parallel changelog of the batch job.
+    Outputs and state are overwritten per batch id, so replays repeat nothing.
+    """
+    from eventide.operators.ordered import seq_piece
+    from eventide.operators.ranking import running_top_changelog
+
+    state_dir, changes_dir = f"{out}/state", f"{out}/changes"
+    state_schema = f"{key} string, cnt long, next_change long"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = []
+        if batch_id > 0:
+            try:
+                prior = spark.read.schema(state_schema).parquet(f"{state_dir}/batch_id={batch_id - 1}").collect()
+            except Exception:
+                prior = []
+        top = sorted(((r[key], r["cnt"]) for r in prior if r[key] is not None), key=lambda e: (-e[1], e[0]))
+        first = prior[0]["next_change"] if prior else 0
+        changes = running_top_changelog(batch, key, "running_count", seq, n, seq_piece(batch), top, first)
+        (changes.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}"))
+        written = spark.read.parquet(f"{changes_dir}/batch_id={batch_id}")
+        made = written.count()
+        best = batch.groupBy(key).agg(F.max("running_count").alias("cnt"))
+        best = best.orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(n).collect()
+        merged = {k: c for k, c in top}
+        for r in best:
+            merged[r[key]] = max(merged.get(r[key], 0), r["cnt"])
+        new_top = sorted(merged.items(), key=lambda e: (-e[1], e[0]))[:n]
+        rows = [(k, c, first + made) for k, c in new_top] or [(None, None, first + made)]
+        spark.createDataFrame(rows, state_schema).write.mode("overwrite").parquet(
+            f"{state_dir}/batch_id={batch_id}")
+
+    counted = running_count_stream(clicks, key, seq)
+    w = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

@@ -351,3 +351,30 @@ def test_periodic_report_stream_equals_batch(spark, data_root, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(folder / "click_events.parquet"))
     exp = Counter((r.user, r.report_ts_ms, r.pv) for r in periodic_user_pv(spark, str(folder)).collect())
     assert got == exp
+
+
+def test_top_n_changelog_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from eventide.plans.running import user_top_n_changelog
+    from eventide.streaming.stateful import top_n_changelog_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    third = len(pdf) // 3
+    pdf.iloc[:third].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[third:2 * third].to_parquet(src / "c-001.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(top_n_changelog_stream(stream, out, ck))
+
+    run()
+    pdf.iloc[2 * third:].to_parquet(src / "c-002.parquet", index=False)
+    run()
+    cols = ["change_no", "op", "rank", "user", "cnt"]
+    got = sorted(tuple(r[c] for c in cols) for r in spark.read.parquet(f"{out}/changes").collect())
+    exp = sorted(tuple(r[c] for c in cols) for r in user_top_n_changelog(spark, base).collect())
+    assert got == exp
