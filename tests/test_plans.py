@@ -58,3 +58,19 @@ def test_hot_key_running_values_are_split(spark, base):
     assert "hashpartitioning(user#" in p and "__pc" in p
     windows = [line for line in p.splitlines() if "Window [count(1)" in line]
     assert windows and all("__pc" in w.split("],")[1] for w in windows)
+
+
+SINGLE_TASK_OK = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "LocalLimit",
+                  "GlobalLimit", "MapInPandas", "Window")
+
+
+@pytest.mark.parametrize("name", ["url_top_n_sliding", "watermark_trace", "most_active_user", "order_limit"])
+def test_single_partition_steps_only_on_summaries(spark, base, name):
+    """Stream-wide scans reach one task only with per-piece summaries or a top-k."""
+    fn = {"watermark_trace": windowed.watermark_trace, "most_active_user": running.most_active_user,
+          "order_limit": basic.order_limit}.get(name, NATIVE.get(name))
+    lines = plan(fn(spark, base)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1].strip().lstrip("+-: ")
+            assert child.startswith(SINGLE_TASK_OK), (name, child)
