@@ -79,6 +79,17 @@ def write_hash(df: DataFrame, name: str, key: str, value: str,
     df.select(key, value).foreachPartition(run)
 
 
+def write_latest_to_hash(df: DataFrame, name: str, key: str, value: str,
+                         client_factory: Callable[[], object], seq: str = "seq") -> None:
+    """Last-write-wins into a hash, safely in parallel.
+
+    Partitions write concurrently, so raw rows could reach the store out of
+    arrival order; the latest value per key is chosen first (by ``seq``) and
+    only that is written, which leaves the store as sequential writes would.
+    """
+    write_hash(last_value_per_key(df, key, value, seq), name, key, value, client_factory)
+
+
 # ---------------------------------------------------------------- search index
 
 def click_documents(df: DataFrame, field: str = "user", value: str = "url") -> DataFrame:

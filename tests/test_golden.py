@@ -240,3 +240,32 @@ def test_csv_and_text_sinks_quote_and_render(spark, tmp_path):
     assert "Event{user='plain', url='./home', timestamp=1969-12-31 23:59:59.999}" in lines
     rendered = {r[0] for r in df.select(event_text()).collect()}
     assert "Event{user='null', url='cr\rlf', timestamp=2024-03-04 00:01:04.848}" in rendered
+
+
+class _FileBackedHash:
+    """A stand-in for a key-value store client that appends HSET calls to a local file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def hset(self, name, mapping):
+        import json
+        with open(self.path, "a") as f:
+            f.write(json.dumps({"name": name, "mapping": mapping}) + "\n")
+
+    def close(self):
+        pass
+
+
+def test_hash_writer_leaves_latest_url(spark, sample, tmp_path):
+    import json
+
+    from eventide.sinks.external import write_latest_to_hash
+
+    target = tmp_path / "hash.jsonl"
+    clicks = spark.read.parquet(f"{sample}/click_events.parquet").repartition(4)
+    write_latest_to_hash(clicks, "clicks", "user", "url", lambda: _FileBackedHash(str(target)))
+    store = {}
+    for line in target.read_text().splitlines():
+        store.update(json.loads(line)["mapping"])
+    assert store == {"Mary": "./home", "Alice": "./cart", "Bob": "./cart"}
