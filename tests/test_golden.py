@@ -259,9 +259,15 @@ class _FileBackedHash:
 
 def test_hash_writer_leaves_latest_url(spark, sample, tmp_path):
     import json
+    import sys
+
+    from pyspark import cloudpickle
 
     from eventide.sinks.external import write_latest_to_hash
 
+    # the test double lives in this module, which the Python workers cannot import
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     target = tmp_path / "hash.jsonl"
     clicks = spark.read.parquet(f"{sample}/click_events.parquet").repartition(4)
     write_latest_to_hash(clicks, "clicks", "user", "url", lambda: _FileBackedHash(str(target)))
