@@ -161,3 +161,33 @@ def top_n_changelog_stream(clicks: DataFrame, out: str, checkpoint: str, n: int
     w = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def _fail_machine_step(fail: str, needed: int):
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        run = int(state.get[0]) if state.exists else 0
+        seqs, times = [], []
+        for event, seq_v, ts in zip(rows["event_type"], rows["seq"], rows["ts_ms"]):
+            if event == fail:
+                if run >= needed - 1:
+                    seqs.append(int(seq_v))
+                    times.append(int(ts))
+                run = min(run + 1, needed - 1)
+            else:
+                run = 0
+        state.update((run,))
+        if seqs:
+            yield pd.DataFrame({"user_id": k[0], "seq": seqs, "ts_ms": times})
+    return step
+
+
+def fail_state_machine_stream(logins: DataFrame, fail: str = "fail", needed: int = 3) -> DataFrame:
+    """Alerts of the login state machine on a stream: a failure after ``needed - 1`` failures.
+
+    The state per user is the length of its current run of failures, capped at
+    ``needed - 1``; any other event resets it.  Rows are taken in arrival order.
+    """
+    return (logins.select("user_id", "seq", "event_type", "ts_ms").groupBy("user_id")
+                  .applyInPandasWithState(_fail_machine_step(fail, needed), "user_id string, seq long, ts_ms long",
+                                          "run long", "append", GroupStateTimeout.NoTimeout))

@@ -378,3 +378,28 @@ def test_top_n_changelog_stream_equals_batch_across_restart(spark, data_root, tm
     got = sorted(tuple(r[c] for c in cols) for r in spark.read.parquet(f"{out}/changes").collect())
     exp = sorted(tuple(r[c] for c in cols) for r in user_top_n_changelog(spark, base).collect())
     assert got == exp
+
+
+def test_fail_state_machine_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from eventide.plans.logins import login_fail_state_machine
+    from eventide.streaming.stateful import fail_state_machine_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/login_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "l-000.parquet", index=False)
+    schema = "seq long, user_id string, ip_address string, event_type string, ts_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "l-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(fail_state_machine_stream(stream), out, ck, "append"))
+
+    run()
+    pdf.iloc[half:].to_parquet(src / "l-001.parquet", index=False)
+    run()
+    got = Counter((r.user_id, r.seq, r.ts_ms) for r in spark.read.parquet(out).collect())
+    exp = Counter((r.user_id, r.seq, r.ts_ms) for r in login_fail_state_machine(spark, base).collect())
+    assert got == exp
