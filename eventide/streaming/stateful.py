@@ -191,3 +191,42 @@ def fail_state_machine_stream(logins: DataFrame, fail: str = "fail", needed: int
     return (logins.select("user_id", "seq", "event_type", "ts_ms").groupBy("user_id")
                   .applyInPandasWithState(_fail_machine_step(fail, needed), "user_id string, seq long, ts_ms long",
                                           "run long", "append", GroupStateTimeout.NoTimeout))
+
+
+def _prev_action_step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    prev = state.get[0] if state.exists else None
+    prevs = []
+    for action in rows["action"]:
+        prevs.append(prev)
+        prev = action
+    state.update((prev,))
+    yield rows[["seq", "action", "ts_ms"]].reset_index(drop=True).assign(user_id=k[0], prev_action=prevs)
+
+
+def rule_alerts_stream(actions: DataFrame, rules_path: str, out: str, checkpoint: str,
+                       available_now: bool = True):
+    """Alert when a user's last two actions equal the pair of the rule in force.
+
+    The previous action per user is keyed state; the rule table is read again
+    for every micro-batch (so a newly added rule replaces the previous one from
+    its effective time) and broadcast to the tasks after its size is checked.
+    """
+    from eventide.operators.joins import rule_in_force
+
+    with_prev = (actions.select("user_id", "seq", "action", "ts_ms").groupBy("user_id")
+                        .applyInPandasWithState(_prev_action_step,
+                                                "seq long, action string, ts_ms long, user_id string, "
+                                                "prev_action string", "prev string", "append",
+                                                GroupStateTimeout.NoTimeout))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rules = batch.sparkSession.read.parquet(rules_path)
+        ruled = rule_in_force(batch.where(F.col("prev_action").isNotNull()), rules, "ts_ms")
+        hits = ruled.where((F.col("prev_action") == F.col("action1")) & (F.col("action") == F.col("action2")))
+        (hits.select("user_id", "seq", "ts_ms", "rule_id", "action1", "action2")
+             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    w = with_prev.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

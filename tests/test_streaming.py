@@ -403,3 +403,29 @@ def test_fail_state_machine_stream_equals_batch_across_restart(spark, data_root,
     got = Counter((r.user_id, r.seq, r.ts_ms) for r in spark.read.parquet(out).collect())
     exp = Counter((r.user_id, r.seq, r.ts_ms) for r in login_fail_state_machine(spark, base).collect())
     assert got == exp
+
+
+def test_rule_alerts_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from eventide.plans.joined import action_rule_alerts
+    from eventide.streaming.stateful import rule_alerts_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/user_actions.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "a-000.parquet", index=False)
+    schema = "seq long, user_id string, action string, ts_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "a-*.parquet", schema, max_files=1)
+        jobs.finish(rule_alerts_stream(stream, f"{base}/action_rules.parquet", out, ck))
+
+    run()
+    pdf.iloc[half:].to_parquet(src / "a-001.parquet", index=False)
+    run()
+    cols = ["user_id", "seq", "ts_ms", "rule_id", "action1", "action2"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in action_rule_alerts(spark, base).collect())
+    assert got == exp and sum(exp.values()) > 0
