@@ -115,3 +115,76 @@ def periodic_report_stream(events: DataFrame, key: str = "user", interval: int =
     return timed.groupBy(key).transformWithStateInPandas(
         statefulProcessor=PeriodicReport(key, interval), outputStructType=f"{key} string, report_ts_ms long, pv long",
         outputMode="Append", timeMode="EventTime")
+
+
+class PaymentTimeout(StatefulProcessor):
+    """Per order: creations wait for the next payment; a timer at each deadline times them out.
+
+    A payment less than ``within`` ms after a waiting creation pays it (several
+    creations may share one payment); a creation still waiting when the
+    watermark passes its deadline times out.
+    """
+
+    def __init__(self, within: int):
+        self.within = within
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+        self.handle = handle
+        schema = StructType([StructField("ts", LongType()), StructField("seq", LongType()),
+                             StructField("user", StringType())])
+        self.waiting = handle.getListState("waiting", schema)
+
+    def _rows(self, order_id, done):
+        return pd.DataFrame({"order_id": order_id, "user_id": [d[0] for d in done],
+                             "create_ts_ms": [d[1] for d in done], "pay_ts_ms": [d[2] for d in done],
+                             "status": [d[3] for d in done], "deadline_ms": [d[1] + self.within for d in done]})
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"], kind="stable")
+        waiting = [tuple(w) for w in self.waiting.get()] if self.waiting.exists() else []
+        done = []
+        for event, ts, seq, user in zip(pdf["event_type"], pdf["ts_ms"], pdf["seq"], pdf["user_id"]):
+            ts = int(ts)
+            if event == "create":
+                waiting.append((ts, int(seq), user))
+                self.handle.registerTimer(ts + self.within)
+            elif event == "pay" and waiting:
+                for c_ts, _, c_user in waiting:
+                    paid = ts - c_ts < self.within
+                    done.append((c_user, c_ts, ts if paid else None, "paid" if paid else "timeout"))
+                    self.handle.deleteTimer(c_ts + self.within)
+                waiting = []
+        if waiting:
+            self.waiting.put(waiting)
+        else:
+            self.waiting.clear()
+        if done:
+            yield self._rows(key[0], done)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        deadline = expiredTimerInfo.getExpiryTimeInMs()
+        waiting = [tuple(w) for w in self.waiting.get()] if self.waiting.exists() else []
+        due = [w for w in waiting if w[0] + self.within <= deadline]
+        rest = [w for w in waiting if w[0] + self.within > deadline]
+        if rest:
+            self.waiting.put(rest)
+        else:
+            self.waiting.clear()
+        if due:
+            yield self._rows(key[0], [(u, c_ts, None, "timeout") for c_ts, _, u in due])
+
+    def close(self) -> None:
+        pass
+
+
+def payment_timeout_stream(orders: DataFrame, within: int = 900_000, lateness: str = "0 seconds") -> DataFrame:
+    """Paid and timed-out order creations as an append stream (rows in event-time order)."""
+    timed = (orders.select("order_id", "user_id", "event_type", "ts_ms", "seq")
+                   .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return timed.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=PaymentTimeout(within),
+        outputStructType="order_id string, user_id string, create_ts_ms long, pay_ts_ms long, status string, "
+                         "deadline_ms long",
+        outputMode="Append", timeMode="EventTime")

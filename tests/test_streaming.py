@@ -429,3 +429,37 @@ def test_rule_alerts_stream_equals_batch_across_restart(spark, data_root, tmp_pa
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
     exp = Counter(tuple(r[c] for c in cols) for r in action_rule_alerts(spark, base).collect())
     assert got == exp and sum(exp.values()) > 0
+
+
+def test_payment_timeout_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.joined import order_pay_timeout_detect
+    from eventide.streaming.timers import payment_timeout_stream
+
+    raw = duckdb.sql(f"SELECT user_id, order_id, event_type, ts_ms FROM '{data_root}/sf0.001/order_events.parquet' "
+                     "ORDER BY ts_ms, seq").fetchall()
+    schema = "seq long, user_id string, order_id string, event_type string, ts_ms long"
+    rows = [(i, u, o, e, ts) for i, (u, o, e, ts) in enumerate(raw)]
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).toPandas().to_parquet(src / "o-000.parquet", index=False)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = jobs.table_stream(spark, str(src), "o-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(payment_timeout_stream(stream), out, ck, "append"))
+
+    run()
+    end = rows[-1][4] + 10 ** 10
+    spark.createDataFrame(rows[half:] + [(len(rows), "zz", "zz-end", "modify", end)], schema).toPandas().to_parquet(
+        src / "o-001.parquet", index=False)
+    spark.createDataFrame([(len(rows) + 1, "zz", "zz-end", "modify", end + 1)], schema).toPandas().to_parquet(
+        src / "o-002.parquet", index=False)
+    run()
+    cols = ["order_id", "user_id", "create_ts_ms", "pay_ts_ms", "status", "deadline_ms"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
+    folder = tmp_path / "batch"
+    folder.mkdir()
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "order_events.parquet"))
+    exp = Counter(tuple(r[c] for c in cols) for r in order_pay_timeout_detect(spark, str(folder)).collect())
+    assert got == exp and sum(exp.values()) > 0
