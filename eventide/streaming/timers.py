@@ -188,3 +188,83 @@ def payment_timeout_stream(orders: DataFrame, within: int = 900_000, lateness: s
         outputStructType="order_id string, user_id string, create_ts_ms long, pay_ts_ms long, status string, "
                          "deadline_ms long",
         outputMode="Append", timeMode="EventTime")
+
+
+class Reconciler(StatefulProcessor):
+    """Per order id: at most one pending payment row (either side) and a timer ending its wait.
+
+    A new row first expires a pending row more than ``within`` ms older, then
+    matches a pending row of the other side, or supersedes one of its own side
+    and waits itself.  When the watermark passes a pending row's wait, the row
+    ends unmatched.  Every input row gets exactly one output row.
+    """
+
+    def __init__(self, within: int):
+        self.within = within
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+        self.handle = handle
+        schema = StructType([StructField("side", StringType()), StructField("seq", LongType()),
+                             StructField("ts", LongType())])
+        self.pending = handle.getValueState("pending", schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf["_sr"] = (pdf["side"] != "app").astype(int)
+        pdf = pdf.sort_values(["ts_ms", "seq", "_sr"], kind="stable")
+        pend = tuple(self.pending.get()) if self.pending.exists() else None
+        out = []
+
+        def end(p, status, partner=None):
+            out.append((p[0], p[1], p[2], status, partner))
+            self.handle.deleteTimer(p[2] + self.within + 1)
+
+        for side, seq, ts in zip(pdf["side"], pdf["seq"], pdf["ts_ms"]):
+            seq, ts = int(seq), int(ts)
+            if pend is not None and pend[2] < ts - self.within:
+                end(pend, f"{pend[0]}_only")
+                pend = None
+            if pend is not None and pend[0] != side:
+                end(pend, "matched", seq)
+                out.append((side, seq, ts, "matched", pend[1]))
+                pend = None
+            else:
+                if pend is not None:
+                    end(pend, "superseded")
+                pend = (side, seq, ts)
+                self.handle.registerTimer(ts + self.within + 1)
+        if pend is not None:
+            self.pending.update(pend)
+        else:
+            self.pending.clear()
+        if out:
+            yield pd.DataFrame({"order_id": key[0], "side": [o[0] for o in out], "seq": [o[1] for o in out],
+                                "ts_ms": [o[2] for o in out], "status": [o[3] for o in out],
+                                "partner_seq": pd.array([o[4] for o in out], dtype="Int64")})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.pending.exists():
+            return
+        side, seq, ts = self.pending.get()
+        if ts + self.within + 1 > expiredTimerInfo.getExpiryTimeInMs():
+            return
+        self.pending.clear()
+        yield pd.DataFrame({"order_id": [key[0]], "side": [side], "seq": [seq], "ts_ms": [ts],
+                            "status": [f"{side}_only"], "partner_seq": pd.array([None], dtype="Int64")})
+
+    def close(self) -> None:
+        pass
+
+
+def reconcile_stream(app: DataFrame, gateway: DataFrame, within: int = 5_000,
+                     lateness: str = "0 seconds") -> DataFrame:
+    """Reconciliation of two payment streams (rows in event-time order) as an append stream."""
+    rows = (app.select("order_id", F.lit("app").alias("side"), "seq", "ts_ms")
+            .unionByName(gateway.select("order_id", F.lit("gateway").alias("side"), "seq", "ts_ms"))
+            .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return rows.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=Reconciler(within),
+        outputStructType="order_id string, side string, seq long, ts_ms long, status string, partner_seq long",
+        outputMode="Append", timeMode="EventTime")

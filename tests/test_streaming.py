@@ -463,3 +463,32 @@ def test_payment_timeout_stream_equals_batch(spark, data_root, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(folder / "order_events.parquet"))
     exp = Counter(tuple(r[c] for c in cols) for r in order_pay_timeout_detect(spark, str(folder)).collect())
     assert got == exp and sum(exp.values()) > 0
+
+
+def test_reconcile_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.joined import payment_reconcile
+    from eventide.streaming.timers import reconcile_stream
+
+    base = f"{data_root}/sf0.001"
+    app = spark.read.parquet(f"{base}/app_payments.parquet").toPandas().sort_values(["ts_ms", "seq"])
+    gw = spark.read.parquet(f"{base}/gateway_payments.parquet").toPandas().sort_values(["ts_ms", "seq"])
+    end = int(max(app.ts_ms.max(), gw.ts_ms.max())) + 10 ** 9
+    for name, pdf in (("a", app), ("g", gw)):
+        d = tmp_path / name
+        d.mkdir()
+        half = len(pdf) // 2
+        pdf.iloc[:half].to_parquet(d / "p-000.parquet", index=False)
+        pdf.iloc[half:].to_parquet(d / "p-001.parquet", index=False)
+        sentinel = pdf.iloc[:1].copy()
+        sentinel["order_id"], sentinel["ts_ms"] = "zz-end", end
+        sentinel.to_parquet(d / "p-002.parquet", index=False)
+    a_schema = "seq long, order_id string, channel string, ts_ms long"
+    g_schema = "seq long, order_id string, channel string, status string, ts_ms long"
+    a = spark.readStream.schema(a_schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "a"))
+    g = spark.readStream.schema(g_schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "g"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.finish(jobs.start(reconcile_stream(a, g, lateness="1 day"), out, ck, "append"))
+    cols = ["order_id", "side", "seq", "ts_ms", "status", "partner_seq"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.order_id != "zz-end")
+    exp = Counter(tuple(r[c] for c in cols) for r in payment_reconcile(spark, base).collect())
+    assert got == exp
