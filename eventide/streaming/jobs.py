@@ -94,3 +94,18 @@ def click_lines_to_text(values: DataFrame) -> DataFrame:
     parsed = parse_click_lines(values.select("value"), trim_chars=FIELD_TRIM_PLAIN)
     good = parsed.where(F.col("reason").isNull())
     return good.select(event_text("user", "url", "ts_ms").alias("value"))
+
+
+# ------------------------------------------------------------------ sessions
+
+def sessions_stream(clicks: DataFrame, key: str = "user", gap: str = "5 minutes",
+                    delay: str = "0 seconds") -> DataFrame:
+    """Sessions per key with Spark's session windows, emitted when the watermark closes them.
+
+    A session ends ``gap`` after its last row; rows exactly one gap apart share a session.
+    """
+    timed = (clicks.where(F.col(key).isNotNull()).withColumn("et", F.timestamp_millis("ts_ms"))
+                   .withWatermark("et", delay))
+    s = timed.groupBy(key, F.session_window("et", gap).alias("s")).agg(F.count(F.lit(1)).alias("cnt"))
+    return s.select(key, F.unix_millis(F.col("s.start")).alias("session_start_ms"),
+                    F.unix_millis(F.col("s.end")).alias("session_end_ms"), "cnt")

@@ -492,3 +492,30 @@ def test_reconcile_stream_equals_batch(spark, data_root, tmp_path):
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.order_id != "zz-end")
     exp = Counter(tuple(r[c] for c in cols) for r in payment_reconcile(spark, base).collect())
     assert got == exp
+
+
+def test_sessions_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.windowed import window_session
+
+    raw = duckdb.sql(f"SELECT user, url, ts_ms FROM '{data_root}/sf0.001/click_events.parquet' "
+                     "WHERE user IS NOT NULL ORDER BY ts_ms, seq").fetchall()
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    rows = [(i, u, url, ts, ts) for i, (u, url, ts) in enumerate(raw)]
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(rows) // 2
+    end = rows[-1][3] + 10 ** 9
+    spark.createDataFrame(rows[:half], schema).toPandas().to_parquet(src / "c-000.parquet", index=False)
+    spark.createDataFrame(rows[half:], schema).toPandas().to_parquet(src / "c-001.parquet", index=False)
+    spark.createDataFrame([(len(rows), "zz-end", "./end", end, end)], schema).toPandas().to_parquet(
+        src / "c-002.parquet", index=False)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+    jobs.finish(jobs.start(jobs.sessions_stream(stream), out, ck, "append"))
+    cols = ["user", "session_start_ms", "session_end_ms", "cnt"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.user != "zz-end")
+    folder = tmp_path / "batch"
+    folder.mkdir()
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "click_events.parquet"))
+    exp = Counter(tuple(r[c] for c in cols) for r in window_session(spark, str(folder)).collect())
+    assert got == exp
