@@ -519,3 +519,30 @@ def test_sessions_stream_equals_batch(spark, data_root, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(folder / "click_events.parquet"))
     exp = Counter(tuple(r[c] for c in cols) for r in window_session(spark, str(folder)).collect())
     assert got == exp
+
+
+def test_event_time_pattern_stream_on_disordered_input(spark, data_root, tmp_path):
+    from eventide.plans.logins import login_fail_detect
+    from eventide.streaming.patterns import fail_runs_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/login_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    parts = 3
+    size = len(pdf) // parts + 1
+    for i in range(parts):
+        pdf.iloc[i * size:(i + 1) * size].to_parquet(src / f"l-{i:03d}.parquet", index=False)
+    end = int(pdf.ts_ms.max()) + 10 ** 10
+    sentinel = pdf.iloc[:1].copy()
+    sentinel["user_id"], sentinel["ts_ms"], sentinel["event_type"] = "zz-end", end, "success"
+    sentinel.to_parquet(src / "l-998.parquet", index=False)
+    sentinel.assign(ts_ms=end + 1).to_parquet(src / "l-999.parquet", index=False)
+    schema = "seq long, user_id string, ip_address string, event_type string, ts_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = jobs.table_stream(spark, str(src), "l-*.parquet", schema, max_files=1)
+    jobs.finish(jobs.start(fail_runs_stream(stream, lateness="2 days"), out, ck, "append"))
+    cols = ["user_id", "first_seq", "first_ts_ms", "second_ts_ms", "third_ts_ms"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in login_fail_detect(spark, base).collect())
+    assert got == exp and sum(exp.values()) > 0
