@@ -268,3 +268,70 @@ def reconcile_stream(app: DataFrame, gateway: DataFrame, within: int = 5_000,
         statefulProcessor=Reconciler(within),
         outputStructType="order_id string, side string, seq long, ts_ms long, status string, partner_seq long",
         outputMode="Append", timeMode="EventTime")
+
+
+class EarlyFiring(StatefulProcessor):
+    """Per key: each open window's row counts by first tick, and one timer per tick.
+
+    Ticks are start, start + tick, ..., and end - 1.  When the watermark passes
+    a tick, the window's rows with ts <= tick are counted and emitted (empty
+    ticks are skipped); the last tick drops the window from state.
+    """
+
+    def __init__(self, key: str, size: int, tick: int):
+        self.key_name, self.size, self.tick = key, size, tick
+        self.n_ticks = size // tick + 1
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+        self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", StructType([StructField("start", LongType())]),
+            StructType([StructField("counts", ArrayType(LongType()))]))
+
+    def _tick_time(self, start: int, k: int) -> int:
+        return start + self.size - 1 if k == self.n_ticks - 1 else start + k * self.tick
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for ts in pdf["ts_ms"]:
+            ts = int(ts)
+            start = ts - ts % self.size
+            k = min(-(-(ts - start) // self.tick), self.n_ticks - 1)
+            if self.windows.containsKey((start,)):
+                counts = list(self.windows.getValue((start,))[0])
+            else:
+                counts = [0] * self.n_ticks
+                for j in range(self.n_ticks):
+                    self.handle.registerTimer(self._tick_time(start, j))
+            counts[k] += 1
+            self.windows.updateValue((start,), (counts,))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        t = expiredTimerInfo.getExpiryTimeInMs()
+        start = t - t % self.size
+        if not self.windows.containsKey((start,)):
+            return
+        counts = list(self.windows.getValue((start,))[0])
+        k = self.n_ticks - 1 if t == start + self.size - 1 else (t - start) // self.tick
+        cnt = sum(counts[:k + 1])
+        if k == self.n_ticks - 1:
+            self.windows.removeKey((start,))
+        if cnt > 0:
+            yield pd.DataFrame({self.key_name: [key[0]], "window_start_ms": [start],
+                                "window_end_ms": [start + self.size], "tick_ms": [t], "cnt": [cnt]})
+
+    def close(self) -> None:
+        pass
+
+
+def early_fire_stream(clicks: DataFrame, key: str = "url", size: int = 10_000, tick: int = 1_000,
+                      lateness: str = "0 seconds") -> DataFrame:
+    """Partial window counts at every tick, emitted as the watermark passes each tick."""
+    timed = (clicks.where(F.col(key).isNotNull()).select(key, "ts_ms")
+                   .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return timed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=EarlyFiring(key, size, tick), outputMode="Append", timeMode="EventTime",
+        outputStructType=f"{key} string, window_start_ms long, window_end_ms long, tick_ms long, cnt long")

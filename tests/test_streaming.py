@@ -546,3 +546,29 @@ def test_event_time_pattern_stream_on_disordered_input(spark, data_root, tmp_pat
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
     exp = Counter(tuple(r[c] for c in cols) for r in login_fail_detect(spark, base).collect())
     assert got == exp and sum(exp.values()) > 0
+
+
+def test_early_fire_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans.windowed import window_early_fire
+    from eventide.streaming.timers import early_fire_stream
+
+    base = f"{data_root}/sf0.001"
+    pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[half:].to_parquet(src / "c-001.parquet", index=False)
+    end = int(pdf.ts_ms.max()) + 10 ** 10
+    sentinel = pdf.iloc[:1].copy()
+    sentinel["url"], sentinel["ts_ms"] = "zz-end", end
+    sentinel.to_parquet(src / "c-998.parquet", index=False)
+    sentinel.assign(ts_ms=end + 20_000).to_parquet(src / "c-999.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+    jobs.finish(jobs.start(early_fire_stream(stream, lateness="2 days"), out, ck, "append"))
+    cols = ["url", "window_start_ms", "window_end_ms", "tick_ms", "cnt"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.url != "zz-end")
+    exp = Counter(tuple(r[c] for c in cols) for r in window_early_fire(spark, base).collect())
+    assert got == exp
