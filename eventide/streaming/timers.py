@@ -335,3 +335,67 @@ def early_fire_stream(clicks: DataFrame, key: str = "url", size: int = 10_000, t
     return timed.groupBy(key).transformWithStateInPandas(
         statefulProcessor=EarlyFiring(key, size, tick), outputMode="Append", timeMode="EventTime",
         outputStructType=f"{key} string, window_start_ms long, window_end_ms long, tick_ms long, cnt long")
+
+
+class EvictingTicks(EarlyFiring):
+    """Like ``EarlyFiring``, but a tick counts only rows newer than (newest row so far - keep).
+
+    State per window is a count per distinct timestamp, at most the window
+    length in milliseconds.
+    """
+
+    def __init__(self, key: str, size: int, tick: int, keep: int):
+        super().__init__(key, size, tick)
+        self.keep = keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+        self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", StructType([StructField("start", LongType())]),
+            StructType([StructField("times", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for ts in pdf["ts_ms"]:
+            ts = int(ts)
+            start = ts - ts % self.size
+            if self.windows.containsKey((start,)):
+                times, counts = (list(v) for v in self.windows.getValue((start,)))
+            else:
+                times, counts = [], []
+                for j in range(self.n_ticks):
+                    self.handle.registerTimer(self._tick_time(start, j))
+            if ts in times:
+                counts[times.index(ts)] += 1
+            else:
+                times.append(ts)
+                counts.append(1)
+            self.windows.updateValue((start,), (times, counts))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        t = expiredTimerInfo.getExpiryTimeInMs()
+        start = t - t % self.size
+        if not self.windows.containsKey((start,)):
+            return
+        times, counts = (list(v) for v in self.windows.getValue((start,)))
+        if t == start + self.size - 1:
+            self.windows.removeKey((start,))
+        seen = [(x, c) for x, c in zip(times, counts) if x <= t]
+        if seen:
+            newest = max(x for x, _ in seen)
+            cnt = sum(c for x, c in seen if x > newest - self.keep)
+            yield pd.DataFrame({self.key_name: [key[0]], "window_start_ms": [start],
+                                "window_end_ms": [start + self.size], "tick_ms": [t], "cnt": [cnt]})
+
+
+def evicting_ticks_stream(clicks: DataFrame, key: str = "url", size: int = 10_000, tick: int = 1_000,
+                          keep: int = 2_000, lateness: str = "0 seconds") -> DataFrame:
+    """At every tick, the window's rows within ``keep`` ms of the newest one seen so far."""
+    timed = (clicks.where(F.col(key).isNotNull()).select(key, "ts_ms")
+                   .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return timed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=EvictingTicks(key, size, tick, keep), outputMode="Append", timeMode="EventTime",
+        outputStructType=f"{key} string, window_start_ms long, window_end_ms long, tick_ms long, cnt long")

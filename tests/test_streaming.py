@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import word_count
@@ -548,9 +549,13 @@ def test_event_time_pattern_stream_on_disordered_input(spark, data_root, tmp_pat
     assert got == exp and sum(exp.values()) > 0
 
 
-def test_early_fire_stream_equals_batch(spark, data_root, tmp_path):
-    from eventide.plans.windowed import window_early_fire
-    from eventide.streaming.timers import early_fire_stream
+@pytest.mark.parametrize("variant", ["early_fire", "time_evict"])
+def test_tick_streams_equal_batch(spark, data_root, tmp_path, variant):
+    from eventide.plans.windowed import window_early_fire, window_time_evict
+    from eventide.streaming.timers import early_fire_stream, evicting_ticks_stream
+
+    build = early_fire_stream if variant == "early_fire" else evicting_ticks_stream
+    batch_job = window_early_fire if variant == "early_fire" else window_time_evict
 
     base = f"{data_root}/sf0.001"
     pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
@@ -567,8 +572,8 @@ def test_early_fire_stream_equals_batch(spark, data_root, tmp_path):
     schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
-    jobs.finish(jobs.start(early_fire_stream(stream, lateness="2 days"), out, ck, "append"))
+    jobs.finish(jobs.start(build(stream, lateness="2 days"), out, ck, "append"))
     cols = ["url", "window_start_ms", "window_end_ms", "tick_ms", "cnt"]
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.url != "zz-end")
-    exp = Counter(tuple(r[c] for c in cols) for r in window_early_fire(spark, base).collect())
+    exp = Counter(tuple(r[c] for c in cols) for r in batch_job(spark, base).collect())
     assert got == exp
