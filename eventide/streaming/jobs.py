@@ -109,3 +109,20 @@ def sessions_stream(clicks: DataFrame, key: str = "user", gap: str = "5 minutes"
     s = timed.groupBy(key, F.session_window("et", gap).alias("s")).agg(F.count(F.lit(1)).alias("cnt"))
     return s.select(key, F.unix_millis(F.col("s.start")).alias("session_start_ms"),
                     F.unix_millis(F.col("s.end")).alias("session_end_ms"), "cnt")
+
+
+# ------------------------------------------------------------------ window folds
+
+def window_fold_stream(clicks: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
+    """Per user and tumbling window, the first click and all urls joined in arrival order,
+    emitted once the watermark closes the window."""
+    timed = (clicks.where(F.col("user").isNotNull()).withColumn("et", F.timestamp_millis("ts_ms"))
+                   .withWatermark("et", delay))
+    g = timed.groupBy("user", F.window("et", size).alias("w")).agg(
+        F.min_by(F.struct(F.col("seq").alias("first_seq"), F.col("ts_ms").alias("first_ts_ms")),
+                 F.col("seq")).alias("f"),
+        F.collect_list(F.struct(F.col("seq").alias("s"), F.col("url").alias("u"))).alias("rows"))
+    urls = F.array_join(F.transform(F.array_sort("rows"), lambda r: F.coalesce(r["u"], F.lit("null"))), "")
+    return g.select("user", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
+                    F.unix_millis(F.col("w.end")).alias("window_end_ms"), "f.first_seq", "f.first_ts_ms",
+                    urls.alias("urls"))

@@ -230,3 +230,36 @@ def rule_alerts_stream(actions: DataFrame, rules_path: str, out: str, checkpoint
     w = with_prev.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def _count_window_step(size: int):
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            n, first, lo, hi = state.get
+        else:
+            n, first, lo, hi = 0, None, None, None
+        done = []
+        for seq_v, ts in zip(rows["seq"], rows["ts_ms"]):
+            seq_v, ts = int(seq_v), int(ts)
+            if n % size == 0:
+                first, lo, hi = seq_v, ts, ts
+            lo, hi = min(lo, ts), max(hi, ts)
+            n += 1
+            if n % size == 0:
+                done.append((k[0], n // size, first, seq_v, lo, hi))
+        state.update((n, first, lo, hi))
+        if done:
+            yield pd.DataFrame(done, columns=["user", "window_no", "first_seq", "last_seq", "min_ts_ms",
+                                              "max_ts_ms"])
+    return step
+
+
+def count_windows_stream(clicks: DataFrame, size: int = 5) -> DataFrame:
+    """Consecutive windows of ``size`` rows per user in arrival order, emitted when full."""
+    return (clicks.where(F.col("user").isNotNull()).select("user", "seq", "ts_ms").groupBy("user")
+                  .applyInPandasWithState(_count_window_step(size),
+                                          "user string, window_no long, first_seq long, last_seq long, "
+                                          "min_ts_ms long, max_ts_ms long",
+                                          "n long, first long, lo long, hi long", "append",
+                                          GroupStateTimeout.NoTimeout))

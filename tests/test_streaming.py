@@ -577,3 +577,35 @@ def test_tick_streams_equal_batch(spark, data_root, tmp_path, variant):
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.url != "zz-end")
     exp = Counter(tuple(r[c] for c in cols) for r in batch_job(spark, base).collect())
     assert got == exp
+
+
+def test_count_window_and_fold_streams_equal_batch(spark, data_root, tmp_path):
+    from eventide.plans.windowed import window_count, window_reduce
+    from eventide.streaming.stateful import count_windows_stream
+
+    base = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[half:].to_parquet(src / "c-001.parquet", index=False)
+    end = int(pdf.ts_ms.max()) + 10 ** 10
+    sentinel = pdf.iloc[:1].copy()
+    sentinel["user"], sentinel["ts_ms"] = "zz-end", end
+    sentinel.to_parquet(src / "c-998.parquet", index=False)
+    sentinel.assign(ts_ms=end + 20_000).to_parquet(src / "c-999.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+
+    def run(build, name):
+        stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+        jobs.finish(jobs.start(build(stream), str(tmp_path / name), str(tmp_path / f"{name}-ck"), "append"))
+        return [r for r in spark.read.parquet(str(tmp_path / name)).collect() if r.user != "zz-end"]
+
+    cols = ["user", "window_no", "first_seq", "last_seq", "min_ts_ms", "max_ts_ms"]
+    got = Counter(tuple(r[c] for c in cols) for r in run(count_windows_stream, "cw"))
+    assert got == Counter(tuple(r[c] for c in cols) for r in window_count(spark, base).collect())
+    cols = ["user", "window_start_ms", "window_end_ms", "first_seq", "first_ts_ms", "urls"]
+    got = Counter(tuple(r[c] for c in cols) for r in run(
+        lambda s: jobs.window_fold_stream(s, delay="2 days"), "fold"))
+    assert got == Counter(tuple(r[c] for c in cols) for r in window_reduce(spark, base).collect())
