@@ -399,3 +399,62 @@ def evicting_ticks_stream(clicks: DataFrame, key: str = "url", size: int = 10_00
     return timed.groupBy(key).transformWithStateInPandas(
         statefulProcessor=EvictingTicks(key, size, tick, keep), outputMode="Append", timeMode="EventTime",
         outputStructType=f"{key} string, window_start_ms long, window_end_ms long, tick_ms long, cnt long")
+
+
+class Cumulating(StatefulProcessor):
+    """Per key: counts per step slice of each period; each window [h, h + k*step) is emitted
+    when the watermark reaches its end (windows without rows are skipped)."""
+
+    def __init__(self, key: str, step: int, size: int):
+        self.key_name, self.step, self.size = key, step, size
+        self.n = size // step
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+        self.handle = handle
+        self.periods = handle.getMapState(
+            "periods", StructType([StructField("start", LongType())]),
+            StructType([StructField("counts", ArrayType(LongType()))]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for ts in pdf["ts_ms"]:
+            ts = int(ts)
+            h = ts - ts % self.size
+            if self.periods.containsKey((h,)):
+                counts = list(self.periods.getValue((h,))[0])
+            else:
+                counts = [0] * self.n
+                for k in range(1, self.n + 1):
+                    self.handle.registerTimer(h + k * self.step)
+            counts[(ts - h) // self.step] += 1
+            self.periods.updateValue((h,), (counts,))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs()
+        h = end - self.size if end % self.size == 0 else end - end % self.size
+        if not self.periods.containsKey((h,)):
+            return
+        counts = list(self.periods.getValue((h,))[0])
+        k = (end - h) // self.step
+        if k == self.n:
+            self.periods.removeKey((h,))
+        cnt = sum(counts[:k])
+        if cnt > 0:
+            yield pd.DataFrame({self.key_name: [key[0]], "window_start_ms": [h], "window_end_ms": [end],
+                                "cnt": [cnt]})
+
+    def close(self) -> None:
+        pass
+
+
+def cumulate_stream(clicks: DataFrame, key: str = "user", step: int = 1_800_000, size: int = 3_600_000,
+                    lateness: str = "0 seconds") -> DataFrame:
+    """Cumulating window counts per key, each window emitted when the watermark reaches its end."""
+    timed = (clicks.where(F.col(key).isNotNull()).select(key, "ts_ms")
+                   .withColumn("et", F.timestamp_millis("ts_ms")).withWatermark("et", lateness))
+    return timed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=Cumulating(key, step, size), outputMode="Append", timeMode="EventTime",
+        outputStructType=f"{key} string, window_start_ms long, window_end_ms long, cnt long")
