@@ -126,3 +126,16 @@ def window_fold_stream(clicks: DataFrame, size: str = "5 seconds", delay: str =
     return g.select("user", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
                     F.unix_millis(F.col("w.end")).alias("window_end_ms"), "f.first_seq", "f.first_ts_ms",
                     urls.alias("urls"))
+
+
+# ------------------------------------------------------------------ windowed counts
+
+def windowed_counts_stream(clicks: DataFrame, key: str = "user", size: str = "10 seconds",
+                           slide: str | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Rows per key and tumbling (or sliding) window, emitted once when the watermark closes it."""
+    timed = (clicks.where(F.col(key).isNotNull()).withColumn("et", F.timestamp_millis("ts_ms"))
+                   .withWatermark("et", delay))
+    w = F.window("et", size, slide) if slide else F.window("et", size)
+    g = timed.groupBy(key, w.alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+    return g.select(key, F.unix_millis(F.col("w.start")).alias("window_start_ms"),
+                    F.unix_millis(F.col("w.end")).alias("window_end_ms"), "cnt")

@@ -635,3 +635,30 @@ def test_cumulate_stream_equals_batch(spark, data_root, tmp_path):
     got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.user != "zz-end")
     exp = Counter(tuple(r[c] for c in cols) for r in window_cumulate(spark, base).collect())
     assert got == exp
+
+
+@pytest.mark.parametrize("slide", [None, "5 seconds"])
+def test_windowed_counts_stream_equals_batch(spark, data_root, tmp_path, slide):
+    from eventide.plans.windowed import window_hop_count, window_tumble_count
+
+    base = f"{data_root}/sf0.001"
+    pdf = spark.read.parquet(f"{base}/click_events.parquet").toPandas().sort_values("seq", kind="stable")
+    src = tmp_path / "in"
+    src.mkdir()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(src / "c-000.parquet", index=False)
+    pdf.iloc[half:].to_parquet(src / "c-001.parquet", index=False)
+    end = int(pdf.ts_ms.max()) + 10 ** 10
+    sentinel = pdf.iloc[:1].copy()
+    sentinel["user"], sentinel["ts_ms"] = "zz-end", end
+    sentinel.to_parquet(src / "c-998.parquet", index=False)
+    sentinel.assign(ts_ms=end + 20_000).to_parquet(src / "c-999.parquet", index=False)
+    schema = "seq long, user string, url string, ts_ms long, arrival_ms long"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = jobs.table_stream(spark, str(src), "c-*.parquet", schema, max_files=1)
+    jobs.finish(jobs.start(jobs.windowed_counts_stream(stream, "user", "10 seconds", slide, "2 days"),
+                           out, ck, "append"))
+    cols = ["user", "window_start_ms", "window_end_ms", "cnt"]
+    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect() if r.user != "zz-end")
+    batch = window_hop_count if slide else window_tumble_count
+    assert got == Counter(tuple(r[c] for c in cols) for r in batch(spark, base).collect())
