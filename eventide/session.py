@@ -31,9 +31,37 @@ def _expose_package() -> None:
         os.environ["PYTHONPATH"] = root + (os.pathsep + current if current else "")
 
 
+_SHIPPED: set[str] = set()
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the package to the Python workers once per application (``addPyFile``).
+
+    A session created elsewhere started its workers without this package on
+    their path; jobs with pandas steps need it there.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import tempfile
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="eventide-code-"), "eventide.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators assume (UTC, AQE, RocksDB state)."""
     _expose_package()
+    _ship_package(spark)
     for key, value in SESSION_CONF.items():
         try:
             if spark.conf.get(key, None) != value:
