@@ -100,7 +100,7 @@ def sketch_distance_limit(percent: int) -> int:
     A pair of similarity J differs in about ``2 * SAMPLES * (1 - J)`` flips; the limit lies
     five standard deviations of the number of differing samples above that.
     """
-    j = percent / 100
+    j = max(percent, 0) / 100
     flips = 2 * (SAMPLES * (1 - j) + 5 * (SAMPLES * j * (1 - j)) ** 0.5)
     return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** flips)) + 1
 
@@ -119,6 +119,11 @@ def sketch_distance(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(_distance(_as_words(left), _as_words(right)).astype(np.int32))
 
 
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    union = len(np.union1d(left, right))
+    return 100 * (len(left) + len(right) - union) >= percent * union
+
+
 def _confirmed(words: int, percent: int):
     """Compare each document with the first of its group on their full sets."""
 
@@ -136,11 +141,8 @@ def _confirmed(words: int, percent: int):
                     if ids[row] == hubs[row]:
                         firsts.append(own.copy())
                         continue
-                    for other in firsts:
-                        common = len(own) + len(other) - len(np.union1d(own, other))
-                        if 100 * common >= percent * (len(own) + len(other) - common):
-                            found.append((hubs[row], ids[row]))
-                            break
+                    if any(_similar(own, other, percent) for other in firsts):
+                        found.append((hubs[row], ids[row]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
@@ -161,53 +163,106 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -
             .mapInArrow(_confirmed(words, percent), "a long, b long"))
 
 
-def _across_groups(limit: int):
-    """In each block pair of a bucket, pairs of different groups with close sketches."""
+def _blocks(table: pa.Table, names: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """(rows of one side, rows of the other, whether both are the same) for each pair of blocks."""
+    columns = [table[c].to_numpy() for c in names]
+    change = np.zeros(table.num_rows - 1, bool)
+    for column in columns:
+        change |= column[1:] != column[:-1]
+    cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [table.num_rows]])
+    left, right, side = (table[c].to_numpy() for c in ("left", "right", "side"))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        rows = np.arange(a, b)
+        same = left[a] == right[a]
+        yield (rows if same else rows[side[a:b] == left[a]]), (rows if same else rows[side[a:b] == right[a]]), same
+
+
+def _with_close_partner(limit: int):
+    """The members of each bucket whose sketch is close to one of another group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key", "left", "right"]):
-            names = ("key", "left", "right", "side", "id", "label", "hub")
-            key, left, right, side, ids, label, hub = (table[c].to_numpy() for c in names)
+            hub, ids, label = (table[c].to_numpy() for c in ("hub", "id", "label"))
             sketches = _as_words(table["sketch"].to_pylist())
-            change = (key[1:] != key[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
-            cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(key)]])
-            found = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                others = np.arange(a, b) if left[a] == right[a] else a + np.flatnonzero(side[a:b] == right[a])
-                for i in (others if left[a] == right[a] else a + np.flatnonzero(side[a:b] == left[a])):
-                    # pairs with the bucket's first member have been compared before
-                    rest = others[(label[others] != label[i]) & (ids[others] != hub[i])]
-                    if ids[i] == hub[i] or not len(rest):
-                        continue
-                    if left[a] == right[a]:
-                        rest = rest[ids[rest] > ids[i]]
+            wanted = np.zeros(table.num_rows, bool)
+            for own, others, _ in _blocks(table, ("key", "left", "right")):
+                for i in own:
+                    rest = others[label[others] != label[i]]
                     near = rest[_distance(sketches[rest], sketches[i]) <= limit]
-                    if len(near):
-                        found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                    wanted[near] = True
+                    wanted[i] |= len(near) > 0
+            rows = np.unique(np.stack([hub[wanted], ids[wanted]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1])], names=["hub", "id"])
+
+    return run
+
+
+def _links_across(limit: int, words: int, percent: int):
+    """Links between different groups, at most one for each two groups that meet in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["hub", "left", "right"], BLOCK):
+            ids, label = table["id"].to_numpy(), table["label"].to_numpy().copy()
+            sketches = _as_words(table["sketch"].to_pylist())
+            sets = []
+            for first, last, data, offsets in blocks(table["text"]):
+                hashes, cuts = text_sets(data, offsets, words)
+                sets += [hashes[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            found = []
+            for own, others, same in _blocks(table, ("hub", "left", "right")):
+                for i in own:
+                    rest = others[(others > i) | (not same)]
+                    rest = rest[label[rest] != label[i]]
+                    for j in rest[_distance(sketches[rest], sketches[i]) <= limit]:
+                        if label[i] != label[j] and _similar(sets[i], sets[j], percent):
+                            found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                            label[label == label[j]] = label[i]
+            yield pa.RecordBatch.from_arrays([pa.array([int(x[k]) for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return run
 
 
-def _remaining_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Candidate pairs between different groups within a bucket.
+def _remaining_links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, labels: DataFrame, compared: DataFrame,
+                     links: DataFrame, limits: tuple[int, int], words: int, percent: int) -> DataFrame:
+    """Links between different groups that share a bucket.
 
+    One minus the similarity is a metric.  So a class twice as far from
+    the bucket's first member as a link allows (``limits[1]``) cannot be linked with those that are
+    linked with that member, and these take part only where some other class is closer.
     A bucket of ``n`` members is cut into ``n / BLOCK`` blocks, and each pair of blocks is
     one unit of work, so no task holds a whole large bucket.
     """
-    labelled = (shared.join(labels, shared["id"] == labels["node"], "left")
-                .select("key", "id", "hub", F.coalesce("component", "id").alias("label")))
-    open_buckets = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                                F.count("*").alias("n")).where("low <> high").select("key", "n"))
-    blocks_of = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (labelled.join(open_buckets, "key").join(sketches, "id")
-            .withColumn("blocks", blocks_of).withColumn("side", F.pmod(F.hash("id"), F.col("blocks")))
+    known = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
+        F.col("a").alias("hub"), F.col("b").alias("id"), F.coalesce("linked", F.lit(False)).alias("linked"),
+        (~F.coalesce("linked", F.lit(False)) & (F.col("distance") <= limits[1])).alias("close"))
+    labelled = (shared.where("id <> hub").join(known, ["hub", "id"])
+                .join(labels, F.col("id") == labels["node"], "left")
+                .select("key", "id", "hub", "linked", "close", F.coalesce("component", "id").alias("label")))
+    other = F.when(~F.col("linked"), F.col("label"))
+    open_buckets = labelled.groupBy("key").agg(
+        F.max("close").alias("all"), F.min("label").alias("low"), F.max("label").alias("high"),
+        F.min(other).alias("low_other"), F.max(other).alias("high_other"), F.count("*").alias("n"),
+        F.count(other).alias("n_other"))
+    open_buckets = open_buckets.where("(all AND low <> high) OR low_other <> high_other").select(
+        "key", "all", F.ceil(F.when(F.col("all"), F.col("n")).otherwise(F.col("n_other")) / BLOCK).cast("int").alias("blocks"))
+    rows = labelled.join(open_buckets, "key").where("all OR NOT linked").join(sketches, "id")
+    wanted = saved(_in_blocks(rows, "key", ["hub", "id", "label", "sketch"]).mapInArrow(
+        _with_close_partner(limits[0]), "hub long, id long").distinct())
+    # all buckets with the same first member now form one unit, so each text is sent once for them
+    sizes = wanted.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = (wanted.join(sizes, "hub").join(sketches, "id").join(labels, F.col("id") == labels["node"], "left")
+            .withColumn("label", F.coalesce("component", "id"))
+            .join(docs.select(F.col("doc_id").alias("id"), "text"), "id"))
+    return _in_blocks(rows, "hub", ["id", "label", "sketch", "text"]).mapInArrow(
+        _links_across(limits[0], words, percent), "a long, b long")
+
+
+def _in_blocks(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Deal the rows of each key out so that every two of its ``blocks`` blocks meet in one task."""
+    rows = (rows.withColumn("side", F.pmod(F.hash("id"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (rows.select("key", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"),
-                        "side", "id", "label", "hub", "sketch")
-            .repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
-            .mapInArrow(_across_groups(limit), "a long, b long").distinct())
+    return (rows.select(key, F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", *columns)
+            .repartition(key, "left", "right").sortWithinPartitions(key, "left", "right"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75,
@@ -233,16 +288,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75,
     keyed = classes.select("id", F.explode("bands").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
     shared = saved(keyed.join(buckets.select("key", "hub"), "key"))
-    limit = sketch_distance_limit(percent)
-    candidates = (shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-                  .join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
-                  .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
-                  .where(sketch_distance("left", "right") <= limit).select("a", "b"))
-    links = saved(confirm_links(docs, saved(candidates), words, percent))
+    limits = sketch_distance_limit(percent), sketch_distance_limit(2 * percent - 100)
+    compared = saved(shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+                     .join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
+                     .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
+                     .select("a", "b", sketch_distance("left", "right").alias("distance")))
+    candidates = compared.where(F.col("distance") <= limits[0]).select("a", "b")
+    links = saved(confirm_links(docs, candidates, words, percent))
     labels = component_labels(links)
-    more = saved(_remaining_pairs(shared, sketches, labels, limit))
-    if not more.isEmpty():
-        further = saved(confirm_links(docs, more, words, percent))
+    further = saved(_remaining_links(docs, shared, sketches, labels, compared, links.distinct(), limits, words, percent))
+    if not further.isEmpty():
         labels = component_labels(links.unionAll(further))
 
     members = classes.select("set_a", "set_b", "id").join(labels, F.col("id") == F.col("node"), "left").select(
