@@ -16,6 +16,8 @@ from eventide.llm.corpus import saved
 
 # Runs into which the rows of one text may be cut.
 SALTS = 16
+# Characters of a text that name its range.
+HEAD = 48
 
 
 def digest(text: Column) -> Column:
@@ -31,15 +33,19 @@ def exact_copies(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     repeat both id and text, one.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))
+    # Spark sends sampled keys to the driver, so a range is named by the start of its texts
+    rows = rows.select("*", F.substring("text", 1, HEAD).alias("head"), F.xxhash64("text").alias("rest"),
+                       F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run = Window.partitionBy("text", "salt")
-    runs = (rows.repartitionByRange(n, "text", "salt")
-            .select("doc_id", F.row_number().over(run.orderBy(F.desc_nulls_last("doc_id"))).alias("place"),
-                    digest(F.col("text")).alias("text_sha256")))
-    runs = saved(runs)
-    groups = runs.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (runs.join(groups, "text_sha256")
+    run = Window.partitionBy("head", "rest", "salt", "text").orderBy(F.desc_nulls_last("doc_id"))
+    runs = saved(rows.repartitionByRange(n, "head", "rest", "salt")
+                 .select("doc_id", "salt", F.row_number().over(run).alias("place"), digest(F.col("text")).alias("text_sha256")))
+    parts = runs.groupBy("text_sha256", "salt").agg(F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    groups = parts.groupBy("text_sha256").agg(F.max("last").alias("keep_id"), F.sum("n").alias("group_size"),
+                                              F.collect_list("salt").alias("salts"))
+    # joined by salt as well, so that the rows of a common text do not meet in one task
+    groups = groups.select("text_sha256", "keep_id", "group_size", F.explode("salts").alias("salt"))
+    return (runs.join(groups, ["text_sha256", "salt"])
             .select("doc_id", "keep_id", "group_size",
                     (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
                     "text_sha256"))
