@@ -24,7 +24,8 @@ def split_keep_inner(col: str | Column, sep: str) -> Column:
     """
     c = _c(col)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
+    # trimming one character takes linear time also on long inner runs of it
+    stripped = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, f"(?:{esc})++\\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc, -1)))

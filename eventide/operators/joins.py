@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import stream_prefix
 from eventide.operators.windows import with_tumbling
 
 
@@ -60,35 +59,17 @@ def cogroup_window(left: DataFrame, right: DataFrame, key: str, ts: str, size: i
                        F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias("right_items")))
 
 
-# Largest rule table that is broadcast to every task; each event is compared with
-# every broadcast rule, so the bound also caps that per-row work.
-BROADCAST_RULES_MAX = 1_000
+def rule_matches(events: DataFrame, rules: DataFrame, ts: str, on: dict[str, str],
+                 effective: str = "effective_from", rule_id: str = "rule_id") -> DataFrame:
+    """Events that match the rule in force at their time, with the columns of that rule.
 
-
-def rule_in_force(events: DataFrame, rules: DataFrame, ts: str, effective: str = "effective_from",
-                  rule_id: str = "rule_id", broadcast_max: int = BROADCAST_RULES_MAX) -> DataFrame:
-    """Attach to each event the rule with the largest ``effective <= ts`` (ties: larger id).
-
-    A rule table of at most ``broadcast_max`` rows (checked with a count) is
-    broadcast, and the lookup is a range join against validity intervals
-    [from, next_from).  A larger table is merged with the events by time and
-    the rule in force is a running maximum, so nothing is broadcast.
+    A rule is in force from ``effective`` until the next one (of equal times, only the one with the larger id).
+    ``on`` maps columns of the events to those of the rules that must equal them, so Spark joins by hash
+    or by sorting, whatever the number of rules.
     """
-    rule_cols = [c for c in rules.columns if c not in (effective, rule_id)]
-    if rules.count() <= broadcast_max:
-        w = Window.orderBy(F.col(effective), F.col(rule_id))
-        ranged = rules.withColumn("_until", F.lead(effective, 1).over(w))
-        r = F.broadcast(ranged)
-        cond = (events[ts] >= r[effective]) & (r["_until"].isNull() | (events[ts] < r["_until"]))
-        return events.join(r, cond, "inner").drop("_until")
-    rule_struct = F.struct(F.col(effective).alias("_f"), F.col(rule_id).alias("_id"),
-                           *[F.col(c).alias(c) for c in rule_cols])
-    ev = events.select(*events.columns, F.col(ts).alias("_t"), F.lit(None).cast(
-        rules.select(rule_struct.alias("r")).schema["r"].dataType).alias("_rule"))
-    rs = rules.select(*[F.lit(None).cast(t).alias(c) for c, t in events.dtypes],
-                      F.col(effective).alias("_t"), rule_struct.alias("_rule"))
-    merged = stream_prefix(ev.unionByName(rs), "_t", F.col("_rule"), "max", "_in_force", inclusive=True)
-    hit = merged.where(F.col("_rule").isNull() & F.col("_in_force").isNotNull())
-    return hit.select(*events.columns, F.col("_in_force._f").alias(effective),
-                      F.col("_in_force._id").alias(rule_id),
-                      *[F.col(f"_in_force.{c}").alias(c) for c in rule_cols])
+    order = Window.orderBy(F.col(effective), F.col(rule_id))
+    ranged = rules.withColumn("_until", F.lead(effective, 1).over(order))
+    cond = (events[ts] >= ranged[effective]) & (ranged["_until"].isNull() | (events[ts] < ranged["_until"]))
+    for event_column, rule_column in on.items():
+        cond = cond & (events[event_column] == ranged[rule_column])
+    return events.join(ranged, cond, "inner").drop("_until")

@@ -68,7 +68,7 @@ def sink_text(spark: SparkSession, base: str) -> DataFrame:
     """Write every click as an ``Event{...}`` line (overwrite) and read the lines back."""
     out = run_folder(spark, "sink_text")
     file_sinks.write_event_text(load(spark, base, "click_events"), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +111,7 @@ def kafka_clicks_to_rolling_files(spark: SparkSession, base: str) -> DataFrame:
     q = file_sinks.rolling_text_stream(jobs.click_lines_to_text(values), f"{out}/files", f"{out}/checkpoint",
                                        max_records=100_000, available_now=True)
     jobs.finish(q)
-    return spark.read.text(f"{out}/files").select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(f"{out}/files").select(F.col("value").alias("line"))
 
 
 def user_click_counts_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -134,12 +134,16 @@ EVENT_TEXT_SQL = (
     "|| '}'")
 
 
-def click_fields_sql(trim_chars_sql: str) -> str:
-    """Click lines cut at commas, fields trimmed, trailing empty fields dropped, with a good flag."""
+def click_fields_sql(trim_chars_sql: str, trim_first: bool = False) -> str:
+    """Click lines cut at commas, trailing empty fields dropped, fields trimmed, with a good flag.
+
+    With ``trim_first``, trailing fields of blanks count as empty too.
+    """
+    judged = "f0" if trim_first else "string_split(value, ',')"
     return (
         "WITH p AS (SELECT *, list_transform(string_split(value, ','), lambda x: trim(x, " + trim_chars_sql + ")) AS f0 "
         "FROM click_lines), "
-        "q AS (SELECT *, list_filter(list_transform(f0, lambda x, i: CASE WHEN x <> '' THEN i END), "
+        "q AS (SELECT *, list_filter(list_transform(" + judged + ", lambda x, i: CASE WHEN x <> '' THEN i END), "
         "lambda x: x IS NOT NULL) AS nz FROM p), "
         "t AS (SELECT *, CASE WHEN len(nz) = 0 THEN [] ELSE f0[1:list_max(nz)] END AS f FROM q), "
         "g AS (SELECT *, len(f) = 3 AND f[1] <> '' AND f[2] <> '' AND regexp_matches(f[3], '^-?[0-9]+$') "

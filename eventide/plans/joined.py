@@ -137,12 +137,11 @@ FROM order_events o LEFT JOIN app_payments p ON o.order_id = p.order_id WHERE o.
 
 
 def action_rule_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Users whose last two actions equal the pair of the rule in force, rules broadcast."""
+    """Users whose last two actions equal the pair of the rule in force."""
     actions = load(spark, base, "user_actions").select("seq", "user_id", "action", "ts_ms")
     rules = load(spark, base, "action_rules")
     with_prev = seq_running(actions, "user_id", [Spec("prev_action", "prev", "action")])
-    ruled = joins.rule_in_force(with_prev.where(F.col("prev_action").isNotNull()), rules, "ts_ms")
-    hit = ruled.where((F.col("prev_action") == F.col("action1")) & (F.col("action") == F.col("action2")))
+    hit = joins.rule_matches(with_prev, rules, "ts_ms", {"prev_action": "action1", "action": "action2"})
     return hit.select("user_id", "seq", "ts_ms", "rule_id", "action1", "action2")
 
 

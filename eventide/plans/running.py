@@ -174,7 +174,7 @@ def over_rows_avg(spark: SparkSession, base: str) -> DataFrame:
     for p in prev:
         total = total + F.coalesce(p.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
         cnt = cnt + F.when(p.isNotNull(), 1).otherwise(0)
-    return nb.select("seq", "user", "ts_ms", F.floor(total / cnt).cast("long").alias("avg_ts_ms"))
+    return nb.select("seq", "user", "ts_ms", F.call_function("div", total, cnt).cast("long").alias("avg_ts_ms"))
 
 
 OVER_ROWS_AVG_SQL = """

@@ -23,17 +23,21 @@ def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFr
     return df.select(F.col("value"), F.col("_metadata.file_path").alias("path"))
 
 
-def _fields(value: Column, trim_chars: str) -> Column:
-    parts = F.transform(F.split(value, ",", -1), lambda x: F.trim(x, F.lit(trim_chars)))
-    # drop empty fields at the end of the line
-    nonempty = F.transform(parts, lambda x, i: F.when(x != F.lit(""), i))
+def _fields(value: Column, trim_chars: str, trim_first: bool) -> Column:
+    raw = F.split(value, ",", -1)
+    parts = F.transform(raw, lambda x: F.trim(x, F.lit(trim_chars)))
+    # drop empty fields at the end of the line; one of blanks is empty only if trimmed first
+    nonempty = F.transform(parts if trim_first else raw, lambda x, i: F.when(x != F.lit(""), i))
     last = F.array_max(nonempty)
     return F.when(last.isNull(), F.array().cast("array<string>")).otherwise(F.slice(parts, 1, last + 1))
 
 
-def parse_click_fields(value: Column, trim_chars: str = FIELD_TRIM) -> Column:
-    """Parse one ``user, url, ts_ms`` line into a struct with a ``reason`` (NULL when good)."""
-    f = _fields(value, trim_chars)
+def parse_click_fields(value: Column, trim_chars: str = FIELD_TRIM, trim_first: bool = False) -> Column:
+    """Parse one ``user, url, ts_ms`` line into a struct with a ``reason`` (NULL when good).
+
+    Empty fields at the end are dropped, before the fields are trimmed or after it (``trim_first``).
+    """
+    f = _fields(value, trim_chars, trim_first)
     n = F.size(f)
     user, url, ts = F.get(f, 0), F.get(f, 1), F.get(f, 2)
     is_int = ts.rlike("^-?[0-9]+$")
@@ -46,9 +50,9 @@ def parse_click_fields(value: Column, trim_chars: str = FIELD_TRIM) -> Column:
 
 
 def parse_click_lines(lines: DataFrame, value: str = "value",
-                      trim_chars: str = FIELD_TRIM) -> DataFrame:
+                      trim_chars: str = FIELD_TRIM, trim_first: bool = False) -> DataFrame:
     """Lines with their parse: ``user, url, ts_ms`` and ``reason`` (NULL for a good line)."""
-    return lines.withColumn("_p", parse_click_fields(F.col(value), trim_chars)) \
+    return lines.withColumn("_p", parse_click_fields(F.col(value), trim_chars, trim_first)) \
                 .select(*lines.columns, "_p.user", "_p.url", "_p.ts_ms", "_p.reason")
 
 
@@ -77,7 +81,7 @@ def declare_click_table(spark: SparkSession, name: str, folder: str) -> DataFram
     """
     lines = (spark.read.format("text").option("recursiveFileLookup", "true")
              .option("lineSep", "\n").load(folder))
-    parsed = parse_click_lines(lines, trim_chars=FIELD_TRIM_PLAIN)
+    parsed = parse_click_lines(lines, trim_chars=FIELD_TRIM_PLAIN, trim_first=True)
     table = parsed.where(F.col("reason").isNull()).select("user", "url", "ts_ms")
     table.createOrReplaceTempView(name)
     return table

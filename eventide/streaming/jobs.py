@@ -19,11 +19,15 @@ from eventide.sources.files import FIELD_TRIM_PLAIN, parse_click_lines
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: str,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob`` as they appear."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the Parquet tables of ``folder`` matching ``file_glob`` as they appear.
+
+    A table is a single file or a folder of part files.
+    """
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    # a name in braces is a pattern too, which a single file may match as well as a folder
+    return r.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def _batch_writer(out: str, transform=None):
@@ -42,14 +46,18 @@ def start(df: DataFrame, out: str, checkpoint: str, mode: str, transform=None,
     return w.start()
 
 
-def finish(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an available-now query to drain its input, then stop it."""
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now query to drain its input.
+
+    A query that fails raises its error here, and one that is not done after ``timeout_s``
+    seconds is stopped and raises ``TimeoutError``, since its results are not complete.
+    """
     try:
-        query.awaitTermination(timeout_s)
+        done = query.awaitTermination(timeout_s)
     finally:
         query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    if timeout_s is not None and not done:
+        raise TimeoutError(f"the query had input left after {timeout_s} s")
 
 
 # ------------------------------------------------------------------ word count

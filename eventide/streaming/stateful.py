@@ -137,10 +137,7 @@ def top_n_changelog_stream(clicks: DataFrame, out: str, checkpoint: str, n: int
         spark = batch.sparkSession
         prior = []
         if batch_id > 0:
-            try:
-                prior = spark.read.schema(state_schema).parquet(f"{state_dir}/batch_id={batch_id - 1}").collect()
-            except Exception:
-                prior = []
+            prior = spark.read.schema(state_schema).parquet(f"{state_dir}/batch_id={batch_id - 1}").collect()
         top = sorted(((r[key], r["cnt"]) for r in prior if r[key] is not None), key=lambda e: (-e[1], e[0]))
         first = prior[0]["next_change"] if prior else 0
         changes = running_top_changelog(batch, key, "running_count", seq, n, seq_piece(batch), top, first)
@@ -210,9 +207,9 @@ def rule_alerts_stream(actions: DataFrame, rules_path: str, out: str, checkpoint
 
     The previous action per user is keyed state; the rule table is read again
     for every micro-batch (so a newly added rule replaces the previous one from
-    its effective time) and broadcast to the tasks after its size is checked.
+    its effective time).
     """
-    from eventide.operators.joins import rule_in_force
+    from eventide.operators.joins import rule_matches
 
     with_prev = (actions.select("user_id", "seq", "action", "ts_ms").groupBy("user_id")
                         .applyInPandasWithState(_prev_action_step,
@@ -222,8 +219,7 @@ def rule_alerts_stream(actions: DataFrame, rules_path: str, out: str, checkpoint
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rules = batch.sparkSession.read.parquet(rules_path)
-        ruled = rule_in_force(batch.where(F.col("prev_action").isNotNull()), rules, "ts_ms")
-        hits = ruled.where((F.col("prev_action") == F.col("action1")) & (F.col("action") == F.col("action2")))
+        hits = rule_matches(batch, rules, "ts_ms", {"prev_action": "action1", "action": "action2"})
         (hits.select("user_id", "seq", "ts_ms", "rule_id", "action1", "action2")
              .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 

@@ -1,6 +1,6 @@
-"""Small hand-checked cases: the sample click file, logins, orders, payments and late data.
+"""Small cases with results worked out by hand: clicks, logins, orders, payments and late data.
 
-All rows here are made up for the tests (names, addresses, order ids and times).
+All rows are made up for these tests.
 """
 
 import pytest
@@ -8,10 +8,9 @@ from tables_util import clicks_rows, write_tables
 
 from eventide.plans import basic, io, joined, logins, running, windowed
 
-CLICKS = [("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
-          ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000),
-          ("Bob", "./home", 7000), ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000),
-          ("Mary", "./home", 11000), ("Bob", "./cart", 13000), ("Bob", "./cart", 15000)]
+CLICKS = [("nora", "./toys", 500), ("ivo", "./toys", 1500), ("nora", "./books?p=2", 4500), ("ivo", "./books?p=2", 6200),
+          ("nora", "./toys", 7100), ("nora", "./toys", 9300), ("pia", "./maps", 10400), ("nora", "./maps", 12600),
+          ("ivo", "./maps", 16001), ("nora", "./toys", 17000)]
 
 
 @pytest.fixture(scope="module")
@@ -25,137 +24,126 @@ def collect(df, *cols):
 
 
 def test_group_count(spark, sample):
-    got = collect(basic.group_count(spark, sample), "user", "rows")
-    assert got == [("Alice", 1), ("Bob", 8), ("Mary", 3)]
+    assert collect(basic.group_count(spark, sample), "user", "rows") == [("ivo", 3), ("nora", 6), ("pia", 1)]
 
 
 def test_tumbling_and_hopping_windows(spark, sample):
     tumble = collect(windowed.window_tumble_count(spark, sample), "window_end_ms", "user", "cnt")
-    assert tumble == [(10000, "Alice", 1), (10000, "Bob", 6), (10000, "Mary", 2),
-                      (20000, "Bob", 2), (20000, "Mary", 1)]
+    assert tumble == [(10000, "ivo", 2), (10000, "nora", 4), (20000, "ivo", 1), (20000, "nora", 2), (20000, "pia", 1)]
     hop = collect(windowed.window_hop_count(spark, sample), "window_end_ms", "user", "cnt")
-    assert hop == [(5000, "Alice", 1), (5000, "Bob", 2), (5000, "Mary", 1),
-                   (10000, "Alice", 1), (10000, "Bob", 6), (10000, "Mary", 2),
-                   (15000, "Bob", 5), (15000, "Mary", 2), (20000, "Bob", 2), (20000, "Mary", 1),
-                   (25000, "Bob", 1)]
-    uv = collect(windowed.window_uv(spark, sample), "window_end_ms", "uv")
-    assert uv == [(10000, 3), (20000, 2)]
+    assert hop == [(5000, "ivo", 1), (5000, "nora", 2), (10000, "ivo", 2), (10000, "nora", 4),
+                   (15000, "ivo", 1), (15000, "nora", 3), (15000, "pia", 1),
+                   (20000, "ivo", 1), (20000, "nora", 2), (20000, "pia", 1), (25000, "ivo", 1), (25000, "nora", 1)]
+    assert collect(windowed.window_uv(spark, sample), "window_end_ms", "uv") == [(10000, 2), (20000, 3)]
 
 
-def test_top_urls_per_sliding_window_with_ties_and_short_windows(spark, sample):
+def test_top_urls_per_sliding_window_with_ties(spark, sample):
     got = collect(windowed.url_top_n_sliding(spark, sample), "window_end_ms", "rank", "url", "cnt")
-    assert got == [(5000, 1, "./cart", 2), (5000, 2, "./home", 1),
-                   (10000, 1, "./home", 5), (10000, 2, "./cart", 2),
-                   (15000, 1, "./home", 5), (15000, 2, "./cart", 1),
-                   (20000, 1, "./cart", 2), (20000, 2, "./home", 1),
-                   (25000, 1, "./cart", 1)]
+    assert got == [(5000, 1, "./toys", 2), (5000, 2, "./books?p=2", 1),
+                   (10000, 1, "./toys", 4), (10000, 2, "./books?p=2", 2),
+                   (15000, 1, "./maps", 2), (15000, 2, "./toys", 2),
+                   (20000, 1, "./maps", 3), (20000, 2, "./toys", 1),
+                   (25000, 1, "./maps", 1), (25000, 2, "./toys", 1)]
 
 
-def test_row_frame_average_truncates(spark, sample):
+def test_row_frame_average_truncates(spark, sample, tmp_path):
     got = collect(running.over_rows_avg(spark, sample), "user", "ts_ms", "avg_ts_ms")
-    bob = [a for u, _, a in got if u == "Bob"]
-    assert bob == [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250]
-    assert [a for u, _, a in got if u == "Mary"] == [1000, 3500, 6000]
+    assert [a for u, _, a in got if u == "nora"] == [500, 2500, 4033, 5350, 8375, 11500]
+    assert [a for u, _, a in got if u == "ivo"] == [1500, 3850, 7900]
+    early = write_tables(spark, str(tmp_path), {"click_events": clicks_rows([("u", "./a", -5), ("u", "./a", -4)])})
+    assert collect(running.over_rows_avg(spark, early), "ts_ms", "avg_ts_ms") == [(-5, -5), (-4, -4)]
 
 
 def test_weighted_average_and_every_fifth(spark, sample):
     assert collect(basic.udaf_weighted_avg(spark, sample), "user", "weighted_avg_ts") == [
-        ("Alice", 2000), ("Bob", 8000), ("Mary", 6000)]
-    assert collect(running.every_fifth_avg_ts(spark, sample), "user", "n", "avg_ts_ms") == [("Bob", 5, 5400)]
+        ("ivo", 7900), ("nora", 8500), ("pia", 10400)]
+    assert collect(running.every_fifth_avg_ts(spark, sample), "user", "n", "avg_ts_ms") == [("nora", 5, 6800)]
 
 
 def test_periodic_report(spark, sample):
     got = collect(running.periodic_user_pv(spark, sample), "user", "report_ts_ms", "pv")
-    assert got == [("Alice", 12000, 1), ("Bob", 13000, 7), ("Bob", 25000, 8), ("Mary", 11000, 3)]
+    assert got == [("ivo", 11500, 2), ("ivo", 26001, 3), ("nora", 10500, 4), ("nora", 22600, 6), ("pia", 20400, 1)]
 
 
 def test_string_hash_and_split(spark, sample):
     assert collect(basic.udf_scalar_hash(spark, sample), "user", "user_hash") == [
-        ("Alice", 63350368), ("Bob", 66965), ("Mary", 2390779)]
+        ("ivo", 104674), ("nora", 3387312), ("pia", 110984)]
     pieces = basic.udtf_split(spark, sample).collect()
-    assert len(pieces) == 14
-    assert sorted((r.word, r.length) for r in pieces if r.url == "./prod?id=100") == [
-        ("./prod", 6), ("id=100", 6)]
+    assert len(pieces) == 12
+    assert sorted((r.word, r.length) for r in pieces if r.seq == 2) == [("./books", 7), ("p=2", 3)]
 
 
 def test_leader_and_changelogs(spark, sample):
     lead = [r.leader_cnt for r in running.most_active_user(spark, sample).orderBy("seq").collect()]
-    assert lead == [1, 1, 1, 2, 3, 3, 4, 5, 6, 6, 7, 8]
+    assert lead == [1, 1, 2, 2, 3, 4, 4, 5, 5, 6]
     ops = collect(running.user_click_count_changelog(spark, sample), "op")
-    assert (ops.count(("+I",)), ops.count(("-U",)), ops.count(("+U",))) == (3, 9, 9)
+    assert (ops.count(("+I",)), ops.count(("-U",)), ops.count(("+U",))) == (3, 7, 7)
     log = running.user_top_n_changelog(spark, sample).orderBy("change_no").collect()
     final = {}
     for r in log:
         if r.op in ("+I", "+U"):
             final[r.rank] = (r.user, r.cnt)
-    assert final == {1: ("Bob", 8), 2: ("Mary", 3)}
+    assert final == {1: ("nora", 6), 2: ("ivo", 3)}
     assert [r.change_no for r in log] == list(range(len(log)))
 
 
 def test_last_url_per_user(spark, sample):
     assert collect(io.last_url_to_redis(spark, sample), "user", "url") == [
-        ("Alice", "./cart"), ("Bob", "./cart"), ("Mary", "./home")]
+        ("ivo", "./maps"), ("nora", "./toys"), ("pia", "./maps")]
 
 
 def test_rolling_min_max_keeps_first_fields(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), {"click_events": clicks_rows(
-        [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Mary", "./cart", 3000), ("Mary", "./fav", 4000)])})
+        [("lea", "./a1", 3000), ("tom", "./b1", 1000), ("lea", "./c1", 2500), ("lea", "./d1", 7000)])})
     last = running.rolling_min_max(spark, folder).orderBy("seq").collect()[-1]
-    assert (last.first_url, last.max_ts_ms) == ("./home", 4000)
+    assert (last.first_url, last.max_ts_ms) == ("./a1", 7000)
     last_by = running.rolling_min_by_max_by(spark, folder).orderBy("seq").collect()[-1]
-    assert (last_by.max_url, last_by.max_ts_ms, last_by.min_url) == ("./fav", 4000, "./home")
+    assert (last_by.max_url, last_by.max_ts_ms, last_by.min_url) == ("./d1", 7000, "./c1")
 
 
 def test_hourly_cumulate_and_top(spark, tmp_path):
     m = 60_000
     folder = write_tables(spark, str(tmp_path), {"click_events": clicks_rows(
-        [("Alice", "./a", 1000), ("Bob", "./a", 1000), ("Alice", "./a", 25 * m), ("Alice", "./a", 55 * m),
-         ("Bob", "./a", 61 * m), ("Cary", "./a", 90 * m), ("Cary", "./a", 119 * m)])})
+        [("ed", "./q", 2 * m), ("flo", "./q", 10 * m), ("ed", "./q", 31 * m), ("flo", "./q", 31 * m),
+         ("flo", "./q", 59 * m), ("gil", "./q", 75 * m)])})
     cum = collect(windowed.window_cumulate(spark, folder), "window_end_ms", "user", "cnt")
-    assert cum == [(30 * m, "Alice", 2), (30 * m, "Bob", 1), (60 * m, "Alice", 3), (60 * m, "Bob", 1),
-                   (90 * m, "Bob", 1), (120 * m, "Bob", 1), (120 * m, "Cary", 2)]
+    assert cum == [(30 * m, "ed", 1), (30 * m, "flo", 1), (60 * m, "ed", 2), (60 * m, "flo", 3),
+                   (90 * m, "gil", 1), (120 * m, "gil", 1)]
     top = collect(windowed.user_top_n_hourly(spark, folder), "window_end_ms", "rank", "user", "cnt")
-    assert top == [(60 * m, 1, "Alice", 3), (60 * m, 2, "Bob", 1), (120 * m, 1, "Cary", 2), (120 * m, 2, "Bob", 1)]
+    assert top == [(60 * m, 1, "flo", 3), (60 * m, 2, "ed", 2), (120 * m, 1, "gil", 1)]
 
 
 def test_window_joins(spark, tmp_path):
-    left = clicks_rows([("a", "./x", 1000), ("a", "./x", 2000), ("b", "./x", 1000), ("b", "./x", 2000)])
-    right = clicks_rows([("a", "./y", 3000), ("a", "./y", 4000), ("b", "./y", 3000), ("b", "./y", 4000),
-                         ("c", "./y", 9000)])
+    left = clicks_rows([("k1", "./x", 200), ("k1", "./x", 4900), ("k2", "./x", 5100)])
+    right = clicks_rows([("k1", "./y", 3000), ("k2", "./y", 6000), ("k2", "./y", 9999), ("k3", "./y", 100)])
     folder = write_tables(spark, str(tmp_path), {"click_events": left, "tap_events": right})
-    assert joined.click_window_join(spark, folder).count() == 8
+    assert joined.click_window_join(spark, folder).count() == 4
     groups = joined.click_window_cogroup(spark, folder).collect()
     assert sorted((g.user, len(g.left_seqs), len(g.right_seqs)) for g in groups) == [
-        ("a", 2, 2), ("b", 2, 2), ("c", 0, 1)]
+        ("k1", 2, 1), ("k2", 1, 2), ("k3", 0, 1)]
     outer = joined.click_window_outer_join(spark, folder).collect()
     assert sorted((r.user, r.left_seq) for r in outer if r.right_seq is None or r.left_seq is None) == [
-        ("c", None)]
+        ("k3", None)]
 
 
 def test_interval_join_bounds_are_inclusive(spark, tmp_path):
-    orders = [(0, "Mary", "order-1", "create", 5000), (1, "Alice", "order-2", "create", 5000),
-              (2, "Bob", "order-3", "create", 20000), (3, "Alice", "order-4", "create", 20000),
-              (4, "Cary", "order-5", "create", 51000)]
-    clicks = clicks_rows([("Bob", "./a", 2000), ("Alice", "./a", 3000), ("Alice", "./a", 3500),
-                          ("Bob", "./a", 2500), ("Alice", "./a", 36000), ("Bob", "./a", 30000),
-                          ("Bob", "./a", 23000), ("Bob", "./a", 33000)])
+    orders = [(0, "ana", "o-10", "create", 50000), (1, "ben", "o-11", "create", 8000)]
+    clicks = clicks_rows([("ben", "./a", 2999), ("ben", "./a", 3000), ("ben", "./a", 18000), ("ben", "./a", 18001),
+                          ("ana", "./a", 44999), ("ana", "./a", 45000), ("cy", "./a", 50000)])
     folder = write_tables(spark, str(tmp_path), {"order_events": orders, "click_events": clicks})
     got = collect(joined.order_click_interval_join(spark, folder), "order_id", "click_ts_ms")
-    assert got == [("order-2", 3000), ("order-2", 3500), ("order-3", 23000), ("order-3", 30000)]
+    assert got == [("o-10", 45000), ("o-11", 3000), ("o-11", 18000)]
 
 
 def test_login_patterns(spark, tmp_path):
-    rows = [(0, "user_1", "1.1.1.1", "fail", 2000), (1, "user_1", "1.1.1.1", "fail", 3000),
-            (2, "user_2", None, "fail", 4000), (3, "user_1", "1.1.1.1", "fail", 5000),
-            (4, "user_2", None, "fail", 7000), (5, "user_2", None, "fail", 8000),
-            (6, "user_2", None, "success", 6000)]
+    """The second user's success arrives last, though it happened between the failures."""
+    kinds = [("u1", "fail", 100), ("u1", "fail", 300), ("u1", "success", 400), ("u1", "fail", 500), ("u1", "fail", 600),
+             ("u1", "fail", 650), ("u2", "fail", 900), ("u2", "fail", 700), ("u2", "fail", 950), ("u2", "success", 800)]
+    rows = [(i, user, None, kind, ts) for i, (user, kind, ts) in enumerate(kinds)]
     folder = write_tables(spark, str(tmp_path), {"login_events": rows})
-    assert collect(logins.login_fail_detect(spark, folder), "user_id", "first_ts_ms", "third_ts_ms") == [
-        ("user_1", 2000, 5000)]
-    assert collect(logins.login_fail_state_machine(spark, folder), "user_id", "ts_ms") == [
-        ("user_1", 5000), ("user_2", 8000)]
-    times = logins.login_fail_detect_times(spark, folder).collect()
-    assert [list(t.ts_list) for t in times] == [[2000, 3000, 5000]]
+    assert collect(logins.login_fail_detect(spark, folder), "user_id", "first_ts_ms", "third_ts_ms") == [("u1", 500, 650)]
+    assert collect(logins.login_fail_state_machine(spark, folder), "user_id", "ts_ms") == [("u1", 650), ("u2", 950)]
+    assert [list(t.ts_list) for t in logins.login_fail_detect_times(spark, folder).collect()] == [[500, 600, 650]]
 
 
 def test_four_failures_give_two_matches(spark, tmp_path):
@@ -166,23 +154,47 @@ def test_four_failures_give_two_matches(spark, tmp_path):
 
 
 def test_order_timeout(spark, tmp_path):
-    rows = [(0, "user_1", "order_1", "create", 1000), (1, "user_2", "order_2", "create", 2000),
-            (2, "user_1", "order_1", "modify", 10000), (3, "user_1", "order_1", "pay", 60000),
-            (4, "user_2", "order_3", "create", 600000), (5, "user_2", "order_3", "pay", 1200000),
-            (6, "user_3", "order_4", "create", 0), (7, "user_3", "order_4", "pay", 900000)]
+    rows = [(0, "ana", "x1", "create", 0), (1, "ben", "x2", "create", 5000), (2, "cy", "x3", "create", 7000),
+            (3, "cy", "x3", "cancel", 9000), (4, "ana", "x1", "pay", 899_999), (5, "ben", "x2", "pay", 905_000)]
     folder = write_tables(spark, str(tmp_path), {"order_events": rows})
     got = collect(joined.order_pay_timeout_detect(spark, folder), "order_id", "status", "deadline_ms")
-    assert got == [("order_1", "paid", 901000), ("order_2", "timeout", 902000),
-                   ("order_3", "paid", 1500000), ("order_4", "timeout", 900000)]
+    assert got == [("x1", "paid", 900_000), ("x2", "timeout", 905_000), ("x3", "timeout", 907_000)]
 
 
 def test_payment_reconcile_sample(spark, tmp_path):
-    app = [(0, "order-1", "app", 1000), (1, "order-2", "app", 2000)]
-    gw = [(0, "order-1", "third-party", "success", 3000), (1, "order-3", "third-party", "success", 4000)]
+    app = [(0, "p7", "web", 10000), (1, "p8", "app", 20000)]
+    gw = [(0, "p5", "third-party", "success", 1000), (1, "p8", "third-party", "success", 24000)]
     folder = write_tables(spark, str(tmp_path), {"app_payments": app, "gateway_payments": gw})
     got = collect(joined.payment_reconcile(spark, folder), "order_id", "side", "status")
-    assert got == [("order-1", "app", "matched"), ("order-1", "gateway", "matched"),
-                   ("order-2", "app", "app_only"), ("order-3", "gateway", "gateway_only")]
+    assert got == [("p5", "gateway", "gateway_only"), ("p7", "app", "app_only"),
+                   ("p8", "app", "matched"), ("p8", "gateway", "matched")]
+
+
+def test_trailing_fields_are_dropped_before_trimming(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), {"click_lines": [
+        (0, "f", "nora,./toys,1000, "), (1, "f", "nora, ./toys ,1000,,"), (2, "f", " nora,./maps,7")]})
+    assert collect(io.click_file_ingest(spark, folder), "line_id", "user", "url", "ts_ms") == [
+        (1, "nora", "./toys", 1000), (2, "nora", "./maps", 7)]
+    assert collect(io.click_file_quarantine(spark, folder), "line_id", "reason") == [(0, "fields: 4")]
+
+
+def test_carriage_returns_stay_in_their_line(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), {
+        "click_events": clicks_rows([("u", "./a\rb", 0)]), "click_lines": [(0, "f", "u,./a\rb,0")]})
+    want = "Event{user='u', url='./a\rb', timestamp=1970-01-01 00:00:00.0}"
+    assert [r.line for r in io.sink_text(spark, folder).collect()] == [want]
+    assert [r.line for r in io.kafka_clicks_to_rolling_files(spark, folder).collect()] == [want]
+
+
+def test_streamed_table_of_several_files(spark, tmp_path):
+    lines = spark.createDataFrame([(i, "red fox") for i in range(40)], "line_id long, value string")
+    lines.repartition(4).write.parquet(str(tmp_path / "word_lines.parquet"))
+    assert collect(io.word_count_stream(spark, str(tmp_path)), "word", "cnt") == [("fox", 40), ("red", 40)]
+
+
+def test_long_runs_of_blanks_take_linear_time(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), {"word_lines": [(0, "a" + " " * 100_000 + "b   ")]})
+    assert collect(basic.word_count_batch(spark, folder), "word", "cnt") == [("", 99_999), ("a", 1), ("b", 1)]
 
 
 def test_late_data_classification(spark, tmp_path):
@@ -202,11 +214,11 @@ def test_event_time_timers(spark, tmp_path):
 
 def test_word_count_java_split_rules(spark, tmp_path):
     # made-up lines covering doubled, leading and trailing blanks, empty and blank lines
-    lines = [(0, "hello world"), (1, "hello flink"), (2, "hello spark"), (3, " a  b "), (4, ""), (5, "   "),
+    lines = [(0, "red fox"), (1, "red hen"), (2, "red owl"), (3, " a  b "), (4, ""), (5, "   "),
              (6, "tab\there")]
     folder = write_tables(spark, str(tmp_path), {"word_lines": lines})
     got = dict(collect(basic.word_count_batch(spark, folder), "word", "cnt"))
-    assert got == {"hello": 3, "world": 1, "flink": 1, "spark": 1, "": 3, "a": 1, "b": 1, "tab\there": 1}
+    assert got == {"red": 3, "fox": 1, "hen": 1, "owl": 1, "": 3, "a": 1, "b": 1, "tab\there": 1}
 
 
 def test_split_table_function_in_sql_matches_builtin(spark, sample):
@@ -274,4 +286,4 @@ def test_hash_writer_leaves_latest_url(spark, sample, tmp_path):
     store = {}
     for line in target.read_text().splitlines():
         store.update(json.loads(line)["mapping"])
-    assert store == {"Mary": "./home", "Alice": "./cart", "Bob": "./cart"}
+    assert store == {"nora": "./toys", "ivo": "./maps", "pia": "./maps"}
