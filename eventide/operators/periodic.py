@@ -1,16 +1,16 @@
 """The periodic report, computed in parallel pieces of time.
 
-Per key, rows in (ts, seq) order: the first row is an anchor with report time
+Per key, rows in time order: the first row is an anchor with report time
 T = ts + interval; the report counts the key's rows with ts <= T; the next
-anchor is the first row with ts > T.  Each anchor depends on the one before, so
+anchor is the first row with ts > T.  Only distinct times and their counts matter,
+so rows are first counted per key and time.  Each anchor depends on the one before, so
 a key that is active without pause forms one long chain.  The chain is cut at
 fixed pieces of time instead:
 
 1. Piece summaries.  A piece starting at B is entered either "fresh" (its first
    row is an anchor) or with a pending report time T_in in [B, B + interval).
-   Which row becomes the first anchor depends only on how many of the piece's
-   rows are <= T_in, so there are at most (rows in the first interval of the
-   piece) + 1 entry classes.  For all of them at once, numpy advances the
+   Which time becomes the first anchor depends only on how many of the piece's
+   times are <= T_in, so there are at most ``interval`` + 1 entry classes.  For all of them at once, numpy advances the
    chains through the piece and records where each one exits.
 2. Stitching.  Per key, a pass over its pieces (one small row each) follows
    the actual entry from piece to piece, emitting the reports that fall at
@@ -42,12 +42,14 @@ def _group_slices(batches: Iterator[pd.DataFrame], cols: list[str], fields: list
 
     Works on whole Arrow batches; a group cut by a batch end is carried over.
     """
-    carry = None
+    held: list[pd.DataFrame] = []
     for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
+        if held and all(held[0][c].iloc[0] == pdf[c].iloc[-1] for c in cols):
+            held.append(pdf)                # the whole batch belongs to the group held back
+            continue
+        pdf = pd.concat([*held, pdf], ignore_index=True)
         keys = [pdf[c].to_numpy() for c in cols]
         change = np.zeros(len(pdf), dtype=bool)
         change[0] = True
@@ -57,9 +59,10 @@ def _group_slices(batches: Iterator[pd.DataFrame], cols: list[str], fields: list
         arrays = {f: pdf[f].to_numpy() for f in fields}
         for a, b in zip(bounds[:-2], bounds[1:-1]):
             yield tuple(k[a] for k in keys), {f: v[a:b] for f, v in arrays.items()}
-        carry = pdf.iloc[bounds[-2]:]
-    if carry is not None and not carry.empty:
-        yield tuple(carry[c].iloc[0] for c in cols), {f: carry[f].to_numpy() for f in fields}
+        held = [pdf.iloc[bounds[-2]:]]
+    if held:
+        last = pd.concat(held, ignore_index=True)
+        yield tuple(last[c].iloc[0] for c in cols), {f: last[f].to_numpy() for f in fields}
 
 
 def _per_group(fn, cols: list[str], fields: list[str], out_cols: list[str]):
@@ -99,8 +102,9 @@ def _summaries(width: int, interval: int):
         hi = int(np.searchsorted(ts, b + interval - 1, side="right"))
         idx = np.arange(lo, hi + 1)
         exits = _chains(ts, np.concatenate([[0], idx]), interval)
-        before = np.where(idx > 0, n[np.maximum(idx - 1, 0)], n[0] - 1)
-        pv = np.concatenate([[n[0] - 1], before])
+        earlier = n[0] - int(arrays["_own"][0])
+        before = np.where(idx > 0, n[np.maximum(idx - 1, 0)], earlier)
+        pv = np.concatenate([[earlier], before])
         return [(user, int(p), b, len(ts), int(n[-1]), lo, ts[lo:hi].tolist(), pv.tolist(), exits.tolist())]
     return summarise
 
@@ -150,19 +154,17 @@ def _piece_reports(interval: int):
 
 
 def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000, ts: str = "ts_ms",
-                    seq: str = "seq", piece_width: int | None = None) -> DataFrame:
+                    piece_width: int | None = None) -> DataFrame:
     """Each key's lifetime row count reported ``interval`` ms after its first unreported row."""
     width = piece_width or time_piece(df)
     if width < interval:
         raise ValueError("pieces must be at least one report interval long")
-    piece = piece_of(ts, width)
-    counted = keyed_running(df.select(key, ts, seq), [key], F.struct(ts, seq), piece, [Spec("n", "count")])
-    rows = counted.select(key, piece.alias("_p"), F.col(ts).alias("ts_ms"), "n")
-    # the rows feed both the summaries and the reports: materialise them once
-    rows = rows.checkpoint(eager=True)
-    by_piece = rows.repartition(key, "_p").sortWithinPartitions(key, "_p", "ts_ms", "n")
+    times = df.groupBy(key, F.col(ts).alias("ts_ms")).agg(F.count(F.lit(1)).alias("_own"))
+    piece = piece_of("ts_ms", width)
+    rows = keyed_running(times, [key], F.col("ts_ms"), piece, [Spec("n", "sum", "_own")]).withColumn("_p", piece)
+    by_piece = rows.repartition(key, "_p").sortWithinPartitions(key, "_p", "ts_ms")
     summary = by_piece.mapInPandas(
-        _per_group(_summaries(width, interval), [key, "_p"], ["ts_ms", "n"], [key] + _SUMMARY_COLS),
+        _per_group(_summaries(width, interval), [key, "_p"], ["ts_ms", "n", "_own"], [key] + _SUMMARY_COLS),
         f"{key} string, " + _SUMMARY)
     plan_cols = [key, "_kind", "_p", "_start", "report_ts_ms", "pv"]
     plan = (summary.repartition(key).sortWithinPartitions(key, "_p")
@@ -171,7 +173,7 @@ def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000, ts
     starts = plan.where(F.col("_kind") == "start").select(key, "_p", "_start")
     boundary = plan.where(F.col("_kind") == "report").select(key, "report_ts_ms", "pv")
     seeded = (rows.join(starts, [key, "_p"]).repartition(key, "_p")
-                  .sortWithinPartitions(key, "_p", "ts_ms", "n"))
+                  .sortWithinPartitions(key, "_p", "ts_ms"))
     inner = seeded.mapInPandas(
         _per_group(_piece_reports(interval), [key, "_p"], ["ts_ms", "n", "_start"], [key, "report_ts_ms", "pv"]),
         f"{key} string, report_ts_ms long, pv long")

@@ -187,37 +187,31 @@ FROM click_events WHERE user IS NOT NULL
 def over_range_agg(spark: SparkSession, base: str, span: int = 3_600_000) -> DataFrame:
     """Per click, count, minimum and truncated mean of the user's click times in the trailing hour.
 
-    Each distinct click adds a probe at ``ts - span`` that sorts before rows
-    of equal time.  One running scan of the rows and probes (in time order,
-    split into pieces so a busy user is spread over tasks) gives, at a probe,
-    the number and sum of the user's clicks before the frame and, at a click,
-    its rank; the frame's count and sum follow by difference from the last
-    click of equal time, and its minimum is the click ranked just after the
-    probe's count.  Sums are exact decimals: a long could overflow for a user
-    with billions of clicks.
+    Clicks are first counted per user and time.  Time is cut into pieces as long as the frame, so
+    a frame holds the start of its own piece and the end of the piece before.  The times of the
+    piece before are moved up by ``span``: those at or after a click's own time are then in its
+    frame.  Both parts are running values of one piece.  Sums are exact decimals: a long could
+    overflow for a user with billions of clicks.
     """
     c = _users(spark, base).select("seq", "user", "ts_ms")
-    rows = c.select("user", "ts_ms", F.lit(1).alias("_kind"), F.col("seq").alias("_id"))
-    lows = c.select("user", "seq", "ts_ms").distinct().select(
-        "user", (F.col("ts_ms") - F.lit(span)).alias("ts_ms"), F.lit(0).alias("_kind"), F.col("seq").alias("_id"))
-    real = F.col("_kind") == 1
-    scan = keyed_running(rows.unionByName(lows), ["user"], F.struct("ts_ms", "_kind", "_id"),
-                         piece_of("ts_ms", time_piece(c)),
-                         [Spec("_c", "sum", F.when(real, 1).otherwise(0)),
-                          Spec("_s", "sum", F.when(real, F.col("ts_ms").cast("decimal(38,0)")).otherwise(0))])
-    clicks = scan.where(real)
-    same_time = Window.partitionBy("user", "ts_ms")
-    upto = (clicks.select("user", F.col("_id").alias("seq"), F.max("_c").over(same_time).alias("_c1"),
-                          F.max("_s").over(same_time).alias("_s1")).distinct())
-    ranked = clicks.select("user", F.col("_c").alias("_rank"), F.col("ts_ms").alias("min_ts_1h"))
-    probes = scan.where(~real).select("user", F.col("_id").alias("seq"), F.col("_c").alias("_c0"),
-                                      F.col("_s").alias("_s0"))
-    probes = probes.join(ranked, (probes["user"] == ranked["user"]) & (ranked["_rank"] == probes["_c0"] + 1)) \
-                   .drop(ranked["user"])
-    per_key = probes.join(upto, ["user", "seq"])
-    res = per_key.select("user", "seq", (F.col("_c1") - F.col("_c0")).cast("long").alias("cnt_1h"), "min_ts_1h",
-                         F.expr("(_s1 - _s0) div (_c1 - _c0)").cast("long").alias("avg_ts_1h"))
-    return c.join(res, ["user", "seq"]).select("seq", "user", "ts_ms", "cnt_1h", "min_ts_1h", "avg_ts_1h")
+    times = c.groupBy("user", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
+    moved = times.select("user", "ts_ms", "n", F.explode(F.array(F.lit(0), F.lit(span))).alias("by"))
+    moved = moved.withColumn("at", F.col("ts_ms") + F.col("by")).withColumn("piece", piece_of("at", span))
+    piece = Window.partitionBy("user", "piece")
+    here, before = F.col("by") == 0, F.col("by") > 0
+    upto = piece.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    since = piece.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+    total = F.col("ts_ms").cast("decimal(38,0)") * F.col("n")
+
+    def both(of, value):
+        return of(F.when(here, value)).over(upto), of(F.when(before, value)).over(since)
+
+    counts, sums, lows = both(F.sum, F.col("n")), both(F.sum, total), both(F.min, F.col("ts_ms"))
+    frames = moved.select("user", "ts_ms", "by", (counts[0] + F.coalesce(counts[1], F.lit(0))).alias("cnt_1h"),
+                          F.least(*lows).alias("min_ts_1h"),
+                          (sums[0] + F.coalesce(sums[1], F.lit(0))).alias("sum")).where(here)
+    frames = frames.select("user", "ts_ms", "cnt_1h", "min_ts_1h", F.expr("sum div cnt_1h").cast("long").alias("avg_ts_1h"))
+    return c.join(frames, ["user", "ts_ms"]).select("seq", "user", "ts_ms", "cnt_1h", "min_ts_1h", "avg_ts_1h")
 
 
 OVER_RANGE_AGG_SQL = """
