@@ -1,62 +1,81 @@
 """A user-defined source that reads an event log in parallel ranges, batch or streaming.
 
-The log is a set of Parquet files.  The source plans its input from file
-footers only: every row group is cut into ranges of at most
-``rowsPerPartition`` rows, and each range is one task.  As a stream, the offset
-is the number of ranges handed out so far, so a restarted query resumes from
-its checkpointed offset with no gap and no repeat.
+The log is a folder of Parquet files, each complete once it is visible.  A task reads
+neighbouring row groups of one file, about ``rowsPerPartition`` rows, so every row group is
+read once.  As a stream, the offset is the set of files handed out so far.  A file that
+arrives later counts as new wherever its name sorts, and a restarted query goes on with no
+gap and no repeat.
+
+``maxFilesPerBatch`` limits a batch.  A restarted source is not told how far its query came,
+so the limit needs ``progressPath``, a shared folder where the source notes what it handed out.
 """
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 
 EVENT_LOG_SCHEMA = "seq long, user string, url string, ts_ms long, arrival_ms long"
+_COLUMNS = [c.strip().split(" ")[0] for c in EVENT_LOG_SCHEMA.split(",")]
 
 
 class LogRange(InputPartition):
-    """Rows ``[start, stop)`` of one row group of one file."""
+    """Row groups ``[start, stop)`` of one file of the log at ``root``."""
+
+    def __init__(self, root: str, file: str, start: int, stop: int):
+        self.root, self.file, self.start, self.stop = root, file, start, stop
+
+
+def _file_system(path: str):
+    import pyarrow.fs as pafs
 
-    def __init__(self, path: str, group: int, start: int, stop: int):
-        self.path, self.group, self.start, self.stop = path, group, start, stop
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
-def _files(path: str) -> list[str]:
+def _files(path: str, suffix: str = ".parquet") -> list[str]:
     import pyarrow.fs as pafs
 
-    fs, root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.File:
+    fs, root = _file_system(path)
+    if fs.get_file_info(root).type == pafs.FileType.File:
         return [root]
-    sel = pafs.FileSelector(root, recursive=True)
-    return sorted(i.path for i in fs.get_file_info(sel)
-                  if i.type == pafs.FileType.File and i.path.endswith(".parquet"))
+    found = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
+    return sorted(i.path for i in found if i.type == pafs.FileType.File and i.path.endswith(suffix))
 
 
-def plan_ranges(path: str, rows_per_partition: int) -> list[LogRange]:
-    """All ranges of the log, in log order, from the file footers."""
+def plan_ranges(path: str, files: list[str], rows_per_partition: int) -> list[LogRange]:
+    """Ranges of whole row groups that cover ``files``, from their footers."""
     import pyarrow.parquet as pq
 
+    fs, _ = _file_system(path)
+
+    def group_sizes(file: str) -> list[int]:
+        with pq.ParquetFile(file, filesystem=fs) as log:
+            return [log.metadata.row_group(g).num_rows for g in range(log.metadata.num_row_groups)]
+
     out = []
-    for f in _files(path):
-        meta = pq.ParquetFile(f).metadata
-        for g in range(meta.num_row_groups):
-            n = meta.row_group(g).num_rows
-            for s in range(0, n, rows_per_partition):
-                out.append(LogRange(f, g, s, min(n, s + rows_per_partition)))
+    with ThreadPoolExecutor(32) as pool:
+        for file, sizes in zip(files, pool.map(group_sizes, files)):
+            start = rows = 0
+            for g, size in enumerate(sizes):
+                if g > start and rows + size > rows_per_partition:
+                    out.append(LogRange(path, file, start, g))
+                    start, rows = g, 0
+                rows += size
+            if sizes:
+                out.append(LogRange(path, file, start, len(sizes)))
     return out
 
 
-def _read_range(part: LogRange, columns: list[str]):
+def _read_range(part: LogRange):
     import pyarrow.parquet as pq
 
-    table = pq.ParquetFile(part.path).read_row_group(part.group, columns=columns)
-    for batch in table.slice(part.start, part.stop - part.start).to_batches():
-        yield batch
-
-
-_COLUMNS = [c.strip().split(" ")[0] for c in EVENT_LOG_SCHEMA.split(",")]
+    fs, _ = _file_system(part.root)
+    with pq.ParquetFile(part.file, filesystem=fs) as log:
+        for batch in log.iter_batches(row_groups=range(part.start, part.stop), columns=_COLUMNS, use_threads=False):
+            yield batch.select(_COLUMNS)
 
 
 class EventLogReader(DataSourceReader):
@@ -65,45 +84,45 @@ class EventLogReader(DataSourceReader):
         self.rows = int(options.get("rowsPerPartition", 1 << 20))
 
     def partitions(self):
-        return plan_ranges(self.path, self.rows)
+        return plan_ranges(self.path, _files(self.path), self.rows)
 
     def read(self, partition: LogRange):
-        yield from _read_range(partition, _COLUMNS)
+        yield from _read_range(partition)
 
 
 class EventLogStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.rows = int(options.get("rowsPerPartition", 1 << 20))
-        self.per_batch = int(options.get("maxRangesPerBatch", 0))
-        self._ranges = None
-        self._handed = 0
-
-    def _all(self) -> list[LogRange]:
-        if self._ranges is None:
-            self._ranges = plan_ranges(self.path, self.rows)
-        return self._ranges
+        self.per_batch = int(options.get("maxFilesPerBatch", 0))
+        self.progress = options.get("progressPath")
+        if self.per_batch and not self.progress:
+            raise ValueError("maxFilesPerBatch needs progressPath, a shared folder")
 
     def initialOffset(self) -> dict:
-        return {"range": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        # files appended to the log sort after the existing ones, so earlier
-        # range numbers stay valid when the plan is refreshed
-        self._ranges = plan_ranges(self.path, self.rows)
-        total = len(self._ranges)
-        if self.per_batch:
-            self._handed = min(total, self._handed + self.per_batch)
-            return {"range": self._handed}
-        return {"range": total}
+        files = _files(self.path)
+        if not self.per_batch:
+            return {"files": files}
+        fs, folder = _file_system(self.progress)
+        notes = _files(self.progress, ".json")
+        handed = json.loads(fs.open_input_stream(notes[-1]).read()) if notes else []
+        new = sorted(set(files) - set(handed))[:self.per_batch]
+        if new:
+            # noted before the query learns of it: after a crash a batch can be larger, but none is skipped
+            handed = sorted(handed + new)
+            fs.create_dir(folder, recursive=True)
+            with fs.open_output_stream(f"{folder}/{len(handed):012d}.json") as note:
+                note.write(json.dumps(handed).encode())
+        return {"files": handed}
 
     def partitions(self, start: dict, end: dict):
-        ranges = self._all()
-        self._handed = max(self._handed, end["range"])
-        return ranges[start["range"]:end["range"]]
+        return plan_ranges(self.path, sorted(set(end["files"]) - set(start["files"])), self.rows)
 
     def read(self, partition: LogRange):
-        yield from _read_range(partition, _COLUMNS)
+        yield from _read_range(partition)
 
     def commit(self, end: dict) -> None:
         pass

@@ -81,19 +81,23 @@ def test_top_n_stream_equals_batch_on_ordered_input(spark, data_root, tmp_path):
     assert got == exp
 
 
-def test_event_log_stream_resumes_without_gaps_or_repeats(spark, data_root, tmp_path):
+@pytest.mark.parametrize("limited", [False, True])
+def test_event_log_stream_reads_each_row_once_when_a_new_file_sorts_first(spark, data_root, tmp_path, limited):
     clicks = spark.read.parquet(f"{data_root}/sf0.001/click_events.parquet")
     log = tmp_path / "log"
     log.mkdir()
     pdf = clicks.toPandas()
-    third = len(pdf) // 3
-    pdf.iloc[:2 * third].to_parquet(log / "part-000.parquet", index=False, row_group_size=500)
+    quarter = len(pdf) // 4
+    for i in (1, 2, 3):
+        pdf.iloc[i * quarter:(i + 1) * quarter if i < 3 else None].to_parquet(
+            log / f"part-00{i}.parquet", index=False, row_group_size=500)
     eventlog.register(spark)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    options = {"maxFilesPerBatch": 1, "progressPath": str(tmp_path / "progress")} if limited else {}
 
     def run():
         stream = (spark.readStream.format("eventlog").option("path", str(log))
-                  .option("rowsPerPartition", 200).load())
+                  .option("rowsPerPartition", 1200).options(**options).load())
         q = (stream.writeStream.option("checkpointLocation", ck)
              .foreachBatch(lambda df, bid: df.withColumn("batch_id", F.lit(bid)).write.mode("append")
                            .parquet(out)).start())
@@ -101,11 +105,22 @@ def test_event_log_stream_resumes_without_gaps_or_repeats(spark, data_root, tmp_
         q.stop()
 
     run()
-    pdf.iloc[2 * third:].to_parquet(log / "part-001.parquet", index=False, row_group_size=500)
+    pdf.iloc[:quarter].to_parquet(log / "part-000.parquet", index=False, row_group_size=500)
     run()
+    got = spark.read.parquet(out)
     cols = ["seq", "user", "url", "ts_ms", "arrival_ms"]
-    got = Counter(tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect())
-    assert got == Counter(tuple(r[c] for c in cols) for r in clicks.collect())
+    assert Counter(tuple(r[c] for c in cols) for r in got.collect()) == \
+        Counter(tuple(r[c] for c in cols) for r in clicks.collect())
+    assert got.select("batch_id").distinct().count() == (4 if limited else 2)
+
+
+def test_event_log_ranges_cover_each_row_group_once(tmp_path):
+    import pandas as pd
+
+    file = str(tmp_path / "log.parquet")
+    pd.DataFrame({"seq": range(2600)}).to_parquet(file, row_group_size=500)
+    assert [(r.start, r.stop) for r in eventlog.plan_ranges(file, [file], 1200)] == [(0, 2), (2, 4), (4, 6)]
+    assert [(r.start, r.stop) for r in eventlog.plan_ranges(file, [file], 10)] == [(i, i + 1) for i in range(6)]
 
 
 def test_running_count_stream_equals_batch_across_restart(spark, data_root, tmp_path):
