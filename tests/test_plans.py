@@ -74,3 +74,8 @@ def test_single_partition_steps_only_on_summaries(spark, base, name):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1].strip().lstrip("+-: ")
             assert child.startswith(SINGLE_TASK_OK), (name, child)
+
+
+def test_trailing_hour_reads_its_clicks_twice_at_most(spark, base):
+    # once to count them per user and time, once to join the frames back
+    assert plan(running.over_range_agg(spark, base)).count("FileScan parquet") <= 2
