@@ -4,9 +4,10 @@ Windows are half-open ``[start, end)`` and aligned to epoch 0.  Window bounds
 are computed with integer arithmetic on the ``long`` time column, which keeps
 the plans inside code generation and makes bounds exact.
 
-Sliding and cumulating windows never multiply raw rows: rows are first counted
+The sliding and cumulating counts here do not multiply raw rows: rows are first counted
 per *pane* (the greatest common step), and only the small per-pane counts are
-fanned out to the windows that contain them.
+fanned out to the windows that contain them.  The sliding ranking in ``plans.windowed``
+does place each row in all its windows, since lateness is decided per row and window.
 """
 
 from __future__ import annotations
