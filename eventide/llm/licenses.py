@@ -1,6 +1,8 @@
-"""Licence notices in documents.
+"""Licence notices and licence texts in documents.
 
-A document's five-word shingles are read in overlapping windows.  MinHash samples of a window that
+``license_notices.tsv`` has the wordings by which texts state their licence, and
+``license_texts`` the licences themselves.  A document's five-word shingles (shorter ones for
+shorter wordings) are read in overlapping windows.  MinHash samples of a window that
 equal those of a template retrieve the template; the shingles of the window then tell exactly how
 much of the template it holds.  A window is at most four times as long as its template, so
 with ``BANDS`` bands of one sample a window that holds three quarters of a template is missed
@@ -9,7 +11,9 @@ about once in 100,000 times.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +22,30 @@ from pyspark.sql import DataFrame
 from eventide.llm.texts import ALPHANUMERIC, blocks, constants, shingles, span_hashes, word_spans
 
 BANDS = 72
-# Notices by which texts state their licence, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-
-
-def _shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+# Ends the names of whole licence texts; without it they are SPDX identifiers.
+TEXT = "-text"
+
+
+def known_licenses() -> dict[str, list[str]]:
+    """The wordings of every notice and licence text by name."""
+    found = defaultdict(list)
+    folder = files("eventide.llm")
+    for line in (folder / "license_notices.tsv").read_text("utf-8").splitlines():
+        name, wording = line.split("\t")
+        found[name].append(wording)
+    for file in (folder / "license_texts").iterdir():
+        found[file.name.removesuffix(".txt") + TEXT].append(file.read_text("utf-8"))
+    return dict(found)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, cuts = word_spans(data, offsets, ALPHANUMERIC)
-    return shingles(span_hashes(data, starts, ends), cuts, words)
+    return span_hashes(data, starts, ends), cuts
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def _samples(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -48,49 +57,100 @@ def _samples(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 class Templates:
-    """Templates by window size, with their shingles and samples."""
-
-    def __init__(self, texts: dict[str, str], words: int):
-        self.words = words
-        self.sizes: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
-        for name, text in sorted(texts.items()):
-            for _, _, data, offsets in blocks(pa.array([text])):
-                own = np.unique(_shingles(data, offsets, words)[0])
-                if len(own):
-                    step = 1 << (len(own) - 1).bit_length()
-                    self.sizes.setdefault(step, []).append((name, own, _samples(own, np.zeros(1, np.int64))[0]))
+    """Templates by shingle length and window size, with their shingles and samples."""
+
+    def __init__(self, texts: dict[str, str | list[str]], words: int):
+        self.sizes: dict[int, dict[int, list[tuple[str, np.ndarray]]]] = {}
+        for name, wordings in sorted(texts.items()):
+            for text in [wordings] if isinstance(wordings, str) else wordings:
+                for _, _, data, offsets in blocks(pa.array([text])):
+                    hashes, cuts = _words(data, offsets)
+                    length = min(words, len(hashes))
+                    if length:
+                        own = np.unique(shingles(hashes, cuts, length)[0])
+                        step = 1 << (len(own) - 1).bit_length()
+                        self.sizes.setdefault(length, {}).setdefault(step, []).append((name, own))
+        self.shingles = {length: np.unique(np.concatenate([own for group in sizes.values() for _, own in group]))
+                         for length, sizes in self.sizes.items()}
+        self.samples = {(length, step): np.concatenate([_samples(own, np.zeros(1, np.int64)) for _, own in group])
+                        for length, sizes in self.sizes.items() for step, group in sizes.items()}
 
     def find(self, data: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, str, float]]:
         """(text, template, share of its shingles) for the fullest window of each pair."""
-        hashes, cuts = _shingles(data, offsets, self.words)
-        if not len(hashes):
-            return
+        words, word_cuts = _words(data, offsets)
         best: dict[tuple[int, str], float] = {}
-        for step, templates in self.sizes.items():
-            counts = -(-np.diff(cuts) // step)
-            rows = np.repeat(np.arange(len(counts)), counts)
-            begins = cuts[rows] + step * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
-            samples = _samples(hashes, begins)
-            joined = np.flatnonzero(rows[1:] == rows[:-1])
-            samples[joined] = np.minimum(samples[joined], samples[joined + 1])
-            ends = np.minimum(begins + 2 * step, cuts[rows + 1])
-            for name, own, wanted in templates:
-                for i in np.flatnonzero((samples == wanted).any(axis=1)):
-                    share = np.isin(own, hashes[begins[i]:ends[i]]).mean()
-                    key = (int(rows[i]), name)
-                    if share >= least and share > best.get(key, 0):
-                        best[key] = float(share)
+        for length, sizes in self.sizes.items():
+            hashes, cuts = shingles(words, word_cuts, length)
+            # texts without any shingle of a template are done
+            hits = np.flatnonzero(_among(hashes, self.shingles[length]))
+            texts = np.unique(np.searchsorted(cuts, hits, side="right") - 1)
+            if not len(texts):
+                continue
+            hashes = np.concatenate([hashes[cuts[i]:cuts[i + 1]] for i in texts])
+            cuts = np.concatenate([[0], np.cumsum(np.diff(cuts)[texts])])
+            found: dict[int, dict[tuple[int, int], tuple[str, float, np.ndarray]]] = defaultdict(dict)
+            for step, group in sizes.items():
+                for row, i, held in self._windows(hashes, cuts, length, step):
+                    name, own = group[i]
+                    share = len(held) / len(own)
+                    if share >= least and share > found[row].get((step, i), ("", 0))[1]:
+                        found[row][step, i] = name, share, held
+            for row, matches in found.items():
+                for name, share in _explained(list(matches.values())):
+                    key = (int(texts[row]), name)
+                    best[key] = max(share, best.get(key, 0))
         yield from ((row, name, share) for (row, name), share in sorted(best.items()))
 
+    def _windows(self, hashes: np.ndarray, cuts: np.ndarray, length: int, step: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(text, template, shingles of the template in the window) for windows that resemble a template."""
+        group = self.sizes[length][step]
+        if step == 1:
+            # a single shingle is its own sample
+            single = np.concatenate([own for _, own in group])
+            order = np.argsort(single, kind="stable")
+            hits = np.flatnonzero(_among(hashes, single[order]))
+            for row, value in set(zip((np.searchsorted(cuts, hits, side="right") - 1).tolist(), hashes[hits].tolist())):
+                for i in np.flatnonzero(single == np.uint64(value)):
+                    yield row, int(i), group[i][1]
+            return
+        counts = -(-np.diff(cuts) // step)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        begins = cuts[rows] + step * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
+        samples = _samples(hashes, begins)
+        joined = np.flatnonzero(rows[1:] == rows[:-1])
+        samples[joined] = np.minimum(samples[joined], samples[joined + 1])
+        ends = np.minimum(begins + 2 * step, cuts[rows + 1])
+        wanted = self.samples[length, step]
+        alike = np.zeros(len(rows), bool)
+        for band in range(BANDS):
+            alike |= _among(samples[:, band], np.sort(wanted[:, band]))
+        for w in np.flatnonzero(alike):
+            window = np.unique(hashes[begins[w]:ends[w]])
+            for i in np.flatnonzero((wanted == samples[w]).any(axis=1)):
+                own = group[i][1]
+                yield int(rows[w]), int(i), own[_among(own, window)]
+
+
+def _explained(matches: list[tuple[str, float, np.ndarray]]) -> Iterator[tuple[str, float]]:
+    """The matches of one text without those that are only part of another licence's match.
+
+    Licences share most of their words with other versions of themselves: a notice of version 2 also
+    holds four fifths of that of version 3.
+    """
+    for name, share, held in matches:
+        if not any(len(other) > len(held) and name.removesuffix(TEXT) != rival.removesuffix(TEXT) and _among(held, other).all()
+                   for rival, _, other in matches):
+            yield name, share
+
 
-def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, words: int = 5,
+def license_notices(docs: DataFrame, templates: dict[str, str | list[str]] | None = None, words: int = 5,
                     least: float = 0.75) -> DataFrame:
     """(doc_id, license, containment) for every template of which a document holds at least ``least``.
 
-    ``templates`` maps names to notices, by default ``NOTICES``; words are compared without case
-    and punctuation.  Null and empty texts hold none; repeated rows give repeated results.
+    ``templates`` maps names to a wording or several, by default ``known_licenses()``; of several the
+    fullest counts.  Words are compared without case and punctuation.  Null and empty texts hold none; repeated rows give repeated results.
     """
-    known = Templates(NOTICES if templates is None else templates, words)
+    known = Templates(known_licenses() if templates is None else templates, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.llm import near_dedup, repeated_passages
 from eventide.llm.decontamination import benchmark_overlap, without_benchmark
 from eventide.llm.exact_dedup import exact_copies, without_copies
-from eventide.llm.licenses import license_notices
+from eventide.llm.licenses import known_licenses, license_notices
 from eventide.llm.line_dedup import LineRuns, drop_common_lines, drop_lines
 from eventide.llm.near_dedup import near_duplicates, without_near_copies
 from eventide.llm.packing import _places, sequence_cuts
@@ -203,6 +203,24 @@ def test_license_notices(spark):
     assert got == {(1, "Apache-2.0", 1.0), (4, "MIT", 1.0)}
 
 
+def test_licenses_are_known_by_text_header_and_several_wordings(spark):
+    texts = {name: wordings[-1] for name, wordings in known_licenses().items() if name.endswith("-text")}
+    assert {"GPL-1.0-text", "GPL-2.0-text", "LGPL-2.1-text", "GFDL-1.3-text", "CC0-1.0-text", "MPL-1.1-text"} <= set(texts)
+    header = """# This program is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation; either version 2 of the License, or
+        # (at your option) any later version."""
+    rows = [(i, f"{prose(i, 300)}\n{text}\n{prose(i + 50, 300)}") for i, text in enumerate(texts.values())]
+    rows += [(100, header), (101, "Licensed under the MIT License."), (102, f"{prose(7, 9)}. All rights reserved."),
+             (103, "licensed under the GNU General Public License, version 2"), (104, "All rights are reserved")]
+    got = defaultdict(set)
+    for r in license_notices(table(spark, rows)).collect():
+        got[r.doc_id].add(r.license)
+    for i, name in enumerate(texts):
+        assert {x for x in got[i] if x.endswith("-text")} == {name}
+    assert [got[i] for i in range(100, 105)] == [{"GPL-2.0"}, {"MIT"}, {"all-rights-reserved"}, {"GPL-2.0"}, set()]
+
+
 def test_replies_follow_quotations(spark):
     # an invented conversation
     rows = [(1, 0, "a", "Shall we meet?\nBring tea."), (1, 1, "b", "> bring  tea.\nWhich one?"), (1, 2, "c", "> Shall we meet?\nYes."),
