@@ -4,8 +4,10 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by patt
 Words that stand near such an entity can reveal it as well.  How much they do is
 estimated from the whole corpus: for an entity that occurs in ``n`` of ``N`` documents, knowing
 it is worth ``log(N / n)``; a word near it that occurs in ``m`` documents, ``k`` of
-them with the entity close by, tells ``log(k * N / (n * m))`` of that.  Words that tell at
-least the share ``disclosure``, seen in at least ``support`` documents, are marked too.
+them with the entity close by, tells ``log(q * N / n)`` of that, where ``q`` is how likely
+the entity is in a document with the word.  ``q`` is ``k / m``, drawn towards ``n / N`` by the weight of
+``DOUBT`` documents, so that entities of a single document count as well, but less surely.
+Words that tell at least the share ``disclosure`` are marked too.
 
 Everything runs as DataFrame expressions.  A document is never joined by its text, and
 counts are added up before they are shuffled.
@@ -29,6 +31,8 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TERM = "term"
+# Documents that the overall share of an entity weighs in the estimate for one word.
+DOUBT = 0.5
 # Words on each side of an entity that count as near.
 NEAR = 5
 SPAN = "struct<start: int, rank: int, end: int, kind: string>"
@@ -95,19 +99,20 @@ def _near_words(match: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: F.regexp_like(w, F.lit(r"^\p{L}{3,40}$"))))
 
 
-def _disclosing(near: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
+def _disclosing(near: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
     """(entity, word) pairs in which the word gives the entity away."""
-    pairs = near.groupBy("entity", "word").agg(F.count_distinct("doc_id", "text_hash").alias("k")).where(F.col("k") >= support)
+    pairs = near.groupBy("entity", "word").agg(F.count_distinct("doc_id", "text_hash").alias("k"))
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_hash").alias("n"))
     words = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
              .groupBy("word").agg(F.count("*").alias("m")))
     total = docs.agg(F.count("*").alias("total"))
-    told = F.log(F.col("k") * F.col("total") / (F.col("n") * F.col("m")))
+    share = F.col("n") / F.col("total")
+    told = F.log((F.col("k") + DOUBT * share) / (F.col("m") + DOUBT) / share)
     return (pairs.join(words, "word").join(entities, "entity").join(F.broadcast(total))
             .where(told >= disclosure * F.log((F.col("total") + 1) / F.col("n"))).select("entity", "word"))
 
 
-def personal_data(docs: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_hash, ``base`` and ``spans``.
 
     Both are arrays of (start, rank, end, kind), sorted; ``base`` has the matches of the patterns,
@@ -128,7 +133,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.9, support: int = 3) ->
         entities.alias("entities")))
     near = (base.select("doc_id", "text_hash", F.explode("entities").alias("e"))
             .select("doc_id", "text_hash", "e.entity", F.explode("e.words").alias("word")))
-    words = (near.join(_disclosing(near, docs, disclosure, support), ["entity", "word"])
+    words = (near.join(_disclosing(near, docs, disclosure), ["entity", "word"])
              .groupBy("doc_id", "text_hash").agg(F.collect_set("word").alias("words")))
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))

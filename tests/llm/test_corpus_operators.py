@@ -196,6 +196,21 @@ def test_personal_data(spark):
     assert "zorblat" not in clean and "<email>" in clean and clean.endswith(prose(0, 30))
 
 
+def marked(spark, rows):
+    """The revealing words per document, in lower case."""
+    found = personal_data(table(spark, rows)).select("doc_id", "spans").collect()
+    texts = dict(rows)
+    return {r.doc_id: {texts[r.doc_id][s.start:s.end].lower() for s in r.spans if s.kind == "term"} for r in found}
+
+
+def test_a_word_gives_away_an_entity_that_occurs_once(spark):
+    # names and addresses are invented
+    rows = [(i, f"please write to someone soon {prose(i, 30)}") for i in range(100)]
+    rows += [(100, "please write to Quibbleworth at q@example.com soon"), (101, "please write to Snorvald soon")]
+    got = marked(spark, rows)
+    assert got[100] == {"quibbleworth"} and not any(words for i, words in got.items() if i != 100)
+
+
 def test_license_notices(spark):
     rows = [(1, f"{prose(1, 500)}\nLicensed under the Apache License, Version 2.0. {prose(2, 500)}"), (2, prose(3, 900)),
             (3, None), (4, "released under THE MIT license")]
