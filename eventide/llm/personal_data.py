@@ -1,10 +1,11 @@
 """Personal data in documents, and words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.
-Words that stand near such an entity can reveal it as well.  How much they do is
+Words in the same document can reveal such an entity as well, such as the name at the head of a letter
+with the address at its foot.  How much they do is
 estimated from the whole corpus: for an entity that occurs in ``n`` of ``N`` documents, knowing
-it is worth ``log(N / n)``; a word near it that occurs in ``m`` documents, ``k`` of
-them with the entity close by, tells ``log(q * N / n)`` of that, where ``q`` is how likely
+it is worth ``log(N / n)``; a word that occurs in ``m`` documents, ``k`` of
+them with the entity, tells ``log(q * N / n)`` of that, where ``q`` is how likely
 the entity is in a document with the word.  ``q`` is ``k / m``, drawn towards ``n / N`` by the weight of
 ``DOUBT`` documents, so that entities of a single document count as well, but less surely.
 Words that tell at least the share ``disclosure`` are marked too.
@@ -33,8 +34,6 @@ KINDS = list(PATTERNS)
 TERM = "term"
 # Documents that the overall share of an entity weighs in the estimate for one word.
 DOUBT = 0.5
-# Words on each side of an entity that count as near.
-NEAR = 5
 SPAN = "struct<start: int, rank: int, end: int, kind: string>"
 
 
@@ -58,17 +57,16 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, pattern: Column) -> Column:
-    """All matches as (value, start, end, text before, text after); positions in code points."""
+    """All matches as (value, start, end); positions in code points."""
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
-    empty = F.expr("cast(array() as array<struct<value: string, start: int, end: int, before: string, after: string>>)")
+    empty = F.expr("cast(array() as array<struct<value: string, start: int, end: int>>)")
 
     def add(state: Column, i: Column) -> Column:
-        value, before = F.get(values_column, i), F.get(gaps_column, i)
-        start = state["at"] + F.length(before)
+        value = F.get(values_column, i)
+        start = state["at"] + F.length(F.get(gaps_column, i))
         end = start + F.length(value)
-        found = F.struct(value.alias("value"), start.alias("start"), end.alias("end"), before.alias("before"),
-                         F.get(gaps_column, i + 1).alias("after"))
+        found = F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
     # computed once per text, then read in the loop below
@@ -90,21 +88,17 @@ def _spans(kind: str, found: Column) -> Column:
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
-def _near_words(match: Column) -> Column:
-    """The distinct words of letters that stand close to a match, in lower case."""
-    before = F.filter(F.split(F.substring(match["before"], -200, 200), " "), lambda w: w != "")
-    after = F.filter(F.split(F.substring(match["after"], 1, 200), " "), lambda w: w != "")
-    words = F.concat(F.slice(F.reverse(before), 1, NEAR), F.slice(after, 1, NEAR))
-    words = F.transform(words, lambda w: F.lower(F.regexp_replace(w, r"^\P{L}+|\P{L}++$", "")))
-    return F.array_distinct(F.filter(words, lambda w: F.regexp_like(w, F.lit(r"^\p{L}{3,40}$"))))
+def _words(text: Column) -> Column:
+    """The distinct words of 3 to 40 letters, in lower case, without those inside e-mail addresses."""
+    plain = F.lower(F.regexp_replace(text, F.lit(PATTERNS["email"]), F.lit(" ")))
+    return F.filter(F.array_distinct(F.split(plain, r"\P{L}+")), lambda w: F.length(w).between(3, 40))
 
 
-def _disclosing(near: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
+def _disclosing(pairs: DataFrame, entities: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
     """(entity, word) pairs in which the word gives the entity away."""
-    pairs = near.groupBy("entity", "word").agg(F.count_distinct("doc_id", "text_hash").alias("k"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_hash").alias("n"))
-    words = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-             .groupBy("word").agg(F.count("*").alias("m")))
+    pairs = pairs.groupBy("entity", "word").agg(F.count("*").alias("k"))
+    entities = entities.groupBy("entity").agg(F.count("*").alias("n"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("m"))
     total = docs.agg(F.count("*").alias("total"))
     share = F.col("n") / F.col("total")
     told = F.log((F.col("k") + DOUBT * share) / (F.col("m") + DOUBT) / share)
@@ -126,14 +120,14 @@ def personal_data(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     for kind, pattern in PATTERNS.items():
         found = found.withColumn(kind, F.filter(
             _matches(F.col("text"), F.lit(pattern)), lambda m: _valid(kind, m["value"])))
-    entities = F.concat(*(F.transform(kind, lambda m: F.struct(
-        F.xxhash64(F.lit(kind), F.lower(m["value"])).alias("entity"), _near_words(m).alias("words"))) for kind in KINDS))
+    found = found.withColumn("entities", F.array_distinct(F.concat(*(
+        F.transform(kind, lambda m: F.xxhash64(F.lit(kind), F.lower(m["value"]))) for kind in KINDS))))
     base = saved(found.select(
         "doc_id", "text_hash", F.array_sort(F.concat(*(_spans(kind, F.col(kind)) for kind in KINDS))).alias("base"),
-        entities.alias("entities")))
-    near = (base.select("doc_id", "text_hash", F.explode("entities").alias("e"))
-            .select("doc_id", "text_hash", "e.entity", F.explode("e.words").alias("word")))
-    words = (near.join(_disclosing(near, docs, disclosure), ["entity", "word"])
+        "entities", F.when(F.size("entities") > 0, _words(F.col("text"))).alias("words")))
+    entities = base.select("doc_id", "text_hash", "words", F.explode("entities").alias("entity"))
+    pairs = entities.select("doc_id", "text_hash", "entity", F.explode("words").alias("word"))
+    words = (pairs.join(_disclosing(pairs, entities, docs, disclosure), ["entity", "word"])
              .groupBy("doc_id", "text_hash").agg(F.collect_set("word").alias("words")))
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))

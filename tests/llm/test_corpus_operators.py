@@ -211,6 +211,15 @@ def test_a_word_gives_away_an_entity_that_occurs_once(spark):
     assert got[100] == {"quibbleworth"} and not any(words for i, words in got.items() if i != 100)
 
 
+def test_words_anywhere_in_a_document_give_an_entity_away(spark):
+    # names and addresses are invented
+    rows = [(i, f"dear name phone {prose(i, 30)}") for i in range(100)]
+    rows += [(100, f"Dear Quibbleworth,\n{prose(100, 500)}\nq.zabble@example.com"),
+             (101, f"Name:Snorvald-Grubb\tPlimsy\nphone +1 (202) 555-0101 {prose(101, 30)}")]
+    got = marked(spark, rows)
+    assert got[100] == {"quibbleworth"} and got[101] == {"snorvald", "grubb", "plimsy"}
+
+
 def test_license_notices(spark):
     rows = [(1, f"{prose(1, 500)}\nLicensed under the Apache License, Version 2.0. {prose(2, 500)}"), (2, prose(3, 900)),
             (3, None), (4, "released under THE MIT license")]
