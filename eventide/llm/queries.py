@@ -11,15 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.collocations import collocations
 from eventide.llm.corpus import read_table
 from eventide.llm.decontamination import benchmark_overlap
 from eventide.llm.exact_dedup import digest, exact_copies
+from eventide.llm.lexical_search import ranked_documents
 from eventide.llm.licenses import license_notices
 from eventide.llm.line_dedup import drop_common_lines
 from eventide.llm.near_dedup import near_duplicates
 from eventide.llm.packing import pack
 from eventide.llm.personal_data import KINDS, listed, personal_data
 from eventide.llm.repeated_passages import without_repeats
+from eventide.llm.token_counts import token_counts
 from eventide.llm.toxicity import train
 
 # Files of the table that make up one batch of arriving documents, at least.
@@ -87,3 +90,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices_found(spark: SparkSession, folder: str) -> DataFrame:
     """Which licence notices each document holds, and how much of them."""
     return license_notices(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by shared terms."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best in each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def tokens_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of each document in tokens, and whether it is over 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts(read_table(spark, folder, "documents"), tokenizer)
