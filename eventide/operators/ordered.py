@@ -94,6 +94,22 @@ def stream_prefix(df: DataFrame, order: str, value: Column | str, how: str, out:
     return joined.withColumn(out, res).drop("__pc", "__v", "__in", "__pre")
 
 
+def prefix_max(df: DataFrame, order: Sequence[str], piece: Column, values: dict[str, Column]) -> DataFrame:
+    """Add the maximum of each value over all rows before this one in the order of several columns.
+
+    ``piece`` is a long that never decreases along that order.  Rows that are equal in ``order``
+    are treated as identical copies, of which either may count as the earlier one.
+    """
+    pieces = df.withColumn("__pc", piece)
+    frame = Window.partitionBy("__pc").orderBy(*order).rowsBetween(_UNB, -1)
+    inner = pieces.select("*", *(F.max(v).over(frame).alias(f"__in_{n}") for n, v in values.items()))
+    summary = pieces.groupBy("__pc").agg(*(F.max(v).alias(f"__pre_{n}") for n, v in values.items()))
+    earlier = Window.orderBy("__pc").rowsBetween(_UNB, -1)
+    summary = summary.select("__pc", *(F.max(f"__pre_{n}").over(earlier).alias(f"__pre_{n}") for n in values))
+    return inner.join(summary, "__pc").select(
+        *df.columns, *(F.greatest(f"__in_{n}", f"__pre_{n}").alias(n) for n in values))
+
+
 # --------------------------------------------------------------------------
 # Per-key running aggregates.
 # --------------------------------------------------------------------------
