@@ -8,12 +8,14 @@ code, and for SQL users who call functions by name.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, DecimalType, LongType
 
 
 def _suffix(text: str) -> Callable[[Column], Column]:
@@ -37,25 +39,31 @@ def chain(col: Column, steps: list[Callable[[Column], Column]] | None = None) ->
     return out
 
 
-@pandas_udf(LongType())
-def weighted_avg_udaf(v: pd.Series, w: pd.Series) -> int:
-    """Integer weighted mean of a group, NULL when the weights sum to 0 (exact integers)."""
-    num = sum(int(a) * int(b) for a, b in zip(v, w))
-    den = sum(int(b) for b in w)
-    if den == 0:
+@arrow_udf(ArrayType(DecimalType(38, 0)))
+def weighted_sums(values: pa.Array, weights: pa.Array) -> list[Decimal]:
+    """The sums of value * weight and of the weights over part of a group, without overflow."""
+    values, weights = (x.cast(pa.decimal256(19, 0)) for x in (values, weights))
+    return [pc.sum(pc.multiply(values, weights)).as_py() or Decimal(0), pc.sum(weights).as_py() or Decimal(0)]
+
+
+@arrow_udf(LongType())
+def weighted_avg(parts: pa.Array) -> int | None:
+    """The integer weighted mean over the sums of a group's parts; NULL when the weights sum to 0."""
+    total, weight = (sum(int(x[i]) for x in parts.to_pylist()) for i in (0, 1))
+    if weight == 0:
         return None
-    q = abs(num) // abs(den)
-    return q if (num >= 0) == (den > 0) else -q
+    mean = abs(total) // abs(weight)
+    return mean if (total >= 0) == (weight > 0) else -mean
 
 
-def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg") -> None:
-    """Register the weighted mean as a SQL aggregate ``name(value, weight)``.
+def register_weighted_avg(spark: SparkSession) -> None:
+    """Register a weighted mean for SQL, as two aggregates.
 
-    The registered form gathers each group in one Python worker; jobs over
-    large groups use ``eventide.operators.aggregates.weighted_average``, which
-    Spark aggregates partially.
+    ``weighted_sums(value, weight)`` reduces any part of a group and ``weighted_avg(sums)`` merges
+    the parts, so that a large group can be spread over many tasks.
     """
-    spark.udf.register(name, weighted_avg_udaf)
+    spark.udf.register("weighted_sums", weighted_sums)
+    spark.udf.register("weighted_avg", weighted_avg)
 
 
 class SplitWords:

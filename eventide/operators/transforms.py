@@ -68,9 +68,10 @@ def route_first_match(df: DataFrame, routes: Sequence[tuple[str, Column]], main:
     return df.withColumn(out, expr.otherwise(F.lit(main)) if expr is not None else F.lit(main))
 
 
-def write_routed(df: DataFrame, route_col: str, path: str, fmt: str = "parquet") -> None:
-    """Write each route (or branch) to its own folder ``<path>/<route_col>=<name>``."""
+def write_routed(df: DataFrame, route_col: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write each route (or branch) to its own folder ``<path>/<route_col>=<name>``; return all as stored."""
     df.write.mode("overwrite").partitionBy(route_col).format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def rebalance(df: DataFrame, n: int, out: str = "partition_id") -> DataFrame:

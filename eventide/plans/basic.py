@@ -7,17 +7,16 @@ tables named as in the folder, and serve as executable specifications.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.lifecycle import TaskFunction, map_in_tasks
 from eventide.functions.text import register_string_hash, split_keep_inner, utf16_length
 from eventide.functions.udfs import chain, register_weighted_avg
 from eventide.operators import aggregates as agg
 from eventide.operators import ranking, transforms
+from eventide.session import run_folder
 from eventide.tables import load
 
 # A user that appears in every data size; the filters below look for it.
@@ -89,9 +88,10 @@ def url_branches():
 
 
 def split_by_filter(spark: SparkSession, base: str) -> DataFrame:
-    """Overlapping URL branches plus a remainder, tagged in one pass over the clicks."""
-    c = clicks(spark, base)
-    return transforms.split_branches(c, url_branches()).select("branch", "seq", "user", "url", "ts_ms")
+    """Overlapping URL branches plus a remainder, each written as an output of its own in one pass."""
+    tagged = transforms.split_branches(clicks(spark, base), url_branches())
+    written = transforms.write_routed(tagged, "branch", run_folder(spark, "url_branches"))
+    return written.select("branch", "seq", "user", "url", "ts_ms")
 
 
 SPLIT_BY_FILTER_SQL = """
@@ -104,9 +104,10 @@ UNION ALL SELECT 'rest', seq, user, url, ts_ms FROM click_events
 
 
 def split_side_outputs(spark: SparkSession, base: str) -> DataFrame:
-    """Route each click to the first matching side output (home, cart) or to main."""
-    c = clicks(spark, base)
-    return transforms.route_first_match(c, url_branches()[:2]).select("route", "seq", "user", "url", "ts_ms")
+    """Write each click to the first matching side output (home, cart) or to main, in one pass."""
+    routed = transforms.route_first_match(clicks(spark, base), url_branches()[:2])
+    written = transforms.write_routed(routed, "route", run_folder(spark, "url_routes"))
+    return written.select("route", "seq", "user", "url", "ts_ms")
 
 
 SPLIT_SIDE_OUTPUTS_SQL = """
@@ -183,25 +184,21 @@ SELECT seq, coalesce(user, 'null') || ' function class | ' || ' anonymous |' ||
 """
 
 
-def _lifecycle_map(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map clicks to (seq, user, url length, task index) with per-task setup and teardown."""
-    ctx = TaskContext.get()
-    task = ctx.partitionId() if ctx is not None else 0
-    resources = {"opened": True}            # setup, once per task
-    try:
-        for pdf in batches:
-            urls = pdf["url"]
-            lengths = urls.map(lambda u: None if u is None else len(u.encode("utf-16-le")) // 2)
-            yield pd.DataFrame({"seq": pdf["seq"], "user": pdf["user"],
-                                "url_len": lengths.astype("Int32"), "task_id": task})
-    finally:
-        resources.clear()                   # teardown, also when the task fails
+class UrlLengths(TaskFunction):
+    """Clicks as (seq, user, url length in UTF-16 units, index of the task that mapped them)."""
+
+    def open(self, task: int) -> None:
+        self.task = task
+
+    def map(self, rows: pd.DataFrame) -> pd.DataFrame:
+        lengths = rows["url"].map(lambda url: None if url is None else len(url.encode("utf-16-le")) // 2)
+        return pd.DataFrame({"seq": rows["seq"], "user": rows["user"], "url_len": lengths.astype("Int32"), "task_id": self.task})
 
 
 def udf_partition_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """Per-task setup/teardown around a mapping that knows its task index."""
     c = clicks(spark, base).select("seq", "user", "url")
-    return c.mapInPandas(_lifecycle_map, "seq long, user string, url_len int, task_id int")
+    return map_in_tasks(c, UrlLengths, "seq long, user string, url_len int, task_id int")
 
 
 def udf_scalar_hash(spark: SparkSession, base: str) -> DataFrame:
@@ -220,10 +217,13 @@ def udtf_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def udaf_weighted_avg(spark: SparkSession, base: str) -> DataFrame:
-    """Per user, the integer weighted mean of click times (weight 1), via a named aggregate."""
-    c = clicks(spark, base).where(F.col("user").isNotNull())
+    """Per user, the integer weighted mean of click times (weight 1), via an aggregate named in SQL."""
+    clicks(spark, base).where(F.col("user").isNotNull()).createOrReplaceTempView("weighted_clicks")
     register_weighted_avg(spark)
-    return c.groupBy("user").agg(agg.weighted_average("ts_ms", "1").alias("weighted_avg_ts"))
+    return spark.sql("""
+        WITH parts AS (SELECT user, weighted_sums(ts_ms, 1L) AS sums FROM weighted_clicks
+                       GROUP BY user, ts_ms div 3600000)
+        SELECT user, weighted_avg(sums) AS weighted_avg_ts FROM parts GROUP BY user""")
 
 
 UDAF_WEIGHTED_AVG_SQL = """

@@ -33,8 +33,8 @@ def click_file_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clicks_to_kafka(spark: SparkSession, base: str) -> DataFrame:
-    """The value-only messages published for every click, with the seq of its source row."""
-    return external.click_messages(load(spark, base, "click_events"))
+    """The value-only messages published for every click, in topic order, with the seq of its source row."""
+    return external.in_topic_order(external.click_messages(load(spark, base, "click_events")), 8).drop("partition")
 
 
 def clicks_to_jdbc(spark: SparkSession, base: str) -> DataFrame:

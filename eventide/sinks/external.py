@@ -23,9 +23,22 @@ def click_messages(df: DataFrame) -> DataFrame:
     return df.select("seq", event_text().alias("value"))
 
 
-def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
-    """Publish the ``value`` column to a Kafka topic (at-least-once; needs the Kafka package)."""
-    (messages.select(F.col("value").cast("string").alias("value")).write.format("kafka")
+def in_topic_order(messages: DataFrame, partitions: int) -> DataFrame:
+    """The messages sorted by ``seq``, with the topic partition that each goes to.
+
+    A topic keeps order within a partition only.  So each one takes a range of ``seq``, written by
+    one task in order; read one after the other, the partitions give the whole sequence.
+    """
+    dealt = messages.repartitionByRange(partitions, "seq").sortWithinPartitions("seq")
+    return dealt.withColumn("partition", F.spark_partition_id())
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, partitions: int = 1) -> None:
+    """Publish ``value`` to the first ``partitions`` of a Kafka topic, in ``seq`` order and without keys.
+
+    Delivery is at least once; the Kafka package must be on the cluster.
+    """
+    (in_topic_order(messages, partitions).select("value", "partition").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
