@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.ordered import Spec, keyed_running, piece_of, time_piece
 from eventide.operators.windows import with_tumbling
 
 
@@ -73,3 +74,19 @@ def rule_matches(events: DataFrame, rules: DataFrame, ts: str, on: dict[str, str
     for event_column, rule_column in on.items():
         cond = cond & (events[event_column] == ranged[rule_column])
     return events.join(ranged, cond, "inner").drop("_until")
+
+
+def latest_before(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, payload: list[str]) -> DataFrame:
+    """Each row of ``left`` with the latest row of ``right`` of its key at or before its time, as the struct ``latest``.
+
+    The latest row has the largest (``ts``, ``seq``); ``latest`` holds these and ``payload``, or is NULL without
+    one.  Both inputs are put in one order, which is cut into pieces by time, so a key with most of the rows
+    is spread over tasks.
+    """
+    found = F.struct(ts, seq, *payload)
+    rows = right.select(key, ts, F.lit(0).alias("_side"), F.col(seq).alias("_seq"), found.alias("_right")).unionByName(
+        left.select(key, ts, F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_seq"), F.struct(*left.columns).alias("_left")),
+        allowMissingColumns=True)
+    run = keyed_running(rows, [key], F.struct(ts, "_side", "_seq"), piece_of(ts, time_piece(left)),
+                        [Spec("latest", "last_nonnull_before", "_right")])
+    return run.where("_side = 1").select("_left.*", "latest")

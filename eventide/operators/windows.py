@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
+from eventide.operators.ordered import Spec, keyed_running, piece_of, seq_piece
 
 
 def window_start(ts: str | Column, size: int, offset: int = 0) -> Column:
@@ -112,25 +112,27 @@ def pv_per_uv(df: DataFrame, user: str, ts: str, size: int, slide: int) -> DataF
                     .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv").cast("double")))
 
 
-def sessions(df: DataFrame, key: str, ts: str, gap: int, seq: str = "seq",
-             piece_width: int | None = None) -> DataFrame:
-    """Sessions per key: consecutive rows (by time) at most ``gap`` ms apart share one.
+def session_panes(df: DataFrame, key: str, ts: str, gap: int, width: int) -> DataFrame:
+    """Rows per key and tumbling pane of ``width`` ms, with the start of the session that each pane belongs to.
 
-    A row starts a session when the previous row of its key is more than
-    ``gap`` earlier.  The previous row comes from a skew-safe neighbour lookup
-    and the session start from a running maximum, so a key with most of the
-    rows is still processed in parallel pieces.
+    Consecutive rows (by time) at most ``gap`` ms apart share a session.  Rows of one pane always do, since
+    ``width`` may not exceed ``gap``.  So rows are counted per pane first, and only panes are put in
+    order: their number per key grows with the time span, not with the rows.
     """
-    piece_width = piece_width or time_piece(df)
-    nb = keyed_neighbours(df, [key], [ts, seq], piece_of(ts, piece_width), [], lags=1)
-    flagged = nb.withColumn("_start", F.when(
-        F.col("prev1").isNull() | (F.col(ts) - F.col("prev1")[ts] > F.lit(gap)), F.col(ts)))
-    # copies of a record share (ts, seq); the one that starts a session goes first
-    pos = F.struct(ts, seq, F.col("_start").isNull().alias("_ns"))
-    run = keyed_running(flagged, [key], pos, piece_of(ts, piece_width),
-                        [Spec("session_start_ms", "max", "_start")])
-    return (run.groupBy(key, "session_start_ms")
-               .agg((F.max(ts) + F.lit(gap)).alias("session_end_ms"), F.count(F.lit(1)).alias("cnt")))
+    if width > gap:
+        raise ValueError("a pane must not be longer than the gap between sessions")
+    panes = df.groupBy(key, window_start(ts, width).alias("pane_start_ms")).agg(
+        F.min(ts).alias("first_ms"), F.max(ts).alias("last_ms"), F.count(F.lit(1)).alias("cnt"))
+    order = Window.partitionBy(key).orderBy("pane_start_ms")
+    before = F.lag("last_ms").over(order)
+    starts = panes.withColumn("_start", F.when(before.isNull() | (F.col("first_ms") - before > gap), F.col("first_ms")))
+    return starts.withColumn("session_start_ms", F.max("_start").over(order)).drop("_start")
+
+
+def sessions(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
+    """Sessions per key: consecutive rows (by time) at most ``gap`` ms apart share one."""
+    return session_panes(df, key, ts, gap, gap).groupBy(key, "session_start_ms").agg(
+        (F.max("last_ms") + F.lit(gap)).alias("session_end_ms"), F.sum("cnt").alias("cnt"))
 
 
 def count_windows(df: DataFrame, key: str, seq: str, ts: str, size: int) -> DataFrame:
