@@ -9,12 +9,15 @@ from eventide.llm.corpus import saved
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    """Link each pair (a, b), a > b, so that both ends point to the lowest end that either knows."""
+    """Link each pair (a, b), a > b, so that both ends point to the lowest end that either knows.
+
+    Tables that are used more than once are saved, so that no plan repeats the steps before it.
+    """
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("low"))
     lowest = lowest.select("a", F.least("a", "low").alias("low"))
     # every larger neighbour moves to the lowest node around
-    wide = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    wide = saved(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
     # then the smaller neighbours of each node move to the lowest of them
     least = wide.groupBy("a").agg(F.min("b").alias("low"))
     moved = wide.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -40,5 +43,5 @@ def component_labels(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    return saved(links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())

@@ -235,9 +235,9 @@ def _remaining_links(docs: DataFrame, shared: DataFrame, sketches: DataFrame, la
     known = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
         F.col("a").alias("hub"), F.col("b").alias("id"), F.coalesce("linked", F.lit(False)).alias("linked"),
         (~F.coalesce("linked", F.lit(False)) & (F.col("distance") <= limits[1])).alias("close"))
-    labelled = (shared.where("id <> hub").join(known, ["hub", "id"])
-                .join(labels, F.col("id") == labels["node"], "left")
-                .select("key", "id", "hub", "linked", "close", F.coalesce("component", "id").alias("label")))
+    labelled = saved(shared.where("id <> hub").join(known, ["hub", "id"])
+                     .join(labels, F.col("id") == labels["node"], "left")
+                     .select("key", "id", "hub", "linked", "close", F.coalesce("component", "id").alias("label")))
     other = F.when(~F.col("linked"), F.col("label"))
     open_buckets = labelled.groupBy("key").agg(
         F.max("close").alias("all"), F.min("label").alias("low"), F.max("label").alias("high"),
@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75,
     classes = named.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("own"))
     classes = saved(classes.select("set_a", "set_b", "id", "own.bands", "own.sketch"))
-    sketches = classes.select("id", "sketch").dropDuplicates(["id"])
+    sketches = saved(classes.select("id", "sketch").dropDuplicates(["id"]))
 
     keyed = classes.select("id", F.explode("bands").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
