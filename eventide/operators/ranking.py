@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,29 +65,39 @@ def _prefix_fold(n: int, initial: list | None = None):
     return fold
 
 
+# Rows that are checked against the ranking at once.
+STRETCH = 1024
+
+
 def _changes_fold(n: int):
-    """Per piece (rows sorted by seq, count): emit rank changes of the running top ``n``."""
+    """Per piece (rows sorted by seq, count): emit rank changes of the running top ``n``.
+
+    Counts in the ranking only grow, so rows below its last place at the start of a stretch cannot change it and are skipped.
+    """
     def fold(batches):
         cur, state, idx = None, [], 0
         for pdf in batches:
             rows = []
-            for piece, seq, key, cnt, init in zip(pdf["_piece"], pdf["_seq"], pdf["_key"], pdf["_cnt"],
-                                                  pdf["_state"]):
-                if piece != cur:
-                    cur, idx = piece, 0
+            pieces, counts = pdf["_piece"].to_numpy(), pdf["_cnt"].to_numpy()
+            edges = np.flatnonzero(np.diff(pieces)) + 1
+            cuts = np.unique(np.concatenate([edges, np.arange(0, len(pdf), STRETCH), [len(pdf)]]))
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if (piece := int(pieces[low])) != cur:
+                    cur, idx, init = piece, 0, pdf["_state"].iloc[low]
                     state = [(e["k"], int(e["c"])) for e in (init if init is not None else [])]
-                new = _merge_top(state, key, int(cnt), n)
-                for r in range(n):
-                    old_e = state[r] if r < len(state) else None
-                    new_e = new[r] if r < len(new) else None
-                    if new_e is None or old_e == new_e:
-                        continue
-                    if old_e is None:
-                        rows.append((piece, idx, "+I", r + 1, new_e[0], new_e[1])); idx += 1
-                    else:
-                        rows.append((piece, idx, "-U", r + 1, old_e[0], old_e[1])); idx += 1
-                        rows.append((piece, idx, "+U", r + 1, new_e[0], new_e[1])); idx += 1
-                state = new
+                near = low + np.flatnonzero(counts[low:high] >= (state[-1][1] if len(state) == n else 0))
+                for key, cnt in zip(pdf["_key"].iloc[near], counts[near]):
+                    new = _merge_top(state, key, int(cnt), n)
+                    for r, new_e in enumerate(new):
+                        old_e = state[r] if r < len(state) else None
+                        if old_e == new_e:
+                            continue
+                        if old_e is not None:
+                            rows.append((piece, idx, "-U", r + 1, *old_e))
+                            idx += 1
+                        rows.append((piece, idx, "+I" if old_e is None else "+U", r + 1, *new_e))
+                        idx += 1
+                    state = new
             if rows:
                 yield pd.DataFrame(rows, columns=["_piece", "_idx", "op", "rank", "user", "cnt"])
     return fold

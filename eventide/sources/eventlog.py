@@ -2,12 +2,12 @@
 
 The log is a folder of Parquet files, each complete once it is visible.  A task reads
 neighbouring row groups of one file, about ``rowsPerPartition`` rows, so every row group is
-read once.  As a stream, the offset is the set of files handed out so far.  A file that
-arrives later counts as new wherever its name sorts, and a restarted query goes on with no
-gap and no repeat.
+read once.  As a stream, a file that arrives later counts as new wherever its name sorts, and
+a restarted query goes on with no gap and no repeat.
 
-``maxFilesPerBatch`` limits a batch.  A restarted source is not told how far its query came,
-so the limit needs ``progressPath``, a shared folder where the source notes what it handed out.
+An offset lists the files handed out so far.  For a log of many files, ``progressPath`` names a
+shared folder where the source notes them instead; an offset is then the number of notes.
+``maxFilesPerBatch`` limits a batch and needs that folder, since a restarted source is not told how far its query came.
 """
 
 from __future__ import annotations
@@ -98,28 +98,39 @@ class EventLogStreamReader(DataSourceStreamReader):
         self.progress = options.get("progressPath")
         if self.per_batch and not self.progress:
             raise ValueError("maxFilesPerBatch needs progressPath, a shared folder")
+        self.notes: list[list[str]] = []
 
     def initialOffset(self) -> dict:
-        return {"files": []}
+        return {"notes": 0} if self.progress else {"files": []}
 
     def latestOffset(self) -> dict:
         files = _files(self.path)
-        if not self.per_batch:
+        if not self.progress:
             return {"files": files}
-        fs, folder = _file_system(self.progress)
-        notes = _files(self.progress, ".json")
-        handed = json.loads(fs.open_input_stream(notes[-1]).read()) if notes else []
-        new = sorted(set(files) - set(handed))[:self.per_batch]
+        handed = self._noted(0, None)
+        new = sorted(set(files) - set(handed))[:self.per_batch or None]
         if new:
             # noted before the query learns of it: after a crash a batch can be larger, but none is skipped
-            handed = sorted(handed + new)
+            fs, folder = _file_system(self.progress)
             fs.create_dir(folder, recursive=True)
-            with fs.open_output_stream(f"{folder}/{len(handed):012d}.json") as note:
-                note.write(json.dumps(handed).encode())
-        return {"files": handed}
+            with fs.open_output_stream(f"{folder}/{len(self.notes):012d}.json") as note:
+                note.write(json.dumps(new).encode())
+            self.notes.append(new)
+        return {"notes": len(self.notes)}
+
+    def _noted(self, start: int, end: int | None) -> list[str]:
+        """The files that the notes ``start`` to ``end`` handed out; each note is read once."""
+        fs, _ = _file_system(self.progress)
+        for note in _files(self.progress, ".json")[len(self.notes):]:
+            self.notes.append(json.loads(fs.open_input_stream(note).read()))
+        return [file for new in self.notes[start:end] for file in new]
 
     def partitions(self, start: dict, end: dict):
-        return plan_ranges(self.path, sorted(set(end["files"]) - set(start["files"])), self.rows)
+        if self.progress:
+            files = self._noted(start["notes"], end["notes"])
+        else:
+            files = set(end["files"]) - set(start["files"])
+        return plan_ranges(self.path, sorted(files), self.rows)
 
     def read(self, partition: LogRange):
         yield from _read_range(partition)
