@@ -112,30 +112,39 @@ def _summaries(width: int, interval: int):
 _SUMMARY_COLS = ["_p", "_b", "_m", "_nlast", "_lo", "_head", "_pv", "_exit"]
 
 
-def _stitch(keys, arrays):
-    user = keys[0]
-    out = []            # (user, kind, piece, start, report time, pv)
-    pending, prev_last = None, None
-    for i in range(len(arrays["_p"])):
-        p, b, m, lo = (int(arrays[c][i]) for c in ("_p", "_b", "_m", "_lo"))
-        head, pvs, exits = np.asarray(arrays["_head"][i], np.int64), arrays["_pv"][i], arrays["_exit"][i]
-        if pending is None or pending < b:
-            if pending is not None:
-                out.append((user, "report", None, None, pending, prev_last))
-            out.append((user, "start", p, 0, None, None))
-            pending = int(exits[0])
-        else:
-            s = lo + int(np.searchsorted(head, pending, side="right"))
-            if s < m:
-                out.append((user, "report", None, None, pending, int(pvs[1 + s - lo])))
-                out.append((user, "start", p, s, None, None))
-                pending = int(exits[1 + s - lo])
-            else:
-                out.append((user, "start", p, m, None, None))
-        prev_last = int(arrays["_nlast"][i])
-    if pending is not None:
-        out.append((user, "report", None, None, pending, prev_last))
-    return out
+def _stitch(key: str):
+    """Follow each key's pending report from piece to piece.  Only one summary is looked at at a time,
+    so a key may have any number of pieces."""
+    columns = [key, "_kind", "_p", "_start", "report_ts_ms", "pv"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        user, pending, seen = None, None, 0
+        for pdf in batches:
+            out = []
+            for owner, p, b, m, last, lo, head, pvs, exits in pdf[[key, *_SUMMARY_COLS]].itertuples(index=False, name=None):
+                if owner != user:
+                    if pending is not None:
+                        out.append((user, "report", None, None, pending, seen))
+                    user, pending = owner, None
+                if pending is None or pending < b:
+                    if pending is not None:
+                        out.append((user, "report", None, None, pending, seen))
+                    start, entry = 0, 0
+                else:
+                    start = lo + int(np.searchsorted(head, pending, side="right"))
+                    entry = 1 + start - lo
+                    if start < m:
+                        out.append((user, "report", None, None, pending, int(pvs[entry])))
+                out.append((user, "start", p, start, None, None))
+                if start < m:
+                    pending = int(exits[entry])
+                seen = last
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if pending is not None:
+            yield pd.DataFrame([(user, "report", None, None, pending, seen)], columns=columns)
+
+    return run
 
 
 def _piece_reports(interval: int):
@@ -166,10 +175,8 @@ def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000, ts
     summary = by_piece.mapInPandas(
         _per_group(_summaries(width, interval), [key, "_p"], ["ts_ms", "n", "_own"], [key] + _SUMMARY_COLS),
         f"{key} string, " + _SUMMARY)
-    plan_cols = [key, "_kind", "_p", "_start", "report_ts_ms", "pv"]
     plan = (summary.repartition(key).sortWithinPartitions(key, "_p")
-                   .mapInPandas(_per_group(_stitch, [key], _SUMMARY_COLS, plan_cols),
-                                f"{key} string, _kind string, _p long, _start long, report_ts_ms long, pv long"))
+                   .mapInPandas(_stitch(key), f"{key} string, _kind string, _p long, _start long, report_ts_ms long, pv long"))
     starts = plan.where(F.col("_kind") == "start").select(key, "_p", "_start")
     boundary = plan.where(F.col("_kind") == "report").select(key, "report_ts_ms", "pv")
     seeded = (rows.join(starts, [key, "_p"]).repartition(key, "_p")
