@@ -8,10 +8,10 @@ it is worth ``log(N / n)``; a word that occurs in ``m`` documents, ``k`` of
 them with the entity, tells ``log(q * N / n)`` of that, where ``q`` is how likely
 the entity is in a document with the word.  ``q`` is ``k / m``, drawn towards ``n / N`` by the weight of
 ``DOUBT`` documents, so that entities of a single document count as well, but less surely.
-Words that tell at least the share ``disclosure`` are marked too.
+Words that tell at least the share ``disclosure`` are marked too.  If word and entity meet in a single text
+only, any rare word would pass, so it must also look like a name or be part of an address.
 
-Everything runs as DataFrame expressions.  A document is never joined by its text, and
-counts are added up before they are shuffled.
+Everything runs as DataFrame expressions.  Only texts with an entity are read again.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ KINDS = list(PATTERNS)
 TERM = "term"
 # Documents that the overall share of an entity weighs in the estimate for one word.
 DOUBT = 0.5
+# Words that look like names: with a capital within a sentence, or in a script without capitals.
+NAME = r"(?<!\p{L})(?:(?<=[^\s.!?][\x20\t]{0,3})\p{Lu}\p{L}*|\p{Lo}+)"
+# Matches in one run of a list.
+RUN = 256
 SPAN = "struct<start: int, rank: int, end: int, kind: string>"
 
 
@@ -56,30 +60,33 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: Column) -> Column:
-    """All matches as (value, start, end); positions in code points."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    empty = F.expr("cast(array() as array<struct<value: string, start: int, end: int>>)")
+def _matches(text: Column, pattern: str) -> Column:
+    """All matches as (value, start, end); positions in code points.
 
-    def add(state: Column, i: Column) -> Column:
-        value = F.get(values_column, i)
-        start = state["at"] + F.length(F.get(gaps_column, i))
-        end = start + F.length(value)
-        found = F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+    The matches are taken in runs of ``RUN``, since a list is copied whenever it grows.
+    """
+    pattern = F.lit(pattern)
+    matched = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps"))
+    none = F.expr("cast(array() as array<struct<value: string, start: int, end: int>>)")
+
+    def places(found: Column) -> Column:
+        def add(state: Column, i: Column) -> Column:
+            start = state["at"] + F.length(F.get(found["gaps"], i))
+            end = start + F.length(F.get(found["values"], i))
+            match = F.struct(F.get(found["values"], i).alias("value"), start.alias("start"), end.alias("end"))
+            return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
-    # computed once per text, then read in the loop below
-    held = F.array(F.struct(values.alias("values"), gaps.alias("gaps")))
-    values_column = gaps_column = None
+        def add_run(runs: Column, first: Column) -> Column:
+            last = F.least(first + RUN, F.size(found["values"])) - 1
+            run = F.aggregate(F.sequence(first, last), F.struct(F.element_at(runs, -1)["at"].alias("at"), none.alias("found")), add)
+            return F.concat(runs, F.array(run))
 
-    def collect(pair: Column) -> Column:
-        nonlocal values_column, gaps_column
-        values_column, gaps_column = pair["values"], pair["gaps"]
-        return F.aggregate(F.sequence(F.lit(0), F.size(values_column) - 1),
-                           F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])
+        runs = F.aggregate(F.sequence(F.lit(0), F.size(found["values"]) - 1, F.lit(RUN)),
+                           F.array(F.struct(F.lit(0).alias("at"), none.alias("found"))), add_run)
+        return F.flatten(F.transform(runs, lambda run: run["found"]))
 
-    return F.when(F.regexp_like(text, pattern), F.get(F.transform(held, collect), 0)).otherwise(empty)
+    # computed once per text, then read in the loops
+    return F.when(F.regexp_like(text, pattern), F.get(F.transform(F.array(matched), places), 0)).otherwise(none)
 
 
 def _spans(kind: str, found: Column) -> Column:
@@ -89,21 +96,39 @@ def _spans(kind: str, found: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The distinct words of 3 to 40 letters, in lower case, without those inside e-mail addresses."""
+    """The distinct words of a text in lower case, without those inside e-mail addresses."""
     plain = F.lower(F.regexp_replace(text, F.lit(PATTERNS["email"]), F.lit(" ")))
-    return F.filter(F.array_distinct(F.split(plain, r"\P{L}+")), lambda w: F.length(w).between(3, 40))
+    return F.filter(F.array_distinct(F.split(plain, r"\P{L}+")), lambda word: word != "")
+
+
+def _names(text: Column, emails: Column) -> Column:
+    """The distinct words that look like names, in lower case: by their capitals or as part of an address."""
+    parts = F.flatten(F.transform(emails, lambda m: F.split(F.substring_index(m["value"], "@", 1), r"\P{L}+")))
+    names = F.concat(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), parts)
+    return F.filter(F.array_distinct(F.transform(names, F.lower)), lambda word: word != "")
+
+
+def _disclosing(held: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
+    """(doc, word): the words of each document that give an entity in it away."""
+    entities = held.select("doc", F.explode("entities").alias("entity"))
+    # entities of the same documents tell the same, so each set of documents counts once
+    sets = entities.groupBy("entity").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("set"))
+    sets = entities.join(sets, "entity").select("doc", "set", "n").distinct()
 
+    def marked(words: str, named: bool) -> Column:
+        return F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(named).alias("named")))
 
-def _disclosing(pairs: DataFrame, entities: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
-    """(entity, word) pairs in which the word gives the entity away."""
-    pairs = pairs.groupBy("entity", "word").agg(F.count("*").alias("k"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("n"))
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("m"))
+    words = held.select("doc", "text_hash", F.explode(F.concat(marked("names", True), marked("words", False))).alias("w"))
+    words = words.groupBy("doc", "text_hash", "w.word").agg(F.bool_or("w.named").alias("named"))
+    pairs = sets.join(words, "doc").where("named OR n > 1")
+    together = pairs.groupBy("set", "n", "word").agg(
+        F.count("*").alias("k"), (F.min("text_hash") < F.max("text_hash")).alias("repeated"))
+    known = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("m"))
     total = docs.agg(F.count("*").alias("total"))
     share = F.col("n") / F.col("total")
     told = F.log((F.col("k") + DOUBT * share) / (F.col("m") + DOUBT) / share)
-    return (pairs.join(words, "word").join(entities, "entity").join(F.broadcast(total))
-            .where(told >= disclosure * F.log((F.col("total") + 1) / F.col("n"))).select("entity", "word"))
+    revealing = together.join(known, "word").join(F.broadcast(total)).where(told >= disclosure * F.log((F.col("total") + 1) / F.col("n")))
+    return pairs.join(revealing.select("set", "n", "word", "repeated"), ["set", "n", "word"]).where("named OR repeated").select("doc", "word").distinct()
 
 
 def personal_data(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
@@ -118,24 +143,23 @@ def personal_data(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     found = docs
     for kind, pattern in PATTERNS.items():
-        found = found.withColumn(kind, F.filter(
-            _matches(F.col("text"), F.lit(pattern)), lambda m: _valid(kind, m["value"])))
+        found = found.withColumn(kind, F.filter(_matches(F.col("text"), pattern), lambda m: _valid(kind, m["value"])))
     found = found.withColumn("entities", F.array_distinct(F.concat(*(
         F.transform(kind, lambda m: F.xxhash64(F.lit(kind), F.lower(m["value"]))) for kind in KINDS))))
-    base = saved(found.select(
-        "doc_id", "text_hash", F.array_sort(F.concat(*(_spans(kind, F.col(kind)) for kind in KINDS))).alias("base"),
-        "entities", F.when(F.size("entities") > 0, _words(F.col("text"))).alias("words")))
-    entities = base.select("doc_id", "text_hash", "words", F.explode("entities").alias("entity"))
-    pairs = entities.select("doc_id", "text_hash", "entity", F.explode("words").alias("word"))
-    words = (pairs.join(_disclosing(pairs, entities, docs, disclosure), ["entity", "word"])
-             .groupBy("doc_id", "text_hash").agg(F.collect_set("word").alias("words")))
-    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    terms = (docs.alias("d").join(words.alias("w"), same).dropDuplicates(["doc_id", "text_hash"])
-             .select("d.doc_id", "d.text_hash", _spans(TERM, _matches(F.col("text"), pattern)).alias("terms")))
-    return (base.alias("d").join(terms.alias("w"), same, "left")
-            .select("d.doc_id", "d.text_hash", "base", F.array_sort(F.concat(
-                "base", F.coalesce("terms", F.expr(f"cast(array() as array<{SPAN}>)")))).alias("spans")))
+    # only texts with an entity are needed again
+    has_entity = F.size("entities") > 0
+    found = saved(found.select(
+        F.concat_ws(":", "doc_id", "text_hash").alias("doc"), "doc_id", "text_hash",
+        F.array_sort(F.concat(*(_spans(kind, F.col(kind)) for kind in KINDS))).alias("base"), "entities",
+        F.when(has_entity, F.col("text")).alias("text"), F.when(has_entity, _names(F.col("text"), F.col("email"))).alias("names")))
+    held = found.where("text IS NOT NULL").dropDuplicates(["doc"]).withColumn("words", _words(F.col("text")))
+    words = held.select("doc", F.explode(_matches(F.col("text"), f"{PATTERNS['email']}|\\p{{L}}+")).alias("m")).where("NOT contains(m.value, '@')")
+    words = words.select("doc", F.lower("m.value").alias("word"), F.array("m").alias("m"))
+    terms = words.join(_disclosing(held, docs, disclosure), ["doc", "word"]).groupBy("doc").agg(
+        F.flatten(F.collect_list(_spans(TERM, F.col("m")))).alias("terms"))
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
+    return found.select("doc", "doc_id", "text_hash", "base").join(terms, "doc", "left").select(
+        "doc_id", "text_hash", "base", F.array_sort(F.concat("base", F.coalesce("terms", none))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
