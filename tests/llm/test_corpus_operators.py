@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small, odd rows.  All texts are made up for these tests."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import near_dedup, repeated_passages
+from eventide.llm import decontamination, near_dedup, repeated_passages
 from eventide.llm.decontamination import benchmark_overlap, without_benchmark
 from eventide.llm.exact_dedup import exact_copies, without_copies
 from eventide.llm.licenses import known_licenses, license_notices
@@ -124,7 +125,9 @@ def test_runs_are_merged_by_level(spark):
     assert drop_lines(table(spark, [(7, "A\nq")]), runs.frequent(5)).first().text == "q"
 
 
-def test_benchmark_overlap(spark, odd):
+@pytest.mark.parametrize("block", [100_000, 7])
+def test_benchmark_overlap(spark, odd, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", block)
     rows, docs = odd
     items = [(1, rows[5][1][:200]), (2, "two, WORDS"), (3, None), (4, "..."), (5, rows[5][1][:200]), (None, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -211,6 +214,21 @@ def test_a_word_gives_away_an_entity_that_occurs_once(spark):
     assert got[100] == {"quibbleworth"} and not any(words for i, words in got.items() if i != 100)
 
 
+def test_ordinary_rare_words_stay(spark):
+    # names and addresses are invented
+    rows = [(i, f"please write to someone soon {prose(i, 30)}") for i in range(100)]
+    rows += [(100, "Rarely do zephyrs quiver. Yonder, Li Quibbleworth gambols; write to hello@example.com")]
+    assert marked(spark, rows)[100] == {"li", "quibbleworth"}
+
+
+def test_many_addresses_in_one_text(spark):
+    # addresses are made up; their places are found in one run over the text
+    parts = [f"x{i}@example.com" for i in range(20_000)]
+    found = personal_data(table(spark, [(1, " ".join(parts)), (2, "nothing here")])).where("doc_id = 1").first()
+    ends = list(itertools.accumulate(len(p) + 1 for p in parts))
+    assert [(s.start, s.end) for s in found.base] == [(end - len(p) - 1, end - 1) for p, end in zip(parts, ends)]
+
+
 def test_words_anywhere_in_a_document_give_an_entity_away(spark):
     # names and addresses are invented
     rows = [(i, f"dear name phone {prose(i, 30)}") for i in range(100)]
