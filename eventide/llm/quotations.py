@@ -1,15 +1,16 @@
 """Conversations in reply order, rebuilt from the passages that messages quote.
 
-Lines that begin with ``>`` are quoted; every further ``>`` quotes a quotation.  Each
-line is hashed in a normalised form and looked up among the lines that earlier messages of
-the conversation wrote themselves.  A message answers the one from which most of its
-directly quoted text stems.  The lookup reads the lines of a conversation in order, in pieces, so
-neither a long conversation nor a line that is often repeated meets one task.
+Lines that begin with ``>`` are quoted; every further ``>`` quotes a quotation.  Neighbouring lines
+of one level form a passage.  Its runs of ``RUN`` words are hashed in a normalised form and looked up among
+the passages that earlier messages of the conversation wrote themselves, so a quotation is found
+even if its lines were wrapped anew.  A message answers the one from which most of its
+directly quoted text stems.  The lookup reads the hashes of a conversation in order, in pieces, so
+neither a long conversation nor a phrase that is often repeated meets one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.corpus import saved
@@ -17,6 +18,8 @@ from eventide.operators.ordered import Spec, keyed_running, piece_of
 
 # Turns of one conversation that a task reads in one piece.
 PIECE = 1 << 16
+# Words that are hashed together; a line with fewer counts as a whole.
+RUN = 4
 MARKS = r"^[ \t]*(?:>[ \t]?)+"
 
 
@@ -30,19 +33,34 @@ def _normalised(line: Column) -> Column:
     return F.lower(F.btrim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"[ \t\r]+", " ")))
 
 
-def quoted_lines(messages: DataFrame) -> DataFrame:
-    """Each quoted line with the latest earlier message of its conversation that wrote it.
-
-    ``messages`` has conv_id, turn and text; the result conv_id, turn, line (its place), level,
-    size and source_turn, which is null if no earlier message has the line.
+def _hashed_parts(messages: DataFrame) -> DataFrame:
+    """conv_id, turn, level, size and hash of each run of words, and of each short line, of every passage."""
+    message = ["conv_id", "turn", "copy"]
+    text = F.coalesce("text", F.lit(""))
+    lines = messages.where("turn IS NOT NULL").select("conv_id", "turn", F.xxhash64(text).alias("copy"), F.posexplode(F.split(text, "\n", -1)).alias("line", "value"))
+    words = F.filter(F.split(_normalised(F.col("value")), " "), lambda word: word != "")
+    lines = lines.select(*message, "line", _level(F.col("value")).alias("level"), words.alias("words"))
+    order = Window.partitionBy(*message).orderBy("line")
+    changes = F.coalesce(F.lag("level").over(order) != F.col("level"), F.lit(False)).cast("int")
+    passages = lines.withColumn("change", changes).withColumn("passage", F.sum("change").over(order))
+    passages = passages.groupBy(*message, "passage", "level").agg(F.sort_array(F.collect_list(F.struct("line", "words")))["words"].alias("lines"))
+    whole = F.flatten("lines")
+    runs = F.when(F.size(whole) >= RUN, F.transform(F.sequence(F.lit(1), F.size(whole) - RUN + 1), lambda i: F.slice(whole, i, RUN)))
+    short = F.filter("lines", lambda line: (F.size(line) > 0) & (F.size(line) < RUN))
+    parts = passages.select("conv_id", "turn", "level", F.explode(F.concat(F.coalesce(runs, F.expr("cast(array() as array<array<string>>)")), short)).alias("part"))
+    key = F.array_join("part", " ")
+    return parts.select("conv_id", "turn", "level", F.length(key).alias("size"), F.xxhash64(key).alias("hash"))
+
+
+def quoted_parts(messages: DataFrame) -> DataFrame:
+    """The parts of each quoted passage with the latest earlier message of the conversation that wrote them.
+
+    ``messages`` has conv_id, turn and text; the result conv_id, turn, level, size and
+    source_turn, which is null if no earlier message has the part.
     """
-    lines = messages.select("conv_id", "turn", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "value"))
-    lines = lines.select("conv_id", "turn", "line", _level(F.col("value")).alias("level"), _normalised(F.col("value")).alias("key"))
-    lines = lines.where("key <> '' AND turn IS NOT NULL").select(
-        "conv_id", "turn", "line", "level", F.length("key").alias("size"), F.xxhash64("key").alias("hash"))
-    # a message's quotations come before its own lines, so that it cannot quote itself
-    order = F.struct("turn", (F.col("level") == 0).alias("own"), "line")
-    found = keyed_running(lines, ["conv_id", "hash"], order, piece_of("turn", PIECE), [
+    # a message's quotations come before its own text, so that it cannot quote itself
+    order = F.struct("turn", (F.col("level") == 0).alias("own"))
+    found = keyed_running(_hashed_parts(messages), ["conv_id", "hash"], order, piece_of("turn", PIECE), [
         Spec("source_turn", "last_nonnull_before", F.when(F.col("level") == 0, F.col("turn")))])
     return found.where("level > 0").withColumn(
         "source_turn", F.when(F.col("source_turn") < F.col("turn"), F.col("source_turn"))).drop("hash")
@@ -76,7 +94,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
     placed = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-    votes = (quoted_lines(placed).where("level = 1 AND source_turn IS NOT NULL")
+    votes = (quoted_parts(placed).where("level = 1 AND source_turn IS NOT NULL")
              .groupBy("conv_id", "turn", "source_turn").agg(F.sum("size").alias("size"))
              .groupBy("conv_id", "turn").agg(F.max(F.struct("size", "source_turn"))["source_turn"].alias("quoted")))
     turns = keyed_running(placed.select("conv_id", "turn").distinct(), ["conv_id"], F.col("turn"),

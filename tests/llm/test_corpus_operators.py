@@ -273,6 +273,18 @@ def test_replies_follow_quotations(spark):
                    (1, 3): (1, 2, 0, "Green."), (1, 4): (3, 3, 0, "Hm."), (2, 7): (None, 0, 7, ""), (None, 1): (None, 0, 1, "")}
 
 
+def test_quotations_wrapped_anew(spark):
+    # invented messages; mail programs wrap quotations at other places than the original
+    rows = [(1, 0, "a", "The boat leaves at seven from the old pier,\nso bring your coat and the map."),
+            (1, 1, "b", "Nobody told me about a boat or about a pier."),
+            (1, 2, "c", "> The boat leaves at seven\n> from the old pier, so bring\n> your coat and the map.\nWill do."),
+            (1, 3, "d", "> > The boat leaves at\n> > seven from the old pier\n> Will do.\nMe too.")]
+    got = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: (r.reply_to, r.text) for r in got.collect()} == {
+        0: (None, rows[0][3]), 1: (0, rows[1][3]), 2: (0, "Will do."), 3: (2, "Me too.")}
+    assert reply_order(got.select("conv_id", "turn", "role", "text").limit(0)).count() == 0
+
+
 def test_word_values_equal_explicit_vectors():
     words = [b"^banana", b"^aaaaaa", b"ab", b"^strange"]
     weights = np.random.default_rng(1).normal(size=32 ** 3).astype(np.float32)
