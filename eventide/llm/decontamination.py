@@ -7,7 +7,8 @@ window; where it may not move, the windows with these last words are looked up
 and compared word by word.
 
 Documents are never shuffled.  The windows are sent to the tasks in blocks of at
-most ``BLOCK_WINDOWS``; a larger benchmark takes more than one pass in each task.
+most ``BLOCK_WINDOWS``.  A larger benchmark takes more than one pass over each batch of texts, for
+which a worker reads one block after the other from its disk.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.corpus import saved
+from eventide.llm.corpus import in_turn, saved
 from eventide.llm.texts import ALPHANUMERIC, as_long, blocks, lists, mix, span_hashes, word_spans
 
 # Windows in one broadcast: about 90 bytes each.
 BLOCK_WINDOWS = 100_000
 # Positions that one of the searches in a text block covers; many move in step.
 STRIDE = 256
-SLOTS = 1 << 18
 
 
 def _text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +54,18 @@ class WindowSearch:
         self.block = min(2, self.length)
         flat = self.windows.ravel()
         first = np.arange(len(self.windows)) * self.length
-        self.shifts = np.full(SLOTS, self.length - self.block + 1, np.int64)
+        # at least four slots for each entry, so that most positions are skipped
+        self.shifts = np.full(1 << (4 * len(flat)).bit_length(), self.length - self.block + 1, np.int32)
         for i in range(self.block - 1, self.length):
-            slots = (_last_words(flat, first + i, self.block) % np.uint64(SLOTS)).astype(np.int64)
+            slots = self._slots(flat, first + i)
             self.shifts[slots] = np.minimum(self.shifts[slots], self.length - 1 - i)
         suffixes = _last_words(flat, first + self.length - 1, self.block)
         self.order = np.argsort(suffixes, kind="stable")
         self.suffixes = suffixes[self.order]
 
+    def _slots(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (_last_words(words, ends, self.block) % np.uint64(len(self.shifts))).astype(np.int64)
+
     def find(self, words: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(last word of each occurrence, its window) within the texts that ``cuts`` bounds."""
         lows, highs = cuts[:-1] + self.length - 1, cuts[1:]
@@ -71,7 +75,7 @@ class WindowSearch:
         stop = np.minimum(at + STRIDE, np.repeat(highs, counts))
         found = []
         while len(at):
-            shift = self.shifts[(_last_words(words, at, self.block) % np.uint64(SLOTS)).astype(np.int64)]
+            shift = self.shifts[self._slots(words, at)]
             found.append(at[shift == 0])
             at = at + np.maximum(shift, 1)
             going = at < stop
@@ -141,24 +145,23 @@ def _window_blocks(benchmark: DataFrame, words: int) -> list:
 
 def _scan(column: pa.Array, searches: list) -> Iterator[tuple]:
     """Per text block: first row, row after the last, words, hit words and (row, item) pairs."""
-    for first, last, data, offsets in blocks(column):
-        words, cuts = _text_words(data, offsets)
-        marks = np.zeros(len(words) + 1, np.int64)
-        pairs = [np.zeros((2, 0), np.int64)]
-        for block in searches:
-            for search in block.value:
-                ends, windows = search.find(words, cuts)
-                np.add.at(marks, ends - search.length + 1, 1)
-                np.add.at(marks, ends + 1, -1)
-                rows = np.searchsorted(cuts, ends, side="right") - 1
-                known = np.unique(np.stack([rows, windows]), axis=1)
-                counts = np.diff(search.item_cuts)[known[1]]
-                at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                items = search.items[np.repeat(search.item_cuts[known[1]], counts) + at]
-                pairs.append(np.stack([np.repeat(known[0], counts), items]))
-        covered = np.concatenate([[0], np.cumsum(np.cumsum(marks[:-1]) > 0)])
-        yield (first, last, np.diff(cuts), covered[cuts[1:]] - covered[cuts[:-1]],
-               np.unique(np.concatenate(pairs, axis=1), axis=1))
+    texts = [(first, last, *_text_words(data, offsets)) for first, last, data, offsets in blocks(column)]
+    marks = [np.zeros(len(words) + 1, np.int64) for _, _, words, _ in texts]
+    pairs = [[np.zeros((2, 0), np.int64)] for _ in texts]
+    for search in (search for block in in_turn(searches) for search in block):
+        for (_, _, words, cuts), marked, found in zip(texts, marks, pairs):
+            ends, windows = search.find(words, cuts)
+            np.add.at(marked, ends - search.length + 1, 1)
+            np.add.at(marked, ends + 1, -1)
+            rows = np.searchsorted(cuts, ends, side="right") - 1
+            known = np.unique(np.stack([rows, windows]), axis=1)
+            counts = np.diff(search.item_cuts)[known[1]]
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            items = search.items[np.repeat(search.item_cuts[known[1]], counts) + at]
+            found.append(np.stack([np.repeat(known[0], counts), items]))
+    for (first, last, _, cuts), marked, found in zip(texts, marks, pairs):
+        covered = np.concatenate([[0], np.cumsum(np.cumsum(marked[:-1]) > 0)])
+        yield (first, last, np.diff(cuts), covered[cuts[1:]] - covered[cuts[:-1]], np.unique(np.concatenate(found, axis=1), axis=1))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
