@@ -149,8 +149,8 @@ def _search_blocks(items: DataFrame) -> list:
     terms = saved(items.select("item_id", F.explode(F.regexp_extract_all(folded, F.lit(f"({TERM})"))).alias("term")).distinct())
     count = -(-2 * terms.count() // BLOCK_TERMS)
     dealt = terms.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(max(count, 1))))
-    return [items.sparkSession.sparkContext.broadcast(TermSearch(dealt.where(F.col("block") == i).drop("block").toArrow()))
-            for i in range(count)]
+    tables = (dealt.where(F.col("block") == i).drop("block").toArrow() for i in range(count))
+    return [items.sparkSession.sparkContext.broadcast(TermSearch(table)) for table in tables if table.num_rows]
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
