@@ -2,9 +2,9 @@
 
 Spark samples the texts for splitters, deals the rows into ranges of texts and sorts
 each range, so that equal texts become neighbours; a window compares each text with
-the one before it in full and marks the row that stays.  A salt taken from the id is part of the sort
+the one before it in full, counts the run and puts its largest id first.  A salt taken from the id is part of the sort
 key.  It lets the splitters cut through a text that a large share of all rows has; the
-runs of one text are then joined by its digest, with one row per run.
+runs of one text are then merged by its digest, with one row per run.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.llm.corpus import saved
 
 # Runs into which the rows of one text may be cut.
-SALTS = 16
+SALTS = 1024
 # Characters of a text that name its range.
 HEAD = 48
 
@@ -37,11 +37,12 @@ def exact_copies(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     rows = rows.select("*", F.substring("text", 1, HEAD).alias("head"), F.xxhash64("text").alias("rest"),
                        F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    run = Window.partitionBy("head", "rest", "salt", "text").orderBy(F.desc_nulls_last("doc_id"))
-    runs = saved(rows.repartitionByRange(n, "head", "rest", "salt")
-                 .select("doc_id", "salt", F.row_number().over(run).alias("place"), digest(F.col("text")).alias("text_sha256")))
-    parts = runs.groupBy("text_sha256", "salt").agg(F.max("doc_id").alias("last"), F.count("*").alias("n"))
-    groups = parts.groupBy("text_sha256").agg(F.max("last").alias("keep_id"), F.sum("n").alias("group_size"),
+    run = Window.partitionBy("head", "rest", "salt", "text")
+    place = F.row_number().over(run.orderBy(F.desc_nulls_last("doc_id")))
+    runs = saved(rows.repartitionByRange(n, "head", "rest", "salt").select(
+        "doc_id", "salt", place.alias("place"), F.count("*").over(run).alias("n"), digest(F.col("text")).alias("text_sha256")))
+    firsts = runs.where("place = 1")
+    groups = firsts.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"),
                                               F.collect_list("salt").alias("salts"))
     # joined by salt as well, so that the rows of a common text do not meet in one task
     groups = groups.select("text_sha256", "keep_id", "group_size", F.explode("salts").alias("salt"))
