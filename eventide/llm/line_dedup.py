@@ -3,8 +3,9 @@
 Documents arrive in batches.  Each batch adds a run: its distinct lines as
 hashes with the number of documents that have them, sorted by hash.  ``FANOUT`` runs of one level
 are merged into one of the next, so a line is rewritten only a logarithmic number of
-times and few runs have to be read.  A batch is cleaned by joining its lines with the
-merged runs and dropping those that enough documents share.
+times and few runs have to be read.  A new batch is first merge-anti-joined with the runs: lines that they already
+know to be common are not counted and written again.  Since a line counts over all batches, documents are
+cleaned when the last one is in, by joining their lines with the merged runs.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ def _key_hash(key: Column) -> Column:
 
 
 class LineRuns:
-    """Document counts of lines, kept as sorted runs below ``folder``."""
+    """Document counts of lines, kept as sorted runs below ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = FANOUT):
-        self.spark, self.fanout = spark, fanout
+    A line that ``enough`` documents of one run have is not counted any further.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = FANOUT, enough: int | None = None):
+        self.spark, self.fanout, self.enough = spark, fanout, enough
         self.folder = folder or run_folder(spark, "line-runs")
         self.levels: list[list[str]] = []
         self.written = 0
@@ -49,10 +53,11 @@ class LineRuns:
             self.levels.append([])
         self.levels[level].append(path)
 
+    def _runs(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema("line struct<a: long, b: long>, n_docs long").parquet(*paths)
+
     def _merged(self, paths: list[str]) -> DataFrame:
-        schema = "line struct<a: long, b: long>, n_docs long"
-        return (self.spark.read.schema(schema).parquet(*paths)
-                .groupBy("line").agg(F.sum("n_docs").alias("n_docs")))
+        return self._runs(paths).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
 
     def add(self, docs: DataFrame, min_length: int = 1) -> None:
         """Add the lines of a batch of documents, and merge full levels."""
@@ -60,6 +65,10 @@ class LineRuns:
             F.split(F.coalesce("text", F.lit("")), "\n", -1), line_key))).alias("key"))
         counts = (lines.where(F.length("key") >= min_length).groupBy(_key_hash(F.col("key")).alias("line"))
                   .agg(F.count("*").alias("n_docs")))
+        runs = [path for level in self.levels for path in level]
+        if self.enough and runs:
+            common = self._runs(runs).where(F.col("n_docs") >= self.enough).select("line")
+            counts = counts.join(common.hint("merge"), "line", "left_anti")
         self._write(counts, 0)
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
@@ -69,6 +78,8 @@ class LineRuns:
 
     def frequent(self, min_docs: int) -> DataFrame:
         """Hashes of the lines that at least ``min_docs`` documents have."""
+        if self.enough and min_docs > self.enough:
+            raise ValueError(f"lines were only counted up to {self.enough} documents")
         paths = [path for level in self.levels for path in level]
         if not paths:
             return self.spark.createDataFrame([], "line struct<a: long, b: long>")
@@ -114,7 +125,7 @@ def drop_common_lines(spark: SparkSession, batches: list[DataFrame], min_docs: i
 
     Lines shorter than ``min_length`` characters (without blanks at their ends) stay.
     """
-    runs = LineRuns(spark)
+    runs = LineRuns(spark, enough=min_docs)
     for batch in batches:
         runs.add(batch, min_length)
     whole = batches[0]
