@@ -2,9 +2,8 @@
 
 1. Spark counts the words of each language.
 2. Level by level, a longer run of words is a candidate only if the shorter runs in it are frequent.
-   Which ones are is told by a bitmap of fixed size, which may take a rare run for a
-   frequent one but never the reverse.  Hashes of the runs that are left are summed over the corpus, which also
-   can only count too many, so no frequent phrase is lost.
+   Hashes of such runs are counted over the corpus, and a Bloom filter of fixed size keeps the frequent ones.
+   Both can only take a rare run for a frequent one, never the reverse, so no phrase is lost.
 3. The candidates' texts are packed into double-array tries of bounded size.  A task starts one
    state at each word of its texts and moves all of them on by a byte at a time, until none is
    left.  The states that accept a phrase are counted; the sums over all tasks are exact.
@@ -19,17 +18,19 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.corpus import saved
+from eventide.llm.corpus import in_turn, saved
 from eventide.llm.texts import FOLDED, as_long, blocks, constants, mix, span_hashes, word_spans
 
-# Phrases in one trie: about 150 bytes each.
-BLOCK_PHRASES = 200_000
-# The bitmap of frequent runs has 2 ** BITMAP_BITS bits.
-BITMAP_BITS = 26
+# Phrases in one trie: about 100 bytes each.
+BLOCK_PHRASES = 500_000
+# The filter of frequent runs has 2 ** FILTER_BITS bits, of which each run sets those that these parts of its hash name.
+FILTER_BITS = 26
+SHIFTS = (38, 25, 12, 0)
 
 BLANK, BREAK = 0x20, 0x0A
 BREAKS = np.zeros(256, dtype=bool)
@@ -94,100 +95,117 @@ def _run_keys(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return mix(reduce(np.add, (words[at + i] * weights[i] for i in range(size))))
 
 
-def _bit(key: np.ndarray) -> np.ndarray:
-    return (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """Bits of the column ``run``; its size does not depend on the number of rows."""
-    bit = F.shiftrightunsigned("run", 64 - BITMAP_BITS) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    found = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+def _filter(runs: DataFrame) -> np.ndarray:
+    """The Bloom filter over the column ``run``; its size does not depend on the number of rows."""
+    mask = (1 << FILTER_BITS) - 1
+    bits = runs.select(F.explode(F.array(*(F.shiftrightunsigned("run", n).bitwiseAND(F.lit(mask)) + 1 for n in SHIFTS))).alias("bit"))
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in parts.collect():
-        bits = np.frombuffer(bytes(row["bits"]), np.uint8)
-        found[(row["part"] - 1) * len(bits):row["part"] * len(bits)] = bits
+        own = np.frombuffer(bytes(row["bits"]), np.uint8)
+        found[(row["part"] - 1) * len(own):row["part"] * len(own)] = own
     return found
 
 
-def _runs(size: int, frequent):
-    """Runs of ``size`` words whose shorter runs may be frequent, with their counts in each block of texts."""
+def _likely(words: Words, keys: np.ndarray, size: int, frequent: np.ndarray) -> np.ndarray:
+    """Where runs of ``size`` words of one piece begin that the filter knows."""
+    joined = np.ones(max(len(keys) - size + 1, 0), dtype=bool)
+    for i in range(size - 1):
+        joined &= words.joined[i:i + len(joined)]
+    at = np.flatnonzero(joined)
+    runs = _run_keys(keys, at, size)
+    for shift in SHIFTS:
+        bits = ((runs >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+        known = (frequent[bits >> 3] >> (bits & 7)) & 1 == 1
+        at, runs = at[known], runs[known]
+    return at
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, pa.Array]]:
+    """The words of each block of texts, their keys and the languages of its rows."""
+    for batch in batches:
+        for first, last, data, offsets in blocks(batch["text"]):
+            words, langs = Words(data, offsets), batch["lang"].slice(first, last - first)
+            if len(words.starts):
+                yield words, _keys(langs, words.rows, span_hashes(words.data, words.starts, words.ends)), langs
+
+
+def _run_counts(size: int, shorter):
+    """How often each run of ``size`` words occurs whose two shorter runs may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
-        for batch in batches:
-            for first, last, data, offsets in blocks(batch["text"]):
-                words = Words(data, offsets)
-                if len(words.starts) < size:
-                    continue
-                keys = _keys(batch["lang"].slice(first, last - first), words.rows, span_hashes(words.data, words.starts, words.ends))
-                bits = _bit(_run_keys(keys, np.arange(len(keys) - size + 2), size - 1))
-                known = (bitmap[bits >> 3] >> (bits & 7)) & 1 == 1
-                at = known[:-1] & known[1:]
-                for i in range(size - 1):
-                    at &= words.joined[i:i + len(at)]
-                at = np.flatnonzero(at)
-                runs, where, counts = np.unique(_run_keys(keys, at, size), return_index=True, return_counts=True)
+        for words, keys, _ in _texts(batches):
+            known = _likely(words, keys, size - 1, shorter.value)
+            at = known[:-1][(known[1:] == known[:-1] + 1) & words.joined[known[:-1]]]
+            runs, counts = np.unique(_run_keys(keys, at, size), return_counts=True)
+            yield pa.RecordBatch.from_arrays([as_long(runs), pa.array(counts)], names=["run", "n"])
+
+    return run
+
+
+def _phrases(frequent: dict):
+    """The texts of all runs that a filter knows, once for each block of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, keys, langs in _texts(batches):
+            text, places = words.plain()
+            text, ends = text.tobytes(), places + words.ends - words.starts
+            for size, known in frequent.items():
+                at = _likely(words, keys, size, known.value)
+                at = at[np.unique(_run_keys(keys, at, size), return_index=True)[1]]
+                found = [text[a:b] for a, b in zip(places[at], ends[at + size - 1])]
                 yield pa.RecordBatch.from_arrays(
-                    [as_long(runs), *(as_long(keys[at[where] + i]) for i in range(size)), pa.array(counts)],
-                    names=["run", *(f"w{i}" for i in range(size)), "n"])
+                    [langs.take(pa.array(words.rows[at])), pa.array(found, pa.binary()).cast(pa.string())], names=["lang", "phrase"])
 
     return run
 
 
-def _candidates(docs: DataFrame, words: DataFrame, size: int, min_count: int, frequent: np.ndarray) -> DataFrame:
-    """(lang, phrase, run) for all runs of ``size`` words that may occur ``min_count`` times."""
-    names = [f"w{i}" for i in range(size)]
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent)
-    found = docs.mapInArrow(_runs(size, bitmap), ", ".join(f"{name} long" for name in ["run", *names, "n"]))
-    found = found.groupBy("run", *names).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    for i, name in enumerate(names):
-        # two words with the same hash would give two candidates, which are then counted apart
-        part = words.select(F.col("lang").alias(f"lang{i}"), F.col("phrase").alias(f"text{i}"), F.col("run").alias(name))
-        found = found.join(part, name)
-        if i:
-            found = found.where(f"lang{i} = lang0")
-    return found.select(F.col("lang0").alias("lang"), F.concat_ws(" ", *(f"text{i}" for i in range(size))).alias("phrase"), "run")
+def _candidates(docs: DataFrame, words: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """(lang, phrase) for all runs of 2 to ``max_words`` words that may occur ``min_count`` times."""
+    context = docs.sparkSession.sparkContext
+    frequent = {1: context.broadcast(_filter(words.select(word_key("lang", "phrase").alias("run"))))}
+    for size in range(2, max_words + 1):
+        counts = docs.mapInArrow(_run_counts(size, frequent[size - 1]), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        frequent[size] = context.broadcast(_filter(counts.where(F.col("n") >= min_count)))
+    del frequent[1]
+    return docs.mapInArrow(_phrases(frequent), "lang string, phrase string").distinct()
 
 
 class DoubleArray:
-    """A trie over bytes in two arrays: the child of state ``s`` by byte ``c`` is ``base[s] + c``,
+    """A trie over bytes in two arrays: the child of state ``s`` by a byte of code ``c`` is ``base[s] + c``,
     if ``check`` names ``s`` as the parent there.  ``accepts`` has the number of the text that ends in a state."""
 
-    def __init__(self, texts: list[bytes]):
-        """``texts`` are sorted and different."""
-        data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
-        lengths = np.array([len(x) for x in texts], np.int64)
-        begins = np.cumsum(lengths) - lengths
-        state = np.zeros(len(texts), np.int64)
-        taken = np.zeros(2 * len(data) + 4096, dtype=bool)
-        taken[0] = True
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        """The texts between ``offsets`` of ``data`` are sorted by their bytes and different."""
+        # frequent bytes have neighbouring codes, so that the children of a state lie close together
+        self.codes = np.empty(256, np.int64)
+        self.codes[np.argsort(-np.bincount(data, minlength=256), kind="stable")] = np.arange(256)
+        symbols = self.codes[data]
+        begins, lengths = offsets[:-1], np.diff(offsets)
+        state = np.zeros(len(lengths), np.int64)
+        taken = np.ones(256, dtype=bool)
         bases, children = [], []
-        low = depth = 0
+        depth = 0
         while (longer := np.flatnonzero(lengths > depth)).size:
-            parent, byte = state[longer], data[begins[longer] + depth]
+            parent, symbol = state[longer], symbols[begins[longer] + depth]
             new = np.ones(len(longer), dtype=bool)
-            new[1:] = (parent[1:] != parent[:-1]) | (byte[1:] != byte[:-1])
-            source, symbol = parent[new], byte[new]
+            new[1:] = (parent[1:] != parent[:-1]) | (symbol[1:] != symbol[:-1])
+            source, symbol = parent[new], symbol[new]
             first = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
             counts = np.diff([*first, len(source)])
-            place = np.empty(len(first), np.int64)
-            for i in np.flatnonzero(counts > 1):
-                symbols = symbol[first[i]:first[i] + counts[i]]
-                at = low
-                while taken[at + symbols].any():
-                    at += 1
-                if at > low + 32:
-                    low = at
-                if at + 1024 > len(taken):
-                    taken = np.concatenate([taken, np.zeros_like(taken)])
-                taken[at + symbols] = True
-                place[i] = at
-            # states with one child take the gaps
-            single = np.flatnonzero(counts == 1)
-            taken = np.concatenate([taken, np.zeros(max(len(single) - np.count_nonzero(~taken[256:]), 0) + 1024, dtype=bool)])
-            free = np.flatnonzero(~taken[256:])[:len(single)] + 256
-            taken[free] = True
-            place[single] = free - symbol[first[single]]
+            low, high = np.minimum.reduceat(symbol, first), np.maximum.reduceat(symbol, first)
+            # a state with several children gets a range of its own; those with one fill the gaps
+            several = counts > 1
+            widths = np.where(several, high - low + 1, 0)
+            place = len(taken) + np.cumsum(widths) - widths - low
+            taken = np.concatenate([taken, np.zeros(widths.sum(), dtype=bool)])
+            taken[(np.repeat(place, counts) + symbol)[np.repeat(several, counts)]] = True
+            gaps = np.flatnonzero(~taken)[:np.count_nonzero(~several)]
+            more = np.count_nonzero(~several) - len(gaps)
+            gaps = np.concatenate([gaps, len(taken) + np.arange(more)])
+            taken = np.concatenate([taken, np.ones(more, dtype=bool)])
+            taken[gaps] = True
+            place[~several] = gaps - low[~several]
             target = np.repeat(place, counts) + symbol
             bases.append((source[first], place))
             children.append((target, source))
@@ -198,11 +216,11 @@ class DoubleArray:
             self.base[states] = place
         for target, source in children:
             self.check[target] = source
-        self.accepts[state] = np.arange(len(texts))
+        self.accepts[state] = np.arange(len(lengths))
 
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next states, and which of them exist."""
-        target = self.base[states] + symbols
+    def step(self, states: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states after one byte each, and which of them exist."""
+        target = self.base[states] + self.codes[read]
         return target, self.check[target] == states
 
     def root(self, prefix: bytes) -> int:
@@ -220,52 +238,57 @@ class PhraseTrie:
 
     def __init__(self, table: pa.Table):
         """``table`` has the columns lang and phrase."""
-        rows = sorted((f"{lang}\n{phrase}".encode(), lang, phrase) for lang, phrase in zip(*(table[c].to_pylist() for c in ("lang", "phrase"))))
-        self.trie = DoubleArray([row[0] for row in rows])
-        self.langs, self.phrases = (pa.array([row[i] for row in rows], pa.string()) for i in (1, 2))
-
-    def add(self, counts: np.ndarray, words: Words, langs: pa.Array) -> None:
-        """Add the occurrences of each phrase to ``counts``."""
-        text, places = words.plain()
+        texts = pc.binary_join_element_wise(table["lang"], table["phrase"], "\n").combine_chunks()
+        order = pc.sort_indices(texts.cast(pa.binary()))
+        _, _, data, offsets = next(blocks(texts.take(order), 1 << 62))
+        self.trie = DoubleArray(data, offsets)
+        self.langs, self.phrases = (table[c].combine_chunks().take(order) for c in ("lang", "phrase"))
+
+    def add(self, counts: np.ndarray, text: np.ndarray, places: np.ndarray, langs: pa.Array, rows: np.ndarray) -> None:
+        """Add the occurrences of each phrase to ``counts``.  ``places`` has the words of ``text`` that others
+        follow, ``rows`` the row of each, whose language is in ``langs``."""
         langs = langs.dictionary_encode()
         roots = np.array([self.trie.root(f"{lang}\n".encode()) for lang in langs.dictionary.to_pylist()], np.int64)
-        states = roots[langs.indices.to_numpy()[words.rows]]
-        starts = words.joined & (states >= 0)
-        at, states = places[starts], states[starts]
+        states = roots[langs.indices.to_numpy()[rows]]
+        at, states = places[states >= 0], states[states >= 0]
         while len(at):
             byte = text[at]
             found = self.trie.accepts[states[(byte == BLANK) | (byte == BREAK)]]
-            counts += np.bincount(found[found >= 0], minlength=len(counts))
-            states, known = self.trie.step(states, byte.astype(np.int64))
+            np.add.at(counts, found[found >= 0], 1)
+            states, known = self.trie.step(states, byte)
             known &= byte != BREAK
             at, states = at[known] + 1, states[known]
 
 
-def _occurrences(phrases):
-    """(lang, phrase, number of occurrences) in each task's texts."""
+def _occurrences(tries: list):
+    """(lang, phrase, number of occurrences) in each batch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = phrases.value
-        counts = np.zeros(len(trie.phrases), np.int64)
         for batch in batches:
+            texts = []
             for first, last, data, offsets in blocks(batch["text"]):
-                trie.add(counts, Words(data, offsets), batch["lang"].slice(first, last - first))
-        found = pa.array(np.flatnonzero(counts))
-        yield pa.RecordBatch.from_arrays([trie.langs.take(found), trie.phrases.take(found), pa.array(counts[counts > 0])],
-                                         names=["lang", "phrase", "n"])
+                words = Words(data, offsets)
+                text, places = words.plain()
+                texts.append((text, places[words.joined], batch["lang"].slice(first, last - first), words.rows[words.joined]))
+            for trie in in_turn(tries):
+                counts = np.zeros(len(trie.phrases), np.int64)
+                for text in texts:
+                    trie.add(counts, *text)
+                found = pa.array(np.flatnonzero(counts))
+                yield pa.RecordBatch.from_arrays([trie.langs.take(found), trie.phrases.take(found), pa.array(counts[counts > 0])],
+                                                 names=["lang", "phrase", "n"])
 
     return run
 
 
 def phrase_counts(docs: DataFrame, candidates: DataFrame, min_count: int) -> DataFrame:
     """(lang, phrase, a): how often each candidate occurs, if at least ``min_count`` times."""
-    tries = -(-candidates.count() // BLOCK_PHRASES)
-    dealt = candidates.select("lang", "phrase", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(tries, 1))).alias("trie"))
-    found = [docs.mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(
-        PhraseTrie(dealt.where(F.col("trie") == i).toArrow()))), "lang string, phrase string, n long") for i in range(tries)]
-    if not found:
-        return candidates.select("lang", "phrase", F.lit(0).cast("long").alias("a"))
-    return reduce(DataFrame.unionAll, found).groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+    count = -(-candidates.count() // BLOCK_PHRASES)
+    dealt = candidates.select("lang", "phrase", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(count, 1))).alias("trie"))
+    tables = (dealt.where(F.col("trie") == i).toArrow() for i in range(count))
+    tries = [docs.sparkSession.sparkContext.broadcast(PhraseTrie(table)) for table in tables if table.num_rows]
+    found = docs.mapInArrow(_occurrences(tries), "lang string, phrase string, n long")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
 
 
 def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover_percent: int = 50, top: int = 2000) -> DataFrame:
@@ -284,13 +307,9 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     docs = _prepared(docs)
     counted = saved(_word_counts(docs))
     totals = counted.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = saved(counted.where(F.col("a") >= min_count).withColumn("run", word_key("lang", "phrase")))
-    known, level, candidates = words, words, []
-    for size in range(2, max_words + 1):
-        level = saved(_candidates(docs, words, size, min_count, _bitmap(level)))
-        candidates.append(level.select("lang", "phrase"))
-    phrases = saved(phrase_counts(docs, reduce(DataFrame.unionAll, candidates).distinct(), min_count))
-    known = words.select("lang", "phrase", "a").unionAll(phrases)
+    words = counted.where(F.col("a") >= min_count)
+    phrases = saved(phrase_counts(docs, saved(_candidates(docs, words, max_words, min_count)), min_count))
+    known = words.unionAll(phrases)
 
     parts = F.split("phrase", " ")
     size = F.size(parts)
