@@ -16,7 +16,7 @@ from eventide.session import run_folder
 from eventide.sinks import external, files as file_sinks
 from eventide.sources import eventlog, files, messaging
 from eventide.streaming import jobs
-from eventide.tables import load, table_path
+from eventide.tables import load, table_path, tasks_for
 
 
 def click_file_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +34,10 @@ def click_file_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def clicks_to_kafka(spark: SparkSession, base: str) -> DataFrame:
     """The value-only messages published for every click, in topic order, with the seq of its source row."""
-    return external.in_topic_order(external.click_messages(load(spark, base, "click_events")), 8).drop("partition")
+    clicks = load(spark, base, "click_events")
+    # each partition of the topic is sorted by one task, so a larger table gets more of them
+    partitions = max(8, tasks_for(clicks))
+    return external.in_topic_order(external.click_messages(clicks), partitions).drop("partition")
 
 
 def clicks_to_jdbc(spark: SparkSession, base: str) -> DataFrame:
