@@ -93,8 +93,11 @@ def products_viewed_together(spark: SparkSession, base: str, top: int = 10) -> D
     views = views.where("product_id <> ''").distinct().join(sessions, ["user", "pane_start_ms"])
     views = views.select("user", "session_start_ms", "product_id").distinct()
     others = views.withColumnRenamed("product_id", "other_id")
-    pairs = views.join(others, ["user", "session_start_ms"]).where("product_id <> other_id")
-    counts = pairs.groupBy("product_id", "other_id").agg(F.count("*").alias("sessions"))
+    # each pair is counted once and then recommended both ways
+    pairs = views.join(others, ["user", "session_start_ms"]).where("product_id < other_id")
+    pairs = pairs.groupBy("product_id", "other_id").agg(F.count("*").alias("sessions"))
+    ways = F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))
+    counts = pairs.select("sessions", F.inline(ways))
     best = ranking.top_n(counts, ["product_id"], "sessions", "other_id", top)
     return best.select("product_id", F.col("rank").cast("int"), "other_id", "sessions")
 

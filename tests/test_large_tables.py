@@ -4,7 +4,7 @@ import pytest
 from tables_util import bag, clicks_rows, write_tables
 
 from eventide import tables
-from eventide.plans import basic, io, windowed
+from eventide.plans import basic, io, journeys, windowed
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +38,10 @@ def test_parts_of_a_partition_share_its_number(spark, clicks, monkeypatch):
     sizes = [len(part) for part in placed.rdd.glom().collect()]
     assert len(sizes) == 20 and min(sizes) > 5 and max(sizes) < 40
     assert all(r.partition_id == r.seq % 2 for r in placed.collect())
+
+
+def test_each_pair_of_products_is_joined_once(spark, clicks):
+    together = journeys.products_viewed_together(spark, clicks)
+    assert "(product_id" in plan(together) and " < other_id" in plan(together)
+    found = {(r.product_id, r.other_id): r.sessions for r in together.collect()}
+    assert found and all(found[b, a] == n for (a, b), n in found.items())
