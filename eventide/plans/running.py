@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators import aggregates as agg
 from eventide.operators import periodic, ranking, stateful
 from eventide.operators.ordered import Spec, keyed_neighbours, keyed_running, piece_of, seq_piece, time_piece
-from eventide.tables import load
+from eventide.tables import load, tasks_for
 
 
 def _users(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +167,8 @@ PROCESSING_TIME_TIMERS_SQL = ("SELECT DISTINCT user, arrival_ms + 10000 AS timer
 def over_rows_avg(spark: SparkSession, base: str) -> DataFrame:
     """Per click, the user's mean time over this click and the three before it in time order."""
     c = _users(spark, base).select("seq", "user", "ts_ms")
-    nb = keyed_neighbours(c, ["user"], ["ts_ms", "seq"], piece_of("ts_ms", time_piece(c)), [], lags=3)
+    nb = keyed_neighbours(c, ["user"], ["ts_ms", "seq"], piece_of("ts_ms", time_piece(c)), [], lags=3,
+                          tasks=tasks_for(load(spark, base, "click_events")))
     prev = [F.col(f"prev{k}")["ts_ms"] for k in (1, 2, 3)]
     total = F.col("ts_ms").cast("decimal(38,0)")
     cnt = F.lit(1)

@@ -4,7 +4,7 @@ import pytest
 from tables_util import bag, clicks_rows, write_tables
 
 from eventide import tables
-from eventide.plans import basic, io, journeys, windowed
+from eventide.plans import basic, io, journeys, running, windowed
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [windowed.window_early_fire, io.clicks_to_kafka, basic.partition_custom])
+@pytest.mark.parametrize("job", [windowed.window_early_fire, io.clicks_to_kafka, basic.partition_custom, running.over_rows_avg])
 def test_a_larger_table_gets_more_tasks(spark, clicks, monkeypatch, job):
     few = job(spark, clicks)
     expected = bag(few.collect(), few.columns)
