@@ -17,7 +17,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [windowed.window_early_fire, io.clicks_to_kafka, basic.partition_custom, running.over_rows_avg])
+@pytest.mark.parametrize("job", [windowed.window_early_fire, io.clicks_to_kafka, basic.partition_custom, running.over_rows_avg, windowed.window_pv_per_uv])
 def test_a_larger_table_gets_more_tasks(spark, clicks, monkeypatch, job):
     few = job(spark, clicks)
     expected = bag(few.collect(), few.columns)
