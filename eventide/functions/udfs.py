@@ -11,7 +11,6 @@ from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -39,11 +38,20 @@ def chain(col: Column, steps: list[Callable[[Column], Column]] | None = None) ->
     return out
 
 
+# Rows of a group that are turned into Python's integers at once.
+SLICE = 1 << 16
+
+
 @arrow_udf(ArrayType(DecimalType(38, 0)))
 def weighted_sums(values: pa.Array, weights: pa.Array) -> list[Decimal]:
     """The sums of value * weight and of the weights over part of a group, without overflow."""
-    values, weights = (x.cast(pa.decimal256(19, 0)) for x in (values, weights))
-    return [pc.sum(pc.multiply(values, weights)).as_py() or Decimal(0), pc.sum(weights).as_py() or Decimal(0)]
+    total = weight = 0
+    for i in range(0, len(values), SLICE):
+        # Python's integers do not overflow, and most groups are too small for decimal arrays to pay
+        some = weights.slice(i, SLICE).to_pylist()
+        total += sum(v * w for v, w in zip(values.slice(i, SLICE).to_pylist(), some) if v is not None and w is not None)
+        weight += sum(w for w in some if w is not None)
+    return [Decimal(total), Decimal(weight)]
 
 
 @arrow_udf(LongType())

@@ -17,7 +17,8 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [windowed.window_early_fire, io.clicks_to_kafka, basic.partition_custom, running.over_rows_avg, windowed.window_pv_per_uv])
+@pytest.mark.parametrize("job", [windowed.window_early_fire, windowed.window_pv_per_uv, running.over_rows_avg, io.clicks_to_kafka,
+                                 basic.partition_custom])
 def test_a_larger_table_gets_more_tasks(spark, clicks, monkeypatch, job):
     few = job(spark, clicks)
     expected = bag(few.collect(), few.columns)
@@ -28,10 +29,6 @@ def test_a_larger_table_gets_more_tasks(spark, clicks, monkeypatch, job):
     assert bag(many.collect(), many.columns) == expected
 
 
-def test_a_window_is_one_row_until_it_is_counted(spark, clicks):
-    assert plan(windowed.window_early_fire(spark, clicks)).count("Exchange") == 1
-
-
 def test_parts_of_a_partition_share_its_number(spark, clicks, monkeypatch):
     monkeypatch.setattr(tables, "TASK_ROWS", 20)
     placed = basic.partition_custom(spark, clicks)
@@ -40,6 +37,14 @@ def test_parts_of_a_partition_share_its_number(spark, clicks, monkeypatch):
     assert all(r.partition_id == r.seq % 2 for r in placed.collect())
 
 
+def test_a_window_is_one_row_until_it_is_counted(spark, clicks):
+    assert plan(windowed.window_early_fire(spark, clicks)).count("Exchange") == 1
+
+
+def test_a_users_hours_share_one_call_of_the_aggregate(spark, clicks):
+    assert f"div {basic.USER_PIECE}" in plan(basic.udaf_weighted_avg(spark, clicks))
+
+
 def test_each_pair_of_products_is_joined_once(spark, clicks):
     together = journeys.products_viewed_together(spark, clicks)
     assert "(product_id" in plan(together) and " < other_id" in plan(together)
