@@ -115,3 +115,12 @@ def test_token_counts(spark, rows, docs):
         expected[i, len((t or "").encode()), n, n > 100] += 1
     assert Counter(map(tuple, got.collect())) == expected
     assert token_counts(docs.limit(0), path).count() == 0
+
+
+def test_phrases_are_counted_where_the_texts_are(docs, monkeypatch):
+    """Neither the candidates nor their tries pass through the driver, which has no room for those of a large corpus."""
+    def refuse(*_):
+        raise AssertionError("a trie was built outside a task")
+
+    monkeypatch.setattr(phrases_module, "PhraseTrie", refuse)
+    assert collocations(docs, 3, 10, 50, 100).count() > 0
