@@ -5,9 +5,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from eventide.llm.packing import pack
+from eventide.llm.packing import ChunkTokenizer, pack
 
 
 def test_round_trip(spark):
@@ -34,3 +35,17 @@ def test_round_trip(spark):
             at += r.length
         assert at <= 256
     assert pack(docs.limit(0), path).count() == 0
+
+
+def test_remembered_pieces_are_bounded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    chunks, tokenizer = ChunkTokenizer(path, most=20), Tokenizer.from_file(path)
+    for i in range(12):
+        texts = [f"often again. piece{i}x{j} naïve" for j in range(5)]
+        ids, cuts, _ = chunks.encode(pa.array(texts))
+        for text, a, b in zip(texts, cuts[:-1], cuts[1:]):
+            assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(chunks.known) <= 30 and {"often", "again", "naïve"} <= set(chunks.known)
+        assert len(chunks.cuts) == len(chunks.known) + 1 == len(chunks.ends) + 1
+    chunks._forget()
+    assert len(chunks.known) == 10 and {"often", "again", "naïve"} <= set(chunks.known)
