@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, near_dedup, repeated_passages
+from eventide.llm import decontamination, near_dedup, quotations, repeated_passages
 from eventide.llm.decontamination import benchmark_overlap, without_benchmark
 from eventide.llm.exact_dedup import exact_copies, without_copies
 from eventide.llm.licenses import known_licenses, license_notices
@@ -285,6 +285,26 @@ def test_quotations_wrapped_anew(spark):
     assert reply_order(got.select("conv_id", "turn", "role", "text").limit(0)).count() == 0
 
 
+def test_conversations_are_shuffled_once_as_texts(spark, monkeypatch):
+    # invented messages that quote one of the last ones, some twice over, at other line ends
+    rng, rows = random.Random(5), []
+    for conv in range(6):
+        for turn in range(conv * 4):
+            lines = [f"{'> > ' if rng.random() < 0.2 else '> '}{line}" for c, t, _, text in rng.sample(rows, min(len(rows), 2)) if c == conv
+                     for line in text.replace(" ", "\n", 1).split("\n")]
+            rows.append((conv, turn, "a", "\n".join([*lines, prose(conv * 100 + turn, rng.randrange(9)), "", "so İ say"])))
+    rows += [(3, 2, "b", prose(301, 7)), (3, None, "b", "> x"), (None, 2, "b", ">y"), (None, None, None, None), rows[-1]]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = reply_order(messages)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    # long conversations are looked up by their hashes instead
+    monkeypatch.setattr(quotations, "MESSAGES", 10)
+    mixed = reply_order(messages)
+    monkeypatch.setattr(quotations, "MESSAGES", 0)
+    assert Counter(got.collect()) == Counter(mixed.collect()) == Counter(reply_order(messages).collect())
+    assert got.where("reply_to < turn - 1").count() > 5
+
+
 def test_word_values_equal_explicit_vectors():
     words = [b"^banana", b"^aaaaaa", b"ab", b"^strange"]
     weights = np.random.default_rng(1).normal(size=32 ** 3).astype(np.float32)
