@@ -49,3 +49,26 @@ def test_remembered_pieces_are_bounded():
         assert len(chunks.cuts) == len(chunks.known) + 1 == len(chunks.ends) + 1
     chunks._forget()
     assert len(chunks.known) == 10 and {"often", "again", "naïve"} <= set(chunks.known)
+
+
+def test_known_pieces_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __contains__(self, key):
+            self.lookups += 1
+            return super().__contains__(key)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    chunks = ChunkTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["one two three", "three two one"])
+    before = chunks.encode(texts)[0].tolist()
+    chunks.known = Counted(chunks.known)
+    assert chunks.encode(texts)[0].tolist() == before and chunks.known.lookups == 3
