@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +15,7 @@ from eventide.llm import collocations as phrases_module
 from eventide.llm import lexical_search
 from eventide.llm.collocations import collocations
 from eventide.llm.lexical_search import ranked_documents
+from eventide.llm.texts import mix
 from eventide.llm.token_counts import token_counts
 
 SCHEMA = "doc_id long, text string, lang string, word string, term string, n long, a long"
@@ -103,6 +106,23 @@ def test_collocations(rows, docs, monkeypatch, longest, tries):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_collocations_in_many_parts(rows, docs, monkeypatch):
+    for name, value in (("HELD_RUNS", 500), ("HELD_PHRASES", 100), ("PART_WORDS", 1000)):
+        monkeypatch.setattr(phrases_module, name, value)
+    assert Counter(map(tuple, collocations(docs, 3, 10, 50, 100).collect())) == phrases_by_hand(rows, 10, 50, 100, 3)
+
+
+def test_runs_of_words_are_sent_in_few_bytes():
+    """A pair of words takes under 4 bytes on its way to where it is counted, and a very common one hardly any."""
+    runs = np.random.default_rng(1).integers(0, 1 << phrases_module.RUN_BITS, 500_000, dtype=np.uint64)
+    often = np.repeat(runs[:1000], 9)
+    sent = phrases_module._packed_runs(np.concatenate([runs, often, np.repeat(runs[-1:], 500_000)]), 7, 10)
+    assert sum(len(x.as_py()) for x in sent["packed"]) < 4 * len(runs)
+    assert len(set(sent["part"].to_pylist())) == 7
+    found = [phrases_module._frequent_runs(10)(pa.Table.from_batches([sent.slice(i, 1)]))["run"].to_numpy() for i in range(7)]
+    assert set(np.concatenate(found).view(np.uint64)) == set(mix(np.append(runs[:1000], runs[-1])))
+
+
 def test_token_counts(spark, rows, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
