udaf_weighted_avg: hand all clicks of an ordinary user to the aggregate at once

Symptom: 2822 CPU seconds per input GB on 3.6 million clicks, 2428 of them in Python.
Evidence: every user was cut into pieces of the arrival order, so 84,001 users made 701,722 groups of about 5 clicks, and each group is a call to Python.
Fix: only users with more clicks than a task should hold are cut. One pass with a fixed-size frequent-items aggregate finds them, and at most 1,000 names are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2154 -> 535 s, shuffle 0.48 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.39 GB, longest task 154 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11458 -> 3005 s, shuffle 2.94 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.36 GB, longest task 334 -> 92 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2054 -> 732 s, shuffle 0.46 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.38 GB, longest task 157 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,6 +9,7 @@ the same ``seq``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import prepare
 
@@ -57,3 +58,13 @@ def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """
     few = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(tasks, *keys) if tasks and tasks > few else df
+
+
+def busy_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that have more rows than one task should hold, in the column ``busy``.
+
+    They are found in one pass without a shuffle of the rows.  There are at most 1,000, however large the table is;
+    a key that has less than about a thousandth of all rows may be missing.
+    """
+    top = df.select(F.col(key).alias("k")).where("k IS NOT NULL").agg(F.expr("approx_top_k(k, 1000, 10000)").alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") > TASK_ROWS).select(F.col("item").alias("busy"))

@@ -1,9 +1,14 @@
 """Jobs whose tasks must not grow with the table, on small made-up clicks that count as a large table."""
 
+from decimal import Decimal
+
+import pyarrow as pa
 import pytest
+from pyspark.sql.functions import arrow_udf
 from tables_util import bag, clicks_rows, write_tables
 
 from eventide import tables
+from eventide.functions import udfs
 from eventide.plans import basic, io, journeys, running, windowed
 
 
@@ -45,6 +50,34 @@ def test_a_users_hours_share_one_call_of_the_aggregate(spark, clicks):
     assert f"div {basic.USER_PIECE}" in plan(basic.udaf_weighted_avg(spark, clicks))
 
 
+def test_only_busy_users_are_cut_for_the_aggregate(spark, clicks, monkeypatch, tmp_path):
+    calls, sums = str(tmp_path / "calls"), udfs.weighted_sums.func
+
+    @arrow_udf("array<decimal(38,0)>")
+    def counted(values: pa.Array, weights: pa.Array) -> list[Decimal]:
+        with open(calls, "a", encoding="utf-8") as file:
+            file.write("x")
+        return sums(values, weights)
+
+    expected = sorted(basic.udaf_weighted_avg(spark, clicks).collect())
+    monkeypatch.setattr(udfs, "weighted_sums", counted)
+    monkeypatch.setattr(basic, "USER_PIECE", 40)
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    assert sorted(basic.udaf_weighted_avg(spark, clicks).collect()) == expected
+    rows = basic.clicks(spark, clicks).collect()
+    busy = {r.user for r in rows if sum(x.user == r.user for x in rows) > 100}
+    assert 0 < len(busy) < len({r.user for r in rows})
+    groups = {(r.user, r.seq // 40 if r.user in busy else 0) for r in rows}
+    assert (tmp_path / "calls").read_text() == "x" * len(groups)
+
+
+def test_busy_keys_are_those_with_more_rows_than_a_task(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 5)
+    rows = spark.createDataFrame([(k,) for k in ["a"] * 6 + ["b"] * 5 + [None] * 9 + [""] * 7], "k string")
+    assert {r.busy for r in tables.busy_keys(rows, "k").collect()} == {"a", ""}
+    assert tables.busy_keys(rows.limit(0), "k").collect() == []
+
+
 def test_each_pair_of_products_is_joined_once(spark, clicks):
     together = journeys.products_viewed_together(spark, clicks)
     assert "(product_id" in plan(together) and " < other_id" in plan(together)
