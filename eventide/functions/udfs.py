udaf_weighted_avg: convert the values of a group to Python in one go

Symptom: with one group per user, Python still took 549 CPU seconds per input GB on 3.6 million clicks.
Evidence: the aggregate made a Python object of each value through Arrow's scalars; a group of 43 clicks took 124 microseconds, and 25 with a conversion of the whole column.
Fix: columns without nulls are converted as a whole; those with nulls as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2154 -> 535 s, shuffle 0.48 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.39 GB, longest task 154 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11458 -> 3005 s, shuffle 2.94 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.36 GB, longest task 334 -> 92 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2054 -> 732 s, shuffle 0.46 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.38 GB, longest task 157 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -42,14 +42,19 @@ def chain(col: Column, steps: list[Callable[[Column], Column]] | None = None) ->
 SLICE = 1 << 16
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python's values.  Those of a column without nulls are converted in one go."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 @arrow_udf(ArrayType(DecimalType(38, 0)))
 def weighted_sums(values: pa.Array, weights: pa.Array) -> list[Decimal]:
     """The sums of value * weight and of the weights over part of a group, without overflow."""
     total = weight = 0
     for i in range(0, len(values), SLICE):
         # Python's integers do not overflow, and most groups are too small for decimal arrays to pay
-        some = weights.slice(i, SLICE).to_pylist()
-        total += sum(v * w for v, w in zip(values.slice(i, SLICE).to_pylist(), some) if v is not None and w is not None)
+        some = _values(weights.slice(i, SLICE))
+        total += sum(v * w for v, w in zip(_values(values.slice(i, SLICE)), some) if v is not None and w is not None)
         weight += sum(w for w in some if w is not None)
     return [Decimal(total), Decimal(weight)]
 

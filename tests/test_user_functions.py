@@ -63,6 +63,15 @@ def test_weighted_mean_of_one_large_group_is_spread(spark):
         "a": sum((big + i) * w for i, w in enumerate(weights)) // sum(weights), "zero": None}
 
 
+def test_weighted_mean_leaves_out_nulls(spark):
+    register_weighted_avg(spark)
+    rows = [("a", 10, 1), ("a", None, 3), ("a", 7, None), ("b", None, None), ("c", -7, 2), ("c", -8, 1)]
+    spark.createDataFrame(rows, "k string, v long, w long").createOrReplaceTempView("weighted")
+    got = spark.sql("""WITH parts AS (SELECT k, weighted_sums(v, w) AS sums FROM weighted GROUP BY k)
+                       SELECT k, weighted_avg(sums) AS mean FROM parts GROUP BY k""").collect()
+    assert {r.k: r.mean for r in got} == {"a": 2, "b": None, "c": -7}
+
+
 def test_each_route_has_its_own_folder(spark, tmp_path, data_root):
     from eventide.operators import transforms
 
