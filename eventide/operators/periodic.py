periodic_user_pv: follow the rule for whole users after a single shuffle

Symptom: 339 MB of shuffle written and 516 MB read on 3.6 million clicks, of which the job reads about 0.05 GB.
Evidence: every user was cut into hours, though most have a click or two in each, so nearly every click passed through the running counts, the summaries and the join of the pieces: 24 exchanges in the plan.
Fix: clicks are shuffled once by user and read in time order with one count and one pending report in memory. Only users with more clicks than a task should hold are still cut into pieces; at most 1,000 such names are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 402 s, shuffle 3.68 -> 0.46 GB, spill 0.01 -> 0.00 GB, read 0.22 -> 0.53 GB, longest task 52 -> 13 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 8137 -> 1374 s, shuffle 22.70 -> 2.72 GB, spill 0.03 -> 0.00 GB, read 1.30 -> 3.19 GB, longest task 79 -> 26 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1725 -> 459 s, shuffle 3.45 -> 0.64 GB, spill 0.03 -> 0.00 GB, read 0.21 -> 0.51 GB, longest task 62 -> 13 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -2,10 +2,13 @@
 
 Per key, rows in time order: the first row is an anchor with report time
 T = ts + interval; the report counts the key's rows with ts <= T; the next
-anchor is the first row with ts > T.  Only distinct times and their counts matter,
-so rows are first counted per key and time.  Each anchor depends on the one before, so
-a key that is active without pause forms one long chain.  The chain is cut at
-fixed pieces of time instead:
+anchor is the first row with ts > T.  A task follows this rule for whole keys, row by
+row, with one count and one pending report in memory, so rows are shuffled once.
+
+A key with more rows than one task should hold is too much for that.  Only its distinct
+times and their counts matter, so its rows are first counted per time.  Each anchor depends
+on the one before, so a key that is active without pause forms one long chain.  The chain
+is cut at fixed pieces of time instead:
 
 1. Piece summaries.  A piece starting at B is entered either "fresh" (its first
    row is an anchor) or with a pending report time T_in in [B, B + interval).
@@ -18,7 +21,7 @@ fixed pieces of time instead:
 3. Piece reports.  Every piece replays its chain from that anchor and emits
    the reports completed inside it.
 
-Every group holds at most one piece of one key, so a busy key is spread over
+Every group then holds at most one piece of one key, so a busy key is spread over
 as many tasks as it has pieces.
 """
 
@@ -32,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import Spec, keyed_running, piece_of, time_piece
+from eventide.tables import busy_keys
 
 _SUMMARY = ("_p long, _b long, _m long, _nlast long, _lo long, _head array<long>, "
             "_pv array<long>, _exit array<long>")
@@ -162,13 +166,47 @@ def _piece_reports(interval: int):
     return reports
 
 
+def _reports_of_keys(key: str, interval: int):
+    """The reports of whole keys, whose rows come in time order."""
+    columns = [key, "report_ts_ms", "pv"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        owner, due, seen = None, None, 0
+        for pdf in batches:
+            out = []
+            for name, ts in zip(pdf[key].tolist(), pdf["ts_ms"].tolist()):
+                if due is not None and (name != owner or ts > due):
+                    out.append((owner, due, seen))
+                    due = None
+                if name != owner:
+                    owner, seen = name, 0
+                if due is None:
+                    due = ts + interval
+                seen += 1
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if due is not None:
+            yield pd.DataFrame([(owner, due, seen)], columns=columns)
+
+    return run
+
+
 def periodic_report(df: DataFrame, key: str = "user", interval: int = 10_000, ts: str = "ts_ms",
                     piece_width: int | None = None) -> DataFrame:
     """Each key's lifetime row count reported ``interval`` ms after its first unreported row."""
     width = piece_width or time_piece(df)
     if width < interval:
         raise ValueError("pieces must be at least one report interval long")
-    times = df.groupBy(key, F.col(ts).alias("ts_ms")).agg(F.count(F.lit(1)).alias("_own"))
+    rows = df.select(key, F.col(ts).alias("ts_ms"))
+    busy = F.broadcast(busy_keys(rows, key))
+    whole = (rows.join(busy, F.col(key) == F.col("busy"), "left_anti").repartition(key).sortWithinPartitions(key, "ts_ms")
+                 .mapInPandas(_reports_of_keys(key, interval), f"{key} string, report_ts_ms long, pv long"))
+    return whole.unionByName(_in_pieces(rows.join(busy, F.col(key) == F.col("busy"), "left_semi"), key, interval, width))
+
+
+def _in_pieces(df: DataFrame, key: str, interval: int, width: int) -> DataFrame:
+    """The reports of keys that are cut into pieces of time."""
+    times = df.groupBy(key, "ts_ms").agg(F.count(F.lit(1)).alias("_own"))
     piece = piece_of("ts_ms", width)
     rows = keyed_running(times, [key], F.col("ts_ms"), piece, [Spec("n", "sum", "_own")]).withColumn("_p", piece)
     by_piece = rows.repartition(key, "_p").sortWithinPartitions(key, "_p", "ts_ms")

@@ -83,3 +83,14 @@ def test_each_pair_of_products_is_joined_once(spark, clicks):
     assert "(product_id" in plan(together) and " < other_id" in plan(together)
     found = {(r.product_id, r.other_id): r.sessions for r in together.collect()}
     assert found and all(found[b, a] == n for (a, b), n in found.items())
+
+
+def test_rows_are_shuffled_once_for_the_periodic_report(spark, clicks, monkeypatch):
+    report = running.periodic_user_pv(spark, clicks)
+    expected = bag(report.collect(), report.columns)
+    final = plan(report).split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    report = running.periodic_user_pv(spark, clicks)
+    assert bag(report.collect(), report.columns) == expected
+    assert plan(report).split("== Initial Plan ==")[0].count("Exchange hashpartitioning") > 1

@@ -4,6 +4,7 @@ The generated payments and clicks are made up for the tests.
 """
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from tables_util import write_tables
 from test_bruteforce import reconcile_replay
 
-from eventide.plans import joined, running
+from eventide import tables
+from eventide.operators.periodic import periodic_report
+from eventide.plans import basic, joined, running
 
 
 def test_changelog_replays_to_final_table(spark, data_root):
@@ -92,3 +95,6 @@ def test_periodic_report_random(spark, tmp_path_factory, raw):
     folder = write_tables(spark, str(tmp_path_factory.mktemp("pv")), {"click_events": clicks})
     got = Counter((r.user, r.report_ts_ms, r.pv) for r in running.periodic_user_pv(spark, folder).collect())
     assert got == periodic_replay(rows)
+    with patch.object(tables, "TASK_ROWS", 4):
+        cut = periodic_report(basic.clicks(spark, folder), piece_width=10_000).collect()
+    assert Counter((r.user, r.report_ts_ms, r.pv) for r in cut) == periodic_replay(rows)
