@@ -112,6 +112,11 @@ def test_collocations_in_many_parts(rows, docs, monkeypatch):
     assert Counter(map(tuple, collocations(docs, 3, 10, 50, 100).collect())) == phrases_by_hand(rows, 10, 50, 100, 3)
 
 
+def test_each_task_sends_only_its_best_phrases(docs):
+    """The task that ranks a language does not get all of its phrases."""
+    assert ", 2000, Partial" in collocations(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_runs_of_words_are_sent_in_few_bytes():
     """A pair of words takes under 4 bytes on its way to where it is counted, and a very common one hardly any."""
     runs = np.random.default_rng(1).integers(0, 1 << phrases_module.RUN_BITS, 500_000, dtype=np.uint64)
